@@ -9,12 +9,13 @@ Parameters (load time, as-of date, filters) take their defaults from
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from finmart.plans import kpis as K
 from finmart.plans.model import FinanceModel
-from finmart.plans.params import DEFAULT_LOAD_TS
+from finmart.plans.params import DEFAULT_AS_OF, DEFAULT_LOAD_TS
 from finmart.plans.silver import convert_at_daily_rate, currency_dropped_rows
 from finmart.plans.staging import text_length_violations
 from finmart.sources.extracts import Extracts
@@ -157,3 +158,82 @@ def fact_budget(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def fact_ledger(spark: SparkSession, base_dir: str) -> DataFrame:
     return model(spark, base_dir).fact("fact_ledger")
+
+
+# --- measures ----------------------------------------------------------------
+
+def ar_balance(spark: SparkSession, base_dir: str) -> DataFrame:
+    return K.ar_balance(model(spark, base_dir).fact("fact_receivables"))
+
+
+def ap_balance(spark: SparkSession, base_dir: str) -> DataFrame:
+    return K.ap_balance(model(spark, base_dir).fact("fact_payables"))
+
+
+def net_cash_position(spark: SparkSession, base_dir: str) -> DataFrame:
+    m = model(spark, base_dir)
+    return K.net_cash_position(m.fact("fact_receivables"), m.fact("fact_payables"))
+
+
+def dso(spark: SparkSession, base_dir: str) -> DataFrame:
+    m = model(spark, base_dir)
+    return K.dso(m.fact("fact_receivables"), m.dim("dim_date"))
+
+
+def dpo(spark: SparkSession, base_dir: str) -> DataFrame:
+    m = model(spark, base_dir)
+    return K.dpo(m.fact("fact_payables"), m.dim("dim_date"))
+
+
+def budget_variance_pct(spark: SparkSession, base_dir: str) -> DataFrame:
+    return K.budget_variance_pct(model(spark, base_dir).fact("fact_budget"))
+
+
+def ytd_actual_vs_budget(spark: SparkSession, base_dir: str) -> DataFrame:
+    m = model(spark, base_dir)
+    return K.ytd_actual_vs_budget(m.fact("fact_budget"), m.dim("dim_date"))
+
+
+def expenses_by_category(spark: SparkSession, base_dir: str) -> DataFrame:
+    m = model(spark, base_dir)
+    return K.expenses_by_category(m.fact("fact_expense_claims"), m.dim("dim_expense_category"))
+
+
+def monthly_debit_credit(spark: SparkSession, base_dir: str) -> DataFrame:
+    return K.monthly_debit_credit(model(spark, base_dir).fact("fact_ledger"))
+
+
+def budget_vs_actual(spark: SparkSession, base_dir: str) -> DataFrame:
+    return K.budget_vs_actual(model(spark, base_dir).fact("fact_budget"))
+
+
+def kpi_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    m = model(spark, base_dir)
+    return K.kpi_summary(m.fact("fact_receivables"), m.fact("fact_payables"), m.fact("fact_budget"),
+                         m.dim("dim_date"))
+
+
+def kpi_summary_filtered(spark: SparkSession, base_dir: str, ctx: K.FilterContext = K.DEFAULT_FILTER) -> DataFrame:
+    m = model(spark, base_dir)
+    return K.kpi_summary(m.fact("fact_receivables"), m.fact("fact_payables"), m.fact("fact_budget"),
+                         m.dim("dim_date"), ctx)
+
+
+def open_payables_by_quarter(spark: SparkSession, base_dir: str) -> DataFrame:
+    return K.open_payables_by_quarter(model(spark, base_dir).fact("fact_payables"))
+
+
+def receivables_aging(spark: SparkSession, base_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    return K.aging(model(spark, base_dir).fact("fact_receivables"), "received_date_key", as_of)
+
+
+def payables_aging(spark: SparkSession, base_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    return K.aging(model(spark, base_dir).fact("fact_payables"), "paid_date_key", as_of)
+
+
+def payables_by_due_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    return K.payables_by_due_month(model(spark, base_dir).fact("fact_payables"))
+
+
+def receivables_by_received_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    return K.receivables_by_received_month(model(spark, base_dir).fact("fact_receivables"))

@@ -9,16 +9,21 @@ fails the lookup.  Every row ends in exactly one place:
 * ``quarantine``  - matched, but a required measure is NULL;
 * ``dropped``     - a lookup failed or a required date is NULL (first reason kept).
 
-Dimensions are broadcast to the silver scan when their size is below a
-checked bound, so fact rows are never shuffled for lookups; above the bound
-the lookup is a shuffle join, where adaptive execution splits skewed keys.
+Dimensions whose size has a proven bound (currency: at most one member per
+checked rate) are broadcast explicitly.  Dimensions that grow with the data
+(vendors, customers, employees, departments, ...) are left to the planner:
+Spark broadcasts them when their estimated size, an upper bound derived from
+the silver input or the stored table, is below the broadcast threshold, and
+adaptive execution converts the join to a broadcast at run time when the
+built dimension turns out small; otherwise the lookup stays a shuffle join,
+where adaptive execution splits skewed keys.
 Date keys are computed from the dates directly: the calendar spans every
 date of the silver tables by construction, so a calendar lookup cannot fail.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -28,16 +33,25 @@ from finmart.functions.dates import date_key, quarter_start
 from finmart.functions.text import fold
 from finmart.operators.constraints import check_unique, guard
 from finmart.operators.keys import row_keys
+from finmart.plans.dimensions import (
+    DIM_ACCOUNT_SQL,
+    DIM_COST_CENTER_SQL,
+    DIM_CURRENCY_SQL,
+    DIM_CUSTOMER_SQL,
+    DIM_DEPARTMENT_SQL,
+    DIM_EMPLOYEE_SQL,
+    DIM_EXPENSE_CATEGORY_SQL,
+    DIM_PAYMENT_STATUS_SQL,
+    DIM_VENDOR_SQL,
+)
 from finmart.plans.params import ts_literal
-
-# Dimensions up to this many members are broadcast to the fact scan.
-BROADCAST_MAX_ROWS = 2_000_000
-
-
-def sized_broadcast(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast ``dim`` when its row count (checked here) is at most ``max_rows``."""
-    return F.broadcast(dim) if dim.count() <= max_rows else dim
-
+from finmart.plans.silver import (
+    SILVER_EXPENSE_CLAIMS_SQL,
+    SILVER_LEDGER_SQL,
+    SILVER_PAYABLES_SQL,
+    SILVER_RECEIVABLES_SQL,
+)
+from finmart.plans.staging import LOAD_TS_SQL
 
 @dataclass(frozen=True)
 class Lookup:
@@ -47,15 +61,27 @@ class Lookup:
     value: Column          # the fact row's comparison value
     members: DataFrame     # dimension rows: (_member, <key>)
     key: str               # surrogate key column
+    bounded: bool = False  # the dimension's size has a proven small bound
 
 
 @dataclass
 class FactParts:
-    """The three outcomes of a fact build."""
+    """The three outcomes of a fact build, plus the rules the fact must pass.
+
+    ``fact`` is unchecked; :meth:`checked` returns it wrapped so that its
+    computation fails when any rule has violations.
+    """
 
     fact: DataFrame
     quarantine: DataFrame
     dropped: DataFrame
+    rules: list[tuple[DataFrame, str]] = field(default_factory=list)
+
+    def checked(self) -> DataFrame:
+        out = self.fact
+        for violations, message in self.rules:
+            out = guard(out, violations, message)
+        return out
 
 
 def member_index(dim: DataFrame, name_col: str, key: str, where: Column | None = None) -> DataFrame:
@@ -72,7 +98,6 @@ def build_fact(
     required: list[str],
     measures: list[str],
     output: list[Column | str],
-    broadcast_max_rows: int = BROADCAST_MAX_ROWS,
 ) -> FactParts:
     """Split silver rows into fact, quarantine and dropped rows.
 
@@ -85,7 +110,7 @@ def build_fact(
     for i, lk in enumerate(lookups):
         alias = f"_m{i}"
         index = lk.members.withColumnRenamed("_member", alias)
-        df = df.join(sized_broadcast(index, broadcast_max_rows), lk.value == F.col(alias), "left").drop(alias)
+        df = df.join(F.broadcast(index) if lk.bounded else index, lk.value == F.col(alias), "left").drop(alias)
         miss = F.col(lk.key).isNull()
         reason = F.when(miss, F.lit(lk.reason)) if reason is None else reason.when(miss, F.lit(lk.reason))
     for c in required:
@@ -109,10 +134,9 @@ def build_fact(
 
 
 def guard_unique(parts: FactParts, grain: list[str], table: str) -> FactParts:
-    """Make the fact fail when its grain repeats."""
-    fact = guard(parts.fact, check_unique(parts.fact.select(*grain), grain),
-                 f"{table}: repeated grain {', '.join(grain)}")
-    return FactParts(fact, parts.quarantine, parts.dropped)
+    """Add the rule that the fact's grain does not repeat."""
+    parts.rules.append((check_unique(parts.fact.select(*grain), grain), f"{table}: repeated grain {', '.join(grain)}"))
+    return parts
 
 
 def _lineage(source: str, load_ts: datetime) -> list[Column]:
@@ -125,7 +149,7 @@ def fact_payables(silver: DataFrame, dim_vendor: DataFrame, dim_currency: DataFr
         Lookup("vendor not matched", fold("vendor"), member_index(dim_vendor, "vendor_name", "vendor_key"),
                "vendor_key"),
         Lookup("currency not matched", fold("currency"),
-               member_index(dim_currency, "currency_code", "currency_key"), "currency_key"),
+               member_index(dim_currency, "currency_code", "currency_key"), "currency_key", bounded=True),
         Lookup("status not matched", fold("status"),
                member_index(dim_payment_status, "status_name", "payment_status_key",
                             F.col("process_type") == "AccountsPayable"), "payment_status_key"),
@@ -148,7 +172,7 @@ def fact_receivables(silver: DataFrame, dim_customer: DataFrame, dim_currency: D
         Lookup("customer not matched", fold("customer"),
                member_index(dim_customer, "customer_name", "customer_key"), "customer_key"),
         Lookup("currency not matched", fold("currency"),
-               member_index(dim_currency, "currency_code", "currency_key"), "currency_key"),
+               member_index(dim_currency, "currency_code", "currency_key"), "currency_key", bounded=True),
         Lookup("status not matched", fold("status"),
                member_index(dim_payment_status, "status_name", "payment_status_key",
                             F.col("process_type") == "AccountsReceivable"), "payment_status_key"),
@@ -174,7 +198,7 @@ def fact_expense_claims(silver: DataFrame, dim_employee: DataFrame, dim_expense_
                member_index(dim_expense_category, "category_name", "expense_category_key"),
                "expense_category_key"),
         Lookup("currency not matched", fold("currency"),
-               member_index(dim_currency, "currency_code", "currency_key"), "currency_key"),
+               member_index(dim_currency, "currency_code", "currency_key"), "currency_key", bounded=True),
         Lookup("status not matched", fold("status"),
                member_index(dim_payment_status, "status_name", "payment_status_key",
                             F.col("process_type") == "ExpenseClaims"), "payment_status_key"),
@@ -217,7 +241,7 @@ def fact_ledger(silver: DataFrame, dim_account: DataFrame, dim_department: DataF
         Lookup("cost center not matched", fold("cost_center"),
                member_index(dim_cost_center, "cost_center_code", "cost_center_key"), "cost_center_key"),
         Lookup("currency not matched", fold("currency"),
-               member_index(dim_currency, "currency_code", "currency_key"), "currency_key"),
+               member_index(dim_currency, "currency_code", "currency_key"), "currency_key", bounded=True),
     ]
     output = [
         "gl_key", "gl_id",
@@ -229,9 +253,9 @@ def fact_ledger(silver: DataFrame, dim_account: DataFrame, dim_department: DataF
     ]
     parts = build_fact(silver, "gl_id", "gl_key", lookups, ["txn_date"], ["debit", "credit"], output)
     parts = guard_unique(parts, ["gl_id"], "FactGeneralLedger")
-    fact = guard(parts.fact, account_name_conflicts(dim_account),
-                 "FactGeneralLedger: an account number maps to several account members")
-    return FactParts(fact, parts.quarantine, parts.dropped)
+    parts.rules.append((account_name_conflicts(dim_account),
+                        "FactGeneralLedger: an account number maps to several account members"))
+    return parts
 
 
 BUDGET_COLUMNS = ["fiscal_year", "dept", "quarter", "budget_usd", "forecast_usd", "actual_usd",
@@ -259,6 +283,87 @@ def fact_budget(silver_budget: DataFrame, dim_department: DataFrame, load_ts: da
         *_lineage("BudgetForecast", load_ts),
     ]
     parts = build_fact(rows, "_doc", "budget_key", lookups, ["fiscal_year", "quarter"], ["budget_usd"], output)
-    fact = guard(parts.fact, check_unique(parts.fact, ["department_key", "budget_date_key"]),
-                 "FactBudgetForecast: a department and quarter occur twice")
-    return FactParts(fact, parts.quarantine, parts.dropped)
+    parts.rules.append((check_unique(parts.fact.select("department_key", "budget_date_key"),
+                                     ["department_key", "budget_date_key"]),
+                        "FactBudgetForecast: a department and quarter occur twice"))
+    return parts
+
+
+# --- reference SQL over the raw extracts -----------------------------------
+# The fact's own row key depends on the physical layout and is left out; all
+# other columns, including the dimension keys, are stated exactly.
+
+def _sql_date_key(col: str) -> str:
+    return f"CAST(year({col}) * 10000 + month({col}) * 100 + day({col}) AS INTEGER)"
+
+
+FACT_PAYABLES_SQL = f"""
+WITH s AS ({SILVER_PAYABLES_SQL}), v AS ({DIM_VENDOR_SQL}), c AS ({DIM_CURRENCY_SQL}),
+st AS ({DIM_PAYMENT_STATUS_SQL})
+SELECT s.ap_id, v.vendor_key, {_sql_date_key('s.invoice_date')} AS invoice_date_key,
+       {_sql_date_key('s.due_date')} AS due_date_key, {_sql_date_key('s.paid_date')} AS paid_date_key,
+       c.currency_key, st.payment_status_key, s.amount, s.applied_rate, s.amount_usd, s.terms,
+       'AccountsPayable' AS source_file, {LOAD_TS_SQL} AS load_date
+FROM s
+JOIN v ON lower(rtrim(s.vendor, ' ')) = lower(v.vendor_name)
+JOIN c ON lower(rtrim(s.currency, ' ')) = lower(c.currency_code)
+JOIN st ON st.process_type = 'AccountsPayable' AND lower(rtrim(s.status, ' ')) = lower(st.status_name)
+WHERE s.invoice_date IS NOT NULL AND s.due_date IS NOT NULL AND s.amount IS NOT NULL
+"""
+
+FACT_RECEIVABLES_SQL = f"""
+WITH s AS ({SILVER_RECEIVABLES_SQL}), cu AS ({DIM_CUSTOMER_SQL}), c AS ({DIM_CURRENCY_SQL}),
+st AS ({DIM_PAYMENT_STATUS_SQL})
+SELECT s.ar_id, cu.customer_key, {_sql_date_key('s.invoice_date')} AS invoice_date_key,
+       {_sql_date_key('s.due_date')} AS due_date_key,
+       {_sql_date_key('s.received_date')} AS received_date_key,
+       c.currency_key, st.payment_status_key, s.amount, s.applied_rate, s.amount_usd, s.terms,
+       'AccountsReceivable' AS source_file, {LOAD_TS_SQL} AS load_date
+FROM s
+JOIN cu ON lower(rtrim(s.customer, ' ')) = lower(cu.customer_name)
+JOIN c ON lower(rtrim(s.currency, ' ')) = lower(c.currency_code)
+JOIN st ON st.process_type = 'AccountsReceivable' AND lower(rtrim(s.status, ' ')) = lower(st.status_name)
+WHERE s.invoice_date IS NOT NULL AND s.due_date IS NOT NULL AND s.amount IS NOT NULL
+"""
+
+FACT_EXPENSE_CLAIMS_SQL = f"""
+WITH s AS ({SILVER_EXPENSE_CLAIMS_SQL}), em AS ({DIM_EMPLOYEE_SQL}), ca AS ({DIM_EXPENSE_CATEGORY_SQL}),
+c AS ({DIM_CURRENCY_SQL}), st AS ({DIM_PAYMENT_STATUS_SQL})
+SELECT s.claim_id, em.employee_key, ca.expense_category_key,
+       {_sql_date_key('s.submit_date')} AS submit_date_key, {_sql_date_key('s.pay_date')} AS pay_date_key,
+       c.currency_key, st.payment_status_key, s.amount, s.applied_rate, s.amount_usd,
+       s.description AS claim_description, s.approved_by,
+       'ExpenseClaims' AS source_file, {LOAD_TS_SQL} AS load_date
+FROM s
+JOIN em ON lower(rtrim(s.employee_id, ' ')) = lower(em.employee_id)
+JOIN ca ON lower(rtrim(s.category, ' ')) = lower(ca.category_name)
+JOIN c ON lower(rtrim(s.currency, ' ')) = lower(c.currency_code)
+JOIN st ON st.process_type = 'ExpenseClaims' AND lower(rtrim(s.status, ' ')) = lower(st.status_name)
+WHERE s.submit_date IS NOT NULL AND s.amount IS NOT NULL
+"""
+
+FACT_LEDGER_SQL = f"""
+WITH s AS ({SILVER_LEDGER_SQL}), a AS ({DIM_ACCOUNT_SQL}), d AS ({DIM_DEPARTMENT_SQL}),
+cc AS ({DIM_COST_CENTER_SQL}), c AS ({DIM_CURRENCY_SQL})
+SELECT s.gl_id, {_sql_date_key('s.txn_date')} AS transaction_date_key, a.account_key, d.department_key,
+       cc.cost_center_key, c.currency_key, s.debit, s.credit, s.applied_rate, s.debit_usd, s.credit_usd,
+       s.description AS transaction_description, 'GeneralLedger' AS source_file, {LOAD_TS_SQL} AS load_date
+FROM s
+JOIN a ON s.account_number = a.account_number
+JOIN d ON lower(rtrim(s.dept, ' ')) = lower(d.department_name)
+JOIN cc ON lower(rtrim(s.cost_center, ' ')) = lower(cc.cost_center_code)
+JOIN c ON lower(rtrim(s.currency, ' ')) = lower(c.currency_code)
+WHERE s.txn_date IS NOT NULL AND s.debit IS NOT NULL AND s.credit IS NOT NULL
+"""
+
+FACT_BUDGET_SQL = f"""
+WITH b AS (SELECT DISTINCT fiscal_year, dept, quarter, budget_usd, forecast_usd, actual_usd, variance_usd,
+                  notes, source_file FROM budget_forecast),
+d AS ({DIM_DEPARTMENT_SQL})
+SELECT d.department_key, d.department_name,
+       CAST(CAST(b.fiscal_year AS INTEGER) * 10000 + (CAST(b.quarter AS INTEGER) * 3 - 2) * 100 + 1 AS INTEGER) AS budget_date_key,
+       b.budget_usd, b.forecast_usd, b.actual_usd, b.variance_usd, b.notes,
+       'BudgetForecast' AS source_file, {LOAD_TS_SQL} AS load_date
+FROM b JOIN d ON lower(rtrim(b.dept, ' ')) = lower(d.department_name)
+WHERE b.fiscal_year IS NOT NULL AND b.quarter IS NOT NULL AND b.budget_usd IS NOT NULL
+"""

@@ -139,4 +139,4 @@ class FinanceModel:
         return self._get("parts", name, builders[name], store=False)
 
     def fact(self, name: str) -> DataFrame:
-        return self._get("dw", name, lambda: self.fact_parts(name).fact)
+        return self._get("dw", name, lambda: self.fact_parts(name).checked())

@@ -71,3 +71,10 @@ def assert_same(df, base_dir: str, sql: str) -> int:
         raise AssertionError(
             f"{len(got)} spark rows vs {len(want)} oracle rows\nonly spark: {only_spark}\nonly oracle: {only_duck}")
     return len(got)
+
+
+def assert_same_cols(df, base_dir: str, sql: str) -> int:
+    """Like :func:`assert_same`, comparing only the columns the SQL states."""
+    con = duck(base_dir)
+    names = [d[0] for d in con.execute(f"SELECT * FROM ({sql}) LIMIT 0").description]
+    return assert_same(df.select(*[c for c in df.columns if c in names]), base_dir, sql)
