@@ -13,8 +13,10 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from finmart.plans import facts as Fx
 from finmart.plans import kpis as K
-from finmart.plans.model import FinanceModel
+from finmart.plans import quality as Q
+from finmart.plans.model import DIMENSIONS, FACTS, FinanceModel
 from finmart.plans.params import DEFAULT_AS_OF, DEFAULT_LOAD_TS
 from finmart.plans.silver import convert_at_daily_rate, currency_dropped_rows
 from finmart.plans.staging import text_length_violations
@@ -22,10 +24,22 @@ from finmart.sources.extracts import Extracts
 
 
 def model(spark: SparkSession, base_dir: str, load_ts: datetime = DEFAULT_LOAD_TS) -> FinanceModel:
-    """The warehouse model over the extracts in ``base_dir``."""
+    """The warehouse model over the extracts in ``base_dir``, fully lazy.
+
+    For jobs that read a layer once (staging, silver, profiling).
+    """
     return FinanceModel(Extracts(spark, base_dir), load_ts)
 
 
+def warehouse(spark: SparkSession, base_dir: str, load_ts: datetime = DEFAULT_LOAD_TS) -> FinanceModel:
+    """The warehouse model with silver tables and dimensions checkpointed.
+
+    For jobs that read dimensions or facts, where each silver table feeds
+    several tables.
+    """
+    return FinanceModel.checkpointed(Extracts(spark, base_dir), load_ts)
+
+
 # --- staging -----------------------------------------------------------------
 
 def stage_payables(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -90,7 +104,7 @@ def convert_payables_daily_rate(spark: SparkSession, base_dir: str) -> DataFrame
 
 
 def convert_ledger_daily_rate(spark: SparkSession, base_dir: str) -> DataFrame:
-    m = model(spark, base_dir)
+    m = warehouse(spark, base_dir)
     return convert_at_daily_rate(m.staged("ledger_entries"), m.raw("fx_daily"), "txn_date",
                                  keep=["gl_id", "txn_date"],
                                  amounts=[("debit", "debit_usd"), ("credit", "credit_usd")])
@@ -99,141 +113,260 @@ def convert_ledger_daily_rate(spark: SparkSession, base_dir: str) -> DataFrame:
 # --- dimensions --------------------------------------------------------------
 
 def dim_date(spark: SparkSession, base_dir: str) -> DataFrame:
-    return model(spark, base_dir).dim("dim_date")
+    return warehouse(spark, base_dir).dim("dim_date")
 
 
 def dim_currency(spark: SparkSession, base_dir: str) -> DataFrame:
-    return model(spark, base_dir).dim("dim_currency")
+    return warehouse(spark, base_dir).dim("dim_currency")
 
 
 def dim_vendor(spark: SparkSession, base_dir: str) -> DataFrame:
-    return model(spark, base_dir).dim("dim_vendor")
+    return warehouse(spark, base_dir).dim("dim_vendor")
 
 
 def dim_customer(spark: SparkSession, base_dir: str) -> DataFrame:
-    return model(spark, base_dir).dim("dim_customer")
+    return warehouse(spark, base_dir).dim("dim_customer")
 
 
 def dim_employee(spark: SparkSession, base_dir: str) -> DataFrame:
-    return model(spark, base_dir).dim("dim_employee")
+    return warehouse(spark, base_dir).dim("dim_employee")
 
 
 def dim_department(spark: SparkSession, base_dir: str) -> DataFrame:
-    return model(spark, base_dir).dim("dim_department")
+    return warehouse(spark, base_dir).dim("dim_department")
 
 
 def dim_account(spark: SparkSession, base_dir: str) -> DataFrame:
-    return model(spark, base_dir).dim("dim_account")
+    return warehouse(spark, base_dir).dim("dim_account")
 
 
 def dim_expense_category(spark: SparkSession, base_dir: str) -> DataFrame:
-    return model(spark, base_dir).dim("dim_expense_category")
+    return warehouse(spark, base_dir).dim("dim_expense_category")
 
 
 def dim_cost_center(spark: SparkSession, base_dir: str) -> DataFrame:
-    return model(spark, base_dir).dim("dim_cost_center")
+    return warehouse(spark, base_dir).dim("dim_cost_center")
 
 
 def dim_payment_status(spark: SparkSession, base_dir: str) -> DataFrame:
-    return model(spark, base_dir).dim("dim_payment_status")
+    return warehouse(spark, base_dir).dim("dim_payment_status")
 
 
 # --- facts -------------------------------------------------------------------
 
 def fact_payables(spark: SparkSession, base_dir: str) -> DataFrame:
-    return model(spark, base_dir).fact("fact_payables")
+    return warehouse(spark, base_dir).fact("fact_payables")
 
 
 def fact_receivables(spark: SparkSession, base_dir: str) -> DataFrame:
-    return model(spark, base_dir).fact("fact_receivables")
+    return warehouse(spark, base_dir).fact("fact_receivables")
 
 
 def fact_expense_claims(spark: SparkSession, base_dir: str) -> DataFrame:
-    return model(spark, base_dir).fact("fact_expense_claims")
+    return warehouse(spark, base_dir).fact("fact_expense_claims")
 
 
 def fact_budget(spark: SparkSession, base_dir: str) -> DataFrame:
-    return model(spark, base_dir).fact("fact_budget")
+    return warehouse(spark, base_dir).fact("fact_budget")
 
 
 def fact_ledger(spark: SparkSession, base_dir: str) -> DataFrame:
-    return model(spark, base_dir).fact("fact_ledger")
+    return warehouse(spark, base_dir).fact("fact_ledger")
 
 
 # --- measures ----------------------------------------------------------------
 
 def ar_balance(spark: SparkSession, base_dir: str) -> DataFrame:
-    return K.ar_balance(model(spark, base_dir).fact("fact_receivables"))
+    return K.ar_balance(warehouse(spark, base_dir).fact("fact_receivables"))
 
 
 def ap_balance(spark: SparkSession, base_dir: str) -> DataFrame:
-    return K.ap_balance(model(spark, base_dir).fact("fact_payables"))
+    return K.ap_balance(warehouse(spark, base_dir).fact("fact_payables"))
 
 
 def net_cash_position(spark: SparkSession, base_dir: str) -> DataFrame:
-    m = model(spark, base_dir)
+    m = warehouse(spark, base_dir)
     return K.net_cash_position(m.fact("fact_receivables"), m.fact("fact_payables"))
 
 
 def dso(spark: SparkSession, base_dir: str) -> DataFrame:
-    m = model(spark, base_dir)
+    m = warehouse(spark, base_dir)
     return K.dso(m.fact("fact_receivables"), m.dim("dim_date"))
 
 
 def dpo(spark: SparkSession, base_dir: str) -> DataFrame:
-    m = model(spark, base_dir)
+    m = warehouse(spark, base_dir)
     return K.dpo(m.fact("fact_payables"), m.dim("dim_date"))
 
 
 def budget_variance_pct(spark: SparkSession, base_dir: str) -> DataFrame:
-    return K.budget_variance_pct(model(spark, base_dir).fact("fact_budget"))
+    return K.budget_variance_pct(warehouse(spark, base_dir).fact("fact_budget"))
 
 
 def ytd_actual_vs_budget(spark: SparkSession, base_dir: str) -> DataFrame:
-    m = model(spark, base_dir)
+    m = warehouse(spark, base_dir)
     return K.ytd_actual_vs_budget(m.fact("fact_budget"), m.dim("dim_date"))
 
 
 def expenses_by_category(spark: SparkSession, base_dir: str) -> DataFrame:
-    m = model(spark, base_dir)
+    m = warehouse(spark, base_dir)
     return K.expenses_by_category(m.fact("fact_expense_claims"), m.dim("dim_expense_category"))
 
 
 def monthly_debit_credit(spark: SparkSession, base_dir: str) -> DataFrame:
-    return K.monthly_debit_credit(model(spark, base_dir).fact("fact_ledger"))
+    return K.monthly_debit_credit(warehouse(spark, base_dir).fact("fact_ledger"))
 
 
 def budget_vs_actual(spark: SparkSession, base_dir: str) -> DataFrame:
-    return K.budget_vs_actual(model(spark, base_dir).fact("fact_budget"))
+    return K.budget_vs_actual(warehouse(spark, base_dir).fact("fact_budget"))
 
 
 def kpi_summary(spark: SparkSession, base_dir: str) -> DataFrame:
-    m = model(spark, base_dir)
+    m = warehouse(spark, base_dir)
     return K.kpi_summary(m.fact("fact_receivables"), m.fact("fact_payables"), m.fact("fact_budget"),
                          m.dim("dim_date"))
 
 
 def kpi_summary_filtered(spark: SparkSession, base_dir: str, ctx: K.FilterContext = K.DEFAULT_FILTER) -> DataFrame:
-    m = model(spark, base_dir)
+    m = warehouse(spark, base_dir)
     return K.kpi_summary(m.fact("fact_receivables"), m.fact("fact_payables"), m.fact("fact_budget"),
                          m.dim("dim_date"), ctx)
 
 
 def open_payables_by_quarter(spark: SparkSession, base_dir: str) -> DataFrame:
-    return K.open_payables_by_quarter(model(spark, base_dir).fact("fact_payables"))
+    return K.open_payables_by_quarter(warehouse(spark, base_dir).fact("fact_payables"))
 
 
 def receivables_aging(spark: SparkSession, base_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
-    return K.aging(model(spark, base_dir).fact("fact_receivables"), "received_date_key", as_of)
+    return K.aging(warehouse(spark, base_dir).fact("fact_receivables"), "received_date_key", as_of)
 
 
 def payables_aging(spark: SparkSession, base_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
-    return K.aging(model(spark, base_dir).fact("fact_payables"), "paid_date_key", as_of)
+    return K.aging(warehouse(spark, base_dir).fact("fact_payables"), "paid_date_key", as_of)
 
 
 def payables_by_due_month(spark: SparkSession, base_dir: str) -> DataFrame:
-    return K.payables_by_due_month(model(spark, base_dir).fact("fact_payables"))
+    return K.payables_by_due_month(warehouse(spark, base_dir).fact("fact_payables"))
 
 
 def receivables_by_received_month(spark: SparkSession, base_dir: str) -> DataFrame:
-    return K.receivables_by_received_month(model(spark, base_dir).fact("fact_receivables"))
+    return K.receivables_by_received_month(warehouse(spark, base_dir).fact("fact_receivables"))
+
+
+# --- profiling, checks and reconciliation -----------------------------------
+
+def dq_row_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return Q.dq_row_counts(warehouse(spark, base_dir).staged_all)
+
+
+def dq_expected_nulls(spark: SparkSession, base_dir: str) -> DataFrame:
+    return Q.dq_expected_nulls(model(spark, base_dir).staged_all)
+
+
+def dq_required_nulls(spark: SparkSession, base_dir: str) -> DataFrame:
+    return Q.dq_required_nulls(model(spark, base_dir).staged_all)
+
+
+def dq_duplicate_payables(spark: SparkSession, base_dir: str) -> DataFrame:
+    return Q.dq_duplicates(model(spark, base_dir).staged("payables"), ["vendor", "invoice_date", "amount"], ["vendor"])
+
+
+def dq_duplicate_receivables(spark: SparkSession, base_dir: str) -> DataFrame:
+    return Q.dq_duplicates(model(spark, base_dir).staged("receivables"), ["customer", "invoice_date", "amount"],
+                           ["customer"])
+
+
+def dq_duplicate_expense_claims(spark: SparkSession, base_dir: str) -> DataFrame:
+    return Q.dq_duplicates(model(spark, base_dir).staged("expense_claims"), ["employee_id", "submit_date", "amount"],
+                           ["employee_id"])
+
+
+def dq_duplicate_ledger(spark: SparkSession, base_dir: str) -> DataFrame:
+    return Q.dq_duplicates(model(spark, base_dir).staged("ledger_entries"),
+                           ["txn_date", "account_number", "debit", "credit", "dept", "cost_center"],
+                           ["dept", "cost_center"])
+
+
+def dq_duplicate_budget(spark: SparkSession, base_dir: str) -> DataFrame:
+    return Q.dq_duplicates(model(spark, base_dir).staged("budget_forecast"), ["fiscal_year", "dept", "quarter"],
+                           ["dept"])
+
+
+def dq_due_before_invoice(spark: SparkSession, base_dir: str) -> DataFrame:
+    return Q.dq_due_before_invoice(model(spark, base_dir).staged("payables"))
+
+
+def outliers_payables(spark: SparkSession, base_dir: str) -> DataFrame:
+    return Q.outliers(model(spark, base_dir).staged("payables"), ["amount"])
+
+
+def outliers_receivables(spark: SparkSession, base_dir: str) -> DataFrame:
+    return Q.outliers(model(spark, base_dir).staged("receivables"), ["amount"])
+
+
+def outliers_expense_claims(spark: SparkSession, base_dir: str) -> DataFrame:
+    return Q.outliers(model(spark, base_dir).staged("expense_claims"), ["amount"])
+
+
+def outliers_ledger(spark: SparkSession, base_dir: str) -> DataFrame:
+    return Q.outliers(model(spark, base_dir).staged("ledger_entries"), ["debit", "credit"])
+
+
+def outliers_budget(spark: SparkSession, base_dir: str) -> DataFrame:
+    staged = model(spark, base_dir).staged("budget_forecast").drop("load_date")
+    return Q.outliers(staged, ["budget_usd", "forecast_usd", "actual_usd"])
+
+
+def ledger_balance(spark: SparkSession, base_dir: str) -> DataFrame:
+    return Q.ledger_balance(model(spark, base_dir).silver("ledger_entries"))
+
+
+def log_quality_issues(spark: SparkSession, base_dir: str, log_path: str | None = None) -> DataFrame:
+    """Log the ledger's balance mismatch into ``log_path`` (a new, empty log when not given)."""
+    m = model(spark, base_dir)
+    path = log_path or Q.new_log_path(spark)
+    return Q.append_quality_log(spark, path, Q.balance_issue(m.silver("ledger_entries"), m.load_ts))
+
+
+def reconcile_layers(spark: SparkSession, base_dir: str) -> DataFrame:
+    m = model(spark, base_dir)
+    return Q.reconcile_layers(m.staged_all, m.silver_all)
+
+
+def warehouse_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    m = warehouse(spark, base_dir)
+    tables = {name: m.dim(q) for name, q in DIMENSIONS.items()}
+    tables.update({name: m.fact(q) for name, q in FACTS.items()})
+    return Q.warehouse_counts(tables)
+
+
+def check_fact_required(spark: SparkSession, base_dir: str) -> DataFrame:
+    m = warehouse(spark, base_dir)
+    return Q.check_fact_required({name: m.fact_parts(q).fact for name, q in FACTS.items()})
+
+
+def check_fact_unique(spark: SparkSession, base_dir: str) -> DataFrame:
+    m = warehouse(spark, base_dir)
+    return Q.check_fact_unique({name: m.fact_parts(q).fact for name, q in FACTS.items()})
+
+
+def check_foreign_keys(spark: SparkSession, base_dir: str) -> DataFrame:
+    m = warehouse(spark, base_dir)
+    dims = {name: m.dim(q) for name, q in DIMENSIONS.items()}
+    return Q.check_foreign_keys({name: m.fact_parts(q).fact for name, q in FACTS.items()}, dims)
+
+
+def fact_dropped_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    m = warehouse(spark, base_dir)
+    return Q.fact_dropped_rows({name: m.fact_parts(q) for name, q in FACTS.items()})
+
+
+def name_spelling_variants(spark: SparkSession, base_dir: str) -> DataFrame:
+    m = warehouse(spark, base_dir)
+    dims = {"DimVendor": m.dim("dim_vendor"), "DimCustomer": m.dim("dim_customer"),
+            "DimDepartment": m.dim("dim_department")}
+    return Q.name_spelling_variants(m.silver_all, dims)
+
+
+def account_name_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return Fx.account_name_conflicts(warehouse(spark, base_dir).dim("dim_account"))

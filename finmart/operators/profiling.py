@@ -34,14 +34,14 @@ def duplicates(
     The grouping runs as a partial aggregation before the shuffle, so a key
     shared by many rows costs one row per map task.
     """
-    group_cols, shown = [], []
-    for k in keys:
-        if k in text_keys:
-            group_cols.append(fold(k).alias(f"_fold_{k}"))
-            shown.append(F.min(strip_trailing(k)).alias(k))
-        else:
-            group_cols.append(F.col(k))
-    out = df.groupBy(*group_cols).agg(*shown, F.count(F.lit(1)).alias(count_col))
+    # Count per exact spelling first (hash aggregation over all rows), then
+    # fold spellings together and keep the smallest one.
+    first = [fold(k).alias(f"_fold_{k}") for k in text_keys] + [
+        strip_trailing(k).alias(k) if k in text_keys else F.col(k) for k in keys]
+    counted = df.groupBy(*first).agg(F.count(F.lit(1)).alias("_n"))
+    second = [f"_fold_{k}" if k in text_keys else k for k in keys]
+    out = counted.groupBy(*second).agg(*[F.min(k).alias(k) for k in text_keys],
+                                       F.sum("_n").alias(count_col))
     return out.where(F.col(count_col) > 1).select(*keys, F.col(count_col).cast("bigint"))
 
 

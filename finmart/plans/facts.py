@@ -9,14 +9,13 @@ fails the lookup.  Every row ends in exactly one place:
 * ``quarantine``  - matched, but a required measure is NULL;
 * ``dropped``     - a lookup failed or a required date is NULL (first reason kept).
 
-Dimensions whose size has a proven bound (currency: at most one member per
-checked rate) are broadcast explicitly.  Dimensions that grow with the data
-(vendors, customers, employees, departments, ...) are left to the planner:
-Spark broadcasts them when their estimated size, an upper bound derived from
-the silver input or the stored table, is below the broadcast threshold, and
-adaptive execution converts the join to a broadcast at run time when the
-built dimension turns out small; otherwise the lookup stays a shuffle join,
-where adaptive execution splits skewed keys.
+Dimensions are broadcast to the silver scan so fact rows are never shuffled
+for lookups.  The currency dimension has a proven bound (at most one member
+per checked rate); every other dimension grows with the data, so its row
+count is checked first (cheap: dimensions are stored or checkpointed before
+facts are built) and it is broadcast only below :data:`BROADCAST_MAX_ROWS`.
+Above the bound the lookup is a shuffle join, where adaptive execution
+splits skewed keys.
 Date keys are computed from the dates directly: the calendar spans every
 date of the silver tables by construction, so a calendar lookup cannot fail.
 """
@@ -53,6 +52,14 @@ from finmart.plans.silver import (
 )
 from finmart.plans.staging import LOAD_TS_SQL
 
+# Dimensions with at most this many members are broadcast to the fact scan.
+BROADCAST_MAX_ROWS = 2_000_000
+
+
+def sized_broadcast(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Broadcast ``dim`` when its checked row count is at most ``max_rows``."""
+    return F.broadcast(dim) if dim.count() <= max_rows else dim
+
 @dataclass(frozen=True)
 class Lookup:
     """One natural-key to surrogate-key lookup of a fact build."""
@@ -110,7 +117,8 @@ def build_fact(
     for i, lk in enumerate(lookups):
         alias = f"_m{i}"
         index = lk.members.withColumnRenamed("_member", alias)
-        df = df.join(F.broadcast(index) if lk.bounded else index, lk.value == F.col(alias), "left").drop(alias)
+        side = F.broadcast(index) if lk.bounded else sized_broadcast(index)
+        df = df.join(side, lk.value == F.col(alias), "left").drop(alias)
         miss = F.col(lk.key).isNull()
         reason = F.when(miss, F.lit(lk.reason)) if reason is None else reason.when(miss, F.lit(lk.reason))
     for c in required:

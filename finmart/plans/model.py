@@ -22,6 +22,7 @@ from finmart.plans.params import DEFAULT_LOAD_TS
 from finmart.plans.silver import silver_budget, silver_documents
 from finmart.plans.staging import stage
 from finmart.sources.contracts import BY_NAME, EXTRACT_CONTRACTS
+from finmart.sources.storage import shared_dir
 
 Materialize = Callable[[str, str, DataFrame], DataFrame]
 
@@ -50,6 +51,14 @@ def _identity(layer: str, name: str, df: DataFrame) -> DataFrame:
     return df
 
 
+def checkpoint_layers(layer: str, name: str, df: DataFrame) -> DataFrame:
+    """Checkpoint silver tables and dimensions; leave the rest lazy."""
+    if layer == "silver" or (layer == "dw" and name.startswith("dim_")):
+        shared_dir(df.sparkSession)
+        return df.checkpoint(eager=True)
+    return df
+
+
 class FinanceModel:
     """Tables of one build over raw extracts (a mapping or an object with table attributes)."""
 
@@ -60,6 +69,17 @@ class FinanceModel:
         self._materialize = materialize or _identity
         self._tables: dict[tuple[str, str], object] = {}
 
+    @classmethod
+    def checkpointed(cls, raw: Mapping[str, DataFrame] | object, load_ts: datetime = DEFAULT_LOAD_TS) -> FinanceModel:
+        """A model that checkpoints silver tables and dimensions once built.
+
+        Silver tables feed several dimensions and a fact, and dimensions feed
+        several facts; checkpointing (to the session's shared checkpoint
+        folder) computes each once, cuts the lineage, and makes checking a
+        dimension's size before broadcasting it cheap.
+        """
+        return cls(raw, load_ts, materialize=checkpoint_layers)
+
     def raw(self, name: str) -> DataFrame:
         if isinstance(self._raw, Mapping):
             return self._raw[name]
