@@ -13,14 +13,21 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from finmart.plans import estimates as E
 from finmart.plans import facts as Fx
+from finmart.plans import history as H
 from finmart.plans import kpis as K
+from finmart.plans import models as M
 from finmart.plans import quality as Q
+from finmart.plans import warehouse as W
 from finmart.plans.model import DIMENSIONS, FACTS, FinanceModel
 from finmart.plans.params import DEFAULT_AS_OF, DEFAULT_LOAD_TS
 from finmart.plans.silver import convert_at_daily_rate, currency_dropped_rows
 from finmart.plans.staging import text_length_violations
+from finmart.sources.contracts import PAYABLES, RECEIVABLES
 from finmart.sources.extracts import Extracts
+from finmart.sources.storage import scratch_dir
+from finmart.streaming import jobs as S
 
 
 def model(spark: SparkSession, base_dir: str, load_ts: datetime = DEFAULT_LOAD_TS) -> FinanceModel:
@@ -92,7 +99,7 @@ def silver_budget(spark: SparkSession, base_dir: str) -> DataFrame:
     return model(spark, base_dir).silver("budget_forecast")
 
 
-def currency_dropped(spark: SparkSession, base_dir: str) -> DataFrame:
+def currency_dropped_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     m = model(spark, base_dir)
     return currency_dropped_rows(m.staged_all, m.rates)
 
@@ -370,3 +377,80 @@ def name_spelling_variants(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def account_name_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
     return Fx.account_name_conflicts(warehouse(spark, base_dir).dim("dim_account"))
+
+
+# --- estimates, clusters and history -------------------------------------------
+
+def approx_distinct_vendors(spark: SparkSession, base_dir: str) -> DataFrame:
+    return E.approx_distinct_vendors(model(spark, base_dir).staged("payables"))
+
+
+def approx_payment_days_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    return E.approx_payment_days_quantiles(model(spark, base_dir).staged("payables"))
+
+
+def approx_top_vendors(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
+    return E.approx_top_vendors(model(spark, base_dir).staged("payables"), k)
+
+
+def duplicate_invoice_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
+    return H.duplicate_invoice_clusters(model(spark, base_dir).staged("payables"))
+
+
+def payables_status_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    return H.payables_status_history(model(spark, base_dir).raw("payables"))
+
+
+def merge_payables_extracts(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """Merge every payables extract, oldest first, into a current-state table (new one unless ``root``)."""
+    raw = model(spark, base_dir).raw("payables")
+    return H.merge_in_runs(spark, raw, PAYABLES, root or scratch_dir(spark, "payables-current"))
+
+
+def merge_receivables_extracts(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    raw = model(spark, base_dir).raw("receivables")
+    return H.merge_in_runs(spark, raw, RECEIVABLES, root or scratch_dir(spark, "receivables-current"))
+
+
+# --- streams -------------------------------------------------------------------
+
+def stream_ledger_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ingest the folder's ledger extract files as a stream into a new staging ledger."""
+    root = scratch_dir(spark, "ledger-stream")
+    return S.ingest_ledger(spark, base_dir, f"{root}/state", f"{root}/checkpoint", "ledger_entries*.parquet")
+
+
+def stream_monthly_debit_credit(spark: SparkSession, base_dir: str) -> DataFrame:
+    root = scratch_dir(spark, "ledger-monthly-stream")
+    rates = model(spark, base_dir).rates
+    return S.stream_monthly_debit_credit(spark, base_dir, rates, f"{root}/state", f"{root}/checkpoint",
+                                         "ledger_entries*.parquet")
+
+
+def stream_open_receivables(spark: SparkSession, base_dir: str) -> DataFrame:
+    root = scratch_dir(spark, "open-receivables-stream")
+    rates = model(spark, base_dir).rates
+    return S.stream_open_receivables(spark, base_dir, rates, f"{root}/state", f"{root}/checkpoint",
+                                     "receivables*.parquet")
+
+
+# --- learned measures ----------------------------------------------------------
+
+def late_receipt_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    return M.late_receipt_scores(warehouse(spark, base_dir).silver("receivables"))
+
+
+def expense_anomaly_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    return M.expense_anomalies(warehouse(spark, base_dir).silver("expense_claims"))
+
+
+def cash_forecast(spark: SparkSession, base_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    m = warehouse(spark, base_dir)
+    return M.cash_forecast(m.silver("payables"), m.silver("receivables"), as_of)
+
+
+# --- the whole build -------------------------------------------------------------
+
+def build_warehouse(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """Build all layers into ``root`` (a new folder under the shared checkpoint folder if not given)."""
+    return W.build_warehouse(spark, Extracts(spark, base_dir), root or scratch_dir(spark, "warehouse"))

@@ -1,7 +1,8 @@
 """Layered table storage on the cluster's shared file system.
 
 A warehouse lives under one root folder with a sub-folder per layer
-(``staging``, ``silver``, ``dw``) and one Parquet table per name.  Tables are
+(``staging``, ``silver``, ``dw``, plus ``reports`` for profiling and check
+results) and one Parquet table per name.  Tables are
 replaced as a whole (overwrite), so a rebuild with the same inputs gives the
 same tables.  Writes go through Spark's commit protocol: a failed job leaves
 the previous table in place.
@@ -18,7 +19,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-LAYERS = ("staging", "silver", "dw")
+LAYERS = ("staging", "silver", "dw", "reports")
 
 
 def shared_dir(spark: SparkSession) -> str:
