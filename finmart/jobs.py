@@ -22,7 +22,8 @@ from finmart.plans import quality as Q
 from finmart.plans import warehouse as W
 from finmart.plans.model import DIMENSIONS, FACTS, FinanceModel
 from finmart.plans.params import DEFAULT_AS_OF, DEFAULT_LOAD_TS
-from finmart.plans.silver import convert_at_daily_rate, currency_dropped_rows
+from finmart.plans import silver as SV
+from finmart.plans.silver import convert_at_daily_rate
 from finmart.plans.staging import text_length_violations
 from finmart.sources.contracts import PAYABLES, RECEIVABLES
 from finmart.sources.extracts import Extracts
@@ -38,13 +39,30 @@ def model(spark: SparkSession, base_dir: str, load_ts: datetime = DEFAULT_LOAD_T
     return FinanceModel(Extracts(spark, base_dir), load_ts)
 
 
-def warehouse(spark: SparkSession, base_dir: str, load_ts: datetime = DEFAULT_LOAD_TS) -> FinanceModel:
+# Dimensions each fact looks up.
+FACT_DIMENSIONS = {
+    "fact_payables": ["dim_vendor", "dim_currency", "dim_payment_status"],
+    "fact_receivables": ["dim_customer", "dim_currency", "dim_payment_status"],
+    "fact_expense_claims": ["dim_employee", "dim_expense_category", "dim_currency", "dim_payment_status"],
+    "fact_budget": ["dim_department"],
+    "fact_ledger": ["dim_account", "dim_department", "dim_cost_center", "dim_currency"],
+}
+ALL_SILVER = ["payables", "receivables", "expense_claims", "ledger_entries", "budget_forecast"]
+
+
+def warehouse(spark: SparkSession, base_dir: str, facts: tuple[str, ...] = (), dims: tuple[str, ...] = (),
+              load_ts: datetime = DEFAULT_LOAD_TS) -> FinanceModel:
     """The warehouse model with silver tables and dimensions checkpointed.
 
     For jobs that read dimensions or facts, where each silver table feeds
-    several tables.
+    several tables.  The silver tables and the dimensions the named facts
+    need are built up front by concurrent jobs.
     """
-    return FinanceModel.checkpointed(Extracts(spark, base_dir), load_ts)
+    m = FinanceModel.checkpointed(Extracts(spark, base_dir), load_ts)
+    needed = list(dict.fromkeys([*dims, *[d for f in facts for d in FACT_DIMENSIONS[f]]]))
+    if needed:
+        m.prepare(ALL_SILVER, needed)
+    return m
 
 
 # --- staging -----------------------------------------------------------------
@@ -101,7 +119,7 @@ def silver_budget(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def currency_dropped_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     m = model(spark, base_dir)
-    return currency_dropped_rows(m.staged_all, m.rates)
+    return SV.currency_dropped_rows(m.staged_all, m.rates)
 
 
 def convert_payables_daily_rate(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -111,7 +129,7 @@ def convert_payables_daily_rate(spark: SparkSession, base_dir: str) -> DataFrame
 
 
 def convert_ledger_daily_rate(spark: SparkSession, base_dir: str) -> DataFrame:
-    m = warehouse(spark, base_dir)
+    m = model(spark, base_dir)
     return convert_at_daily_rate(m.staged("ledger_entries"), m.raw("fx_daily"), "txn_date",
                                  keep=["gl_id", "txn_date"],
                                  amounts=[("debit", "debit_usd"), ("credit", "credit_usd")])
@@ -120,150 +138,150 @@ def convert_ledger_daily_rate(spark: SparkSession, base_dir: str) -> DataFrame:
 # --- dimensions --------------------------------------------------------------
 
 def dim_date(spark: SparkSession, base_dir: str) -> DataFrame:
-    return warehouse(spark, base_dir).dim("dim_date")
+    return warehouse(spark, base_dir, dims=("dim_date",)).dim("dim_date")
 
 
 def dim_currency(spark: SparkSession, base_dir: str) -> DataFrame:
-    return warehouse(spark, base_dir).dim("dim_currency")
+    return warehouse(spark, base_dir, dims=("dim_currency",)).dim("dim_currency")
 
 
 def dim_vendor(spark: SparkSession, base_dir: str) -> DataFrame:
-    return warehouse(spark, base_dir).dim("dim_vendor")
+    return warehouse(spark, base_dir, dims=("dim_vendor",)).dim("dim_vendor")
 
 
 def dim_customer(spark: SparkSession, base_dir: str) -> DataFrame:
-    return warehouse(spark, base_dir).dim("dim_customer")
+    return warehouse(spark, base_dir, dims=("dim_customer",)).dim("dim_customer")
 
 
 def dim_employee(spark: SparkSession, base_dir: str) -> DataFrame:
-    return warehouse(spark, base_dir).dim("dim_employee")
+    return warehouse(spark, base_dir, dims=("dim_employee",)).dim("dim_employee")
 
 
 def dim_department(spark: SparkSession, base_dir: str) -> DataFrame:
-    return warehouse(spark, base_dir).dim("dim_department")
+    return warehouse(spark, base_dir, dims=("dim_department",)).dim("dim_department")
 
 
 def dim_account(spark: SparkSession, base_dir: str) -> DataFrame:
-    return warehouse(spark, base_dir).dim("dim_account")
+    return warehouse(spark, base_dir, dims=("dim_account",)).dim("dim_account")
 
 
 def dim_expense_category(spark: SparkSession, base_dir: str) -> DataFrame:
-    return warehouse(spark, base_dir).dim("dim_expense_category")
+    return warehouse(spark, base_dir, dims=("dim_expense_category",)).dim("dim_expense_category")
 
 
 def dim_cost_center(spark: SparkSession, base_dir: str) -> DataFrame:
-    return warehouse(spark, base_dir).dim("dim_cost_center")
+    return warehouse(spark, base_dir, dims=("dim_cost_center",)).dim("dim_cost_center")
 
 
 def dim_payment_status(spark: SparkSession, base_dir: str) -> DataFrame:
-    return warehouse(spark, base_dir).dim("dim_payment_status")
+    return warehouse(spark, base_dir, dims=("dim_payment_status",)).dim("dim_payment_status")
 
 
 # --- facts -------------------------------------------------------------------
 
 def fact_payables(spark: SparkSession, base_dir: str) -> DataFrame:
-    return warehouse(spark, base_dir).fact("fact_payables")
+    return warehouse(spark, base_dir, facts=("fact_payables",)).fact("fact_payables")
 
 
 def fact_receivables(spark: SparkSession, base_dir: str) -> DataFrame:
-    return warehouse(spark, base_dir).fact("fact_receivables")
+    return warehouse(spark, base_dir, facts=("fact_receivables",)).fact("fact_receivables")
 
 
 def fact_expense_claims(spark: SparkSession, base_dir: str) -> DataFrame:
-    return warehouse(spark, base_dir).fact("fact_expense_claims")
+    return warehouse(spark, base_dir, facts=("fact_expense_claims",)).fact("fact_expense_claims")
 
 
 def fact_budget(spark: SparkSession, base_dir: str) -> DataFrame:
-    return warehouse(spark, base_dir).fact("fact_budget")
+    return warehouse(spark, base_dir, facts=("fact_budget",)).fact("fact_budget")
 
 
 def fact_ledger(spark: SparkSession, base_dir: str) -> DataFrame:
-    return warehouse(spark, base_dir).fact("fact_ledger")
+    return warehouse(spark, base_dir, facts=("fact_ledger",)).fact("fact_ledger")
 
 
 # --- measures ----------------------------------------------------------------
 
 def ar_balance(spark: SparkSession, base_dir: str) -> DataFrame:
-    return K.ar_balance(warehouse(spark, base_dir).fact("fact_receivables"))
+    return K.ar_balance(warehouse(spark, base_dir, facts=("fact_receivables",)).fact("fact_receivables"))
 
 
 def ap_balance(spark: SparkSession, base_dir: str) -> DataFrame:
-    return K.ap_balance(warehouse(spark, base_dir).fact("fact_payables"))
+    return K.ap_balance(warehouse(spark, base_dir, facts=("fact_payables",)).fact("fact_payables"))
 
 
 def net_cash_position(spark: SparkSession, base_dir: str) -> DataFrame:
-    m = warehouse(spark, base_dir)
+    m = warehouse(spark, base_dir, facts=("fact_payables", "fact_receivables",))
     return K.net_cash_position(m.fact("fact_receivables"), m.fact("fact_payables"))
 
 
 def dso(spark: SparkSession, base_dir: str) -> DataFrame:
-    m = warehouse(spark, base_dir)
+    m = warehouse(spark, base_dir, facts=("fact_receivables",), dims=("dim_date",))
     return K.dso(m.fact("fact_receivables"), m.dim("dim_date"))
 
 
 def dpo(spark: SparkSession, base_dir: str) -> DataFrame:
-    m = warehouse(spark, base_dir)
+    m = warehouse(spark, base_dir, facts=("fact_payables",), dims=("dim_date",))
     return K.dpo(m.fact("fact_payables"), m.dim("dim_date"))
 
 
 def budget_variance_pct(spark: SparkSession, base_dir: str) -> DataFrame:
-    return K.budget_variance_pct(warehouse(spark, base_dir).fact("fact_budget"))
+    return K.budget_variance_pct(warehouse(spark, base_dir, facts=("fact_budget",)).fact("fact_budget"))
 
 
 def ytd_actual_vs_budget(spark: SparkSession, base_dir: str) -> DataFrame:
-    m = warehouse(spark, base_dir)
+    m = warehouse(spark, base_dir, facts=("fact_budget",), dims=("dim_date",))
     return K.ytd_actual_vs_budget(m.fact("fact_budget"), m.dim("dim_date"))
 
 
 def expenses_by_category(spark: SparkSession, base_dir: str) -> DataFrame:
-    m = warehouse(spark, base_dir)
+    m = warehouse(spark, base_dir, facts=("fact_expense_claims",), dims=("dim_expense_category",))
     return K.expenses_by_category(m.fact("fact_expense_claims"), m.dim("dim_expense_category"))
 
 
 def monthly_debit_credit(spark: SparkSession, base_dir: str) -> DataFrame:
-    return K.monthly_debit_credit(warehouse(spark, base_dir).fact("fact_ledger"))
+    return K.monthly_debit_credit(warehouse(spark, base_dir, facts=("fact_ledger",)).fact("fact_ledger"))
 
 
 def budget_vs_actual(spark: SparkSession, base_dir: str) -> DataFrame:
-    return K.budget_vs_actual(warehouse(spark, base_dir).fact("fact_budget"))
+    return K.budget_vs_actual(warehouse(spark, base_dir, facts=("fact_budget",)).fact("fact_budget"))
 
 
 def kpi_summary(spark: SparkSession, base_dir: str) -> DataFrame:
-    m = warehouse(spark, base_dir)
+    m = warehouse(spark, base_dir, facts=("fact_budget", "fact_payables", "fact_receivables",), dims=("dim_date",))
     return K.kpi_summary(m.fact("fact_receivables"), m.fact("fact_payables"), m.fact("fact_budget"),
                          m.dim("dim_date"))
 
 
 def kpi_summary_filtered(spark: SparkSession, base_dir: str, ctx: K.FilterContext = K.DEFAULT_FILTER) -> DataFrame:
-    m = warehouse(spark, base_dir)
+    m = warehouse(spark, base_dir, facts=("fact_budget", "fact_payables", "fact_receivables",), dims=("dim_date",))
     return K.kpi_summary(m.fact("fact_receivables"), m.fact("fact_payables"), m.fact("fact_budget"),
                          m.dim("dim_date"), ctx)
 
 
 def open_payables_by_quarter(spark: SparkSession, base_dir: str) -> DataFrame:
-    return K.open_payables_by_quarter(warehouse(spark, base_dir).fact("fact_payables"))
+    return K.open_payables_by_quarter(warehouse(spark, base_dir, facts=("fact_payables",)).fact("fact_payables"))
 
 
 def receivables_aging(spark: SparkSession, base_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
-    return K.aging(warehouse(spark, base_dir).fact("fact_receivables"), "received_date_key", as_of)
+    return K.aging(warehouse(spark, base_dir, facts=("fact_receivables",)).fact("fact_receivables"), "received_date_key", as_of)
 
 
 def payables_aging(spark: SparkSession, base_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
-    return K.aging(warehouse(spark, base_dir).fact("fact_payables"), "paid_date_key", as_of)
+    return K.aging(warehouse(spark, base_dir, facts=("fact_payables",)).fact("fact_payables"), "paid_date_key", as_of)
 
 
 def payables_by_due_month(spark: SparkSession, base_dir: str) -> DataFrame:
-    return K.payables_by_due_month(warehouse(spark, base_dir).fact("fact_payables"))
+    return K.payables_by_due_month(warehouse(spark, base_dir, facts=("fact_payables",)).fact("fact_payables"))
 
 
 def receivables_by_received_month(spark: SparkSession, base_dir: str) -> DataFrame:
-    return K.receivables_by_received_month(warehouse(spark, base_dir).fact("fact_receivables"))
+    return K.receivables_by_received_month(warehouse(spark, base_dir, facts=("fact_receivables",)).fact("fact_receivables"))
 
 
 # --- profiling, checks and reconciliation -----------------------------------
 
 def dq_row_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    return Q.dq_row_counts(warehouse(spark, base_dir).staged_all)
+    return Q.dq_row_counts(model(spark, base_dir).staged_all)
 
 
 def dq_expected_nulls(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -341,42 +359,42 @@ def reconcile_layers(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def warehouse_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    m = warehouse(spark, base_dir)
+    m = warehouse(spark, base_dir, facts=("fact_budget", "fact_expense_claims", "fact_ledger", "fact_payables", "fact_receivables",), dims=("dim_date", "dim_currency", "dim_vendor", "dim_customer", "dim_employee", "dim_department", "dim_account", "dim_expense_category", "dim_cost_center", "dim_payment_status",))
     tables = {name: m.dim(q) for name, q in DIMENSIONS.items()}
     tables.update({name: m.fact(q) for name, q in FACTS.items()})
     return Q.warehouse_counts(tables)
 
 
 def check_fact_required(spark: SparkSession, base_dir: str) -> DataFrame:
-    m = warehouse(spark, base_dir)
+    m = warehouse(spark, base_dir, facts=("fact_budget", "fact_expense_claims", "fact_ledger", "fact_payables", "fact_receivables",))
     return Q.check_fact_required({name: m.fact_parts(q).fact for name, q in FACTS.items()})
 
 
 def check_fact_unique(spark: SparkSession, base_dir: str) -> DataFrame:
-    m = warehouse(spark, base_dir)
+    m = warehouse(spark, base_dir, facts=("fact_budget", "fact_expense_claims", "fact_ledger", "fact_payables", "fact_receivables",))
     return Q.check_fact_unique({name: m.fact_parts(q).fact for name, q in FACTS.items()})
 
 
 def check_foreign_keys(spark: SparkSession, base_dir: str) -> DataFrame:
-    m = warehouse(spark, base_dir)
+    m = warehouse(spark, base_dir, facts=("fact_budget", "fact_expense_claims", "fact_ledger", "fact_payables", "fact_receivables",), dims=("dim_date", "dim_currency", "dim_vendor", "dim_customer", "dim_employee", "dim_department", "dim_account", "dim_expense_category", "dim_cost_center", "dim_payment_status",))
     dims = {name: m.dim(q) for name, q in DIMENSIONS.items()}
     return Q.check_foreign_keys({name: m.fact_parts(q).fact for name, q in FACTS.items()}, dims)
 
 
 def fact_dropped_rows(spark: SparkSession, base_dir: str) -> DataFrame:
-    m = warehouse(spark, base_dir)
+    m = warehouse(spark, base_dir, facts=("fact_budget", "fact_expense_claims", "fact_ledger", "fact_payables", "fact_receivables",))
     return Q.fact_dropped_rows({name: m.fact_parts(q) for name, q in FACTS.items()})
 
 
 def name_spelling_variants(spark: SparkSession, base_dir: str) -> DataFrame:
-    m = warehouse(spark, base_dir)
+    m = warehouse(spark, base_dir, dims=("dim_customer", "dim_department", "dim_vendor",))
     dims = {"DimVendor": m.dim("dim_vendor"), "DimCustomer": m.dim("dim_customer"),
             "DimDepartment": m.dim("dim_department")}
     return Q.name_spelling_variants(m.silver_all, dims)
 
 
 def account_name_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
-    return Fx.account_name_conflicts(warehouse(spark, base_dir).dim("dim_account"))
+    return Fx.account_name_conflicts(warehouse(spark, base_dir, dims=("dim_account",)).dim("dim_account"))
 
 
 # --- estimates, clusters and history -------------------------------------------

@@ -94,6 +94,17 @@ class FinanceModel:
             self._tables[key] = value
         return self._tables[key]
 
+    def prepare(self, silver: list[str] = (), dims: list[str] = (), threads: int = 8) -> FinanceModel:
+        """Build the named silver tables, then dimensions, each group by concurrent jobs."""
+        from concurrent.futures import ThreadPoolExecutor
+
+        self.rates
+        for group, get in ((list(silver), self.silver), (list(dims), self.dim)):
+            if group:
+                with ThreadPoolExecutor(max_workers=min(threads, len(group))) as pool:
+                    list(pool.map(get, group))
+        return self
+
     # --- rates ---------------------------------------------------------------
     @property
     def rates(self) -> DataFrame:

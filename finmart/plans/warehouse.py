@@ -21,6 +21,8 @@ the same tables, and the quality log gains no second entry.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,6 +33,7 @@ from finmart.plans import quality as Q
 from finmart.plans.model import DIMENSIONS, FACTS, FinanceModel
 from finmart.plans.params import DEFAULT_LOAD_TS
 from finmart.plans.staging import text_length_violations
+from finmart.sources.contracts import EXTRACT_CONTRACTS
 from finmart.sources.storage import TableStore
 
 # Business keys checked for duplicates, as (staging table, keys, text keys).
@@ -52,8 +55,20 @@ OUTLIER_COLUMNS = (
 )
 
 
-def build_warehouse(spark: SparkSession, raw, root: str, load_ts: datetime = DEFAULT_LOAD_TS) -> DataFrame:
-    """Build every layer under ``root`` and return (layer, table_name, row_count) of what was stored."""
+def run_concurrently(tasks: dict[str, Callable[[], object]], threads: int = 8) -> dict[str, object]:
+    """Run independent Spark jobs from several driver threads; Spark schedules them side by side."""
+    with ThreadPoolExecutor(max_workers=max(1, min(threads, len(tasks)))) as pool:
+        futures = {name: pool.submit(fn) for name, fn in tasks.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
+def build_warehouse(spark: SparkSession, raw, root: str, load_ts: datetime = DEFAULT_LOAD_TS,
+                    threads: int = 8) -> DataFrame:
+    """Build every layer under ``root`` and return (layer, table_name, row_count) of what was stored.
+
+    Within each step the tables are independent and are written by
+    concurrent jobs; steps run in dependency order.
+    """
     store = TableStore(spark, root)
     written: list[tuple[str, str]] = []
 
@@ -63,42 +78,55 @@ def build_warehouse(spark: SparkSession, raw, root: str, load_ts: datetime = DEF
 
     model = FinanceModel(raw, load_ts, materialize=materialize)
 
-    def report(name: str, df: DataFrame) -> None:
-        store.write_table(df, "reports", name)
-        written.append(("reports", name))
+    def report(name: str, df: DataFrame) -> Callable[[], None]:
+        def write() -> None:
+            store.write_table(df, "reports", name)
+            written.append(("reports", name))
+        return write
 
-    # 1-2: staging and profiling
+    # 1: staging
+    run_concurrently({c.name: (lambda n=c.name: model.staged(n)) for c in EXTRACT_CONTRACTS}, threads)
     staged = model.staged_all
-    report("row_counts", Q.dq_row_counts(staged))
-    report("expected_nulls", Q.dq_expected_nulls(staged))
-    report("required_nulls", Q.dq_required_nulls(staged))
-    report("text_lengths", text_length_violations(staged))
-    report("due_before_invoice", Q.dq_due_before_invoice(staged["payables"]))
+
+    # 2-3: profiling reports, rate table and silver, side by side
+    model.rates
+    tasks = {
+        "row_counts": report("row_counts", Q.dq_row_counts(staged)),
+        "expected_nulls": report("expected_nulls", Q.dq_expected_nulls(staged)),
+        "required_nulls": report("required_nulls", Q.dq_required_nulls(staged)),
+        "text_lengths": report("text_lengths", text_length_violations(staged)),
+        "due_before_invoice": report("due_before_invoice", Q.dq_due_before_invoice(staged["payables"])),
+    }
     for table, keys, text_keys in DUPLICATE_KEYS:
-        report(f"duplicates_{table}", duplicates(staged[table], keys, text_keys))
+        tasks[f"duplicates_{table}"] = report(f"duplicates_{table}", duplicates(staged[table], keys, text_keys))
     for table, cols in OUTLIER_COLUMNS:
         src = staged[table].drop("load_date") if table == "budget_forecast" else staged[table]
-        report(f"outliers_{table}", Q.outliers(src, cols))
-
-    # 3: silver
-    model.rates
+        tasks[f"outliers_{table}"] = report(f"outliers_{table}", Q.outliers(src, cols))
+    for c in EXTRACT_CONTRACTS:
+        tasks[f"silver_{c.name}"] = lambda n=c.name: model.silver(n)
+    run_concurrently(tasks, threads)
     silver = model.silver_all
 
     # 4: dimensions
+    run_concurrently({q: (lambda q=q: model.dim(q)) for q in DIMENSIONS.values()}, threads)
     dims = {name: model.dim(q) for name, q in DIMENSIONS.items()}
 
     # 5: facts
+    run_concurrently({q: (lambda q=q: model.fact(q)) for q in FACTS.values()}, threads)
     facts = {name: model.fact(q) for name, q in FACTS.items()}
-    report("fact_dropped_rows", Q.fact_dropped_rows({name: model.fact_parts(q) for name, q in FACTS.items()}))
 
     # 6: checks, reconciliation, quality log
-    report("fact_required", Q.check_fact_required(facts))
-    report("fact_unique", Q.check_fact_unique(facts))
-    report("foreign_keys", Q.check_foreign_keys(facts, dims))
-    report("reconcile_layers", Q.reconcile_layers(staged, silver))
-    report("warehouse_counts", Q.warehouse_counts({**dims, **facts}))
-    Q.append_quality_log(spark, store.path("silver", "data_quality_log"),
-                         Q.balance_issue(silver["ledger_entries"], load_ts))
+    run_concurrently({
+        "fact_dropped_rows": report("fact_dropped_rows",
+                                    Q.fact_dropped_rows({name: model.fact_parts(q) for name, q in FACTS.items()})),
+        "fact_required": report("fact_required", Q.check_fact_required(facts)),
+        "fact_unique": report("fact_unique", Q.check_fact_unique(facts)),
+        "foreign_keys": report("foreign_keys", Q.check_foreign_keys(facts, dims)),
+        "reconcile_layers": report("reconcile_layers", Q.reconcile_layers(staged, silver)),
+        "warehouse_counts": report("warehouse_counts", Q.warehouse_counts({**dims, **facts})),
+        "quality_log": lambda: Q.append_quality_log(spark, store.path("silver", "data_quality_log"),
+                                                    Q.balance_issue(silver["ledger_entries"], load_ts)),
+    }, threads)
     written.append(("silver", "data_quality_log"))
 
     return row_counts({f"{layer}/{name}": store.read_table(layer, name) for layer, name in written}).select(
