@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from finmart.llm import mixing, quality_rules, winnowing
+from finmart.llm import mixing, quality_rules, simhash, winnowing
 
 
 def table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -26,3 +26,9 @@ def mix_documents(spark: SparkSession, base_dir: str) -> DataFrame:
 def fingerprint_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Winnowing fingerprints of every document, of its edited text, and their likeness."""
     return winnowing.compare_edited(table(spark, base_dir, "documents"))
+
+
+def group_near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """SimHash fingerprint of every document and the group of near-duplicates it is in."""
+    return simhash.near_duplicates(table(spark, base_dir, "documents")).withColumn(
+        "fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
