@@ -2,10 +2,19 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from finmart.llm import mixing, quality_rules, simhash, winnowing
+from finmart.llm import bpe, mixing, quality_rules, simhash, token_files, winnowing
+
+BYTE_VOCABULARY = 50_257
+
+
+def tokenizer_file(name: str) -> str:
+    """A public tokenizer's file in the folder that TOKENIZER_DIR names on every machine."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -32,3 +41,13 @@ def group_near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
     """SimHash fingerprint of every document and the group of near-duplicates it is in."""
     return simhash.near_duplicates(table(spark, base_dir, "documents")).withColumn(
         "fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def write_token_files(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Place, number and checksum of every document's tokens, read back from coded files."""
+    return token_files.write_and_read(table(spark, base_dir, "documents"), tokenizer_file("byte_bpe_50k.json"), BYTE_VOCABULARY)
+
+
+def encode_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Number of tokens of every document, and digests of its ids and of what they decode to."""
+    return bpe.encoding_digests(table(spark, base_dir, "documents"), tokenizer_file("word_bpe_49k.json"))
