@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from finmart.llm import bpe, mixing, quality_rules, simhash, token_files, winnowing
+from finmart.llm import bpe, mixing, quality_rules, repeats, scoring, simhash, token_files, winnowing
 
 BYTE_VOCABULARY = 50_257
 
@@ -51,3 +51,15 @@ def write_token_files(spark: SparkSession, base_dir: str) -> DataFrame:
 def encode_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Number of tokens of every document, and digests of its ids and of what they decode to."""
     return bpe.encoding_digests(table(spark, base_dir, "documents"), tokenizer_file("word_bpe_49k.json"))
+
+
+def score_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Language-model score of every document; a seventh of them is held out from training."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    return scoring.score(table(spark, base_dir, "documents"), held_out)
+
+
+def remove_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What is left of every document without 50-byte strings that an earlier one has."""
+    return repeats.without_repeats(table(spark, base_dir, "documents")).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

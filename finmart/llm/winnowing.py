@@ -25,7 +25,7 @@ FACTOR = 0x9E3779B97F4A7C15 | 3
 PIECE = 1 << 20
 
 
-def _gram_hashes(data: np.ndarray, k: int) -> np.ndarray:
+def gram_hashes(data: np.ndarray, k: int) -> np.ndarray:
     """Rolling hash of every k consecutive bytes, built by doubling the length."""
     done, result, power = 0, None, 1
     span, width = BYTE_VALUES[data], 1
@@ -42,18 +42,15 @@ def _gram_hashes(data: np.ndarray, k: int) -> np.ndarray:
         width *= 2
 
 
-def rightmost_minima(values: np.ndarray, window: int) -> np.ndarray:
-    """Sorted positions of the smallest value of each window, the rightmost among equals."""
-    n = len(values)
-    if n <= window:
-        return np.array([n - 1 - int(np.argmin(values[::-1]))]) if n else np.empty(0, dtype=np.int64)
-    best, covered = np.arange(n), 1
-    while covered < window:
-        step = min(covered, window - covered)
+def window_minima(values: np.ndarray, window: int) -> np.ndarray:
+    """Position of the smallest value of each window, the rightmost among equals."""
+    best, covered = np.arange(len(values)), 1
+    while covered < min(window, len(values)):
+        step = min(covered, window - covered, len(values) - covered)
         left, right = best[:-step], best[step:]
         best = np.where(values[right] <= values[left], right, left)
         covered += step
-    return np.unique(best)
+    return best
 
 
 def fingerprint(text: bytes, k: int = 12, window: int = 12) -> tuple[np.ndarray, np.ndarray]:
@@ -66,8 +63,8 @@ def fingerprint(text: bytes, k: int = 12, window: int = 12) -> tuple[np.ndarray,
     k = min(k, len(data))
     hashes, chosen = [], []
     for start in range(0, max(1, len(data) - k - window + 2), PIECE):
-        found = _gram_hashes(data[start:start + PIECE + k + window - 2], k)
-        at = rightmost_minima(found, window)
+        found = gram_hashes(data[start:start + PIECE + k + window - 2], k)
+        at = np.unique(window_minima(found, window))
         hashes.append(found[at])
         chosen.append(at + start)
     at, first = np.unique(np.concatenate(chosen), return_index=True)
