@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from finmart.llm import bpe, mixing, quality_rules, repeats, scoring, simhash, token_files, winnowing
+from finmart.llm import bpe, language, mixing, quality_rules, repeats, scoring, simhash, token_files, winnowing
 
 BYTE_VOCABULARY = 50_257
 
@@ -63,3 +63,10 @@ def remove_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
     """What is left of every document without 50-byte strings that an earlier one has."""
     return repeats.without_repeats(table(spark, base_dir, "documents")).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def identify_languages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Language of every document by its text, its declared language and its source."""
+    docs = table(spark, base_dir, "documents").select("doc_id", "text", "lang", "source")
+    judged = language.identify(docs, declared=F.col("lang"), host=F.col("source"))
+    return judged.select("row.doc_id", "language", "confidence", "kept")
