@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from finmart.llm.exchange import cut_by_hash, grouped, joined_answers, parts_for, texts_of, with_answers
 from finmart.llm.tables import stored
-from finmart.llm.text import Block, block_of
+from finmart.llm.text import Block, block_of, mix64
 from finmart.llm.winnowing import gram_hashes, window_minima
 
 BLOCK = 2 << 20
@@ -45,7 +45,8 @@ def anchors_in(block: Block, length: int, k: int) -> tuple[np.ndarray, np.ndarra
     at = best[inside]
     new = np.flatnonzero((np.diff(at, prepend=-1) != 0) | (np.diff(inside, prepend=-1) != 1))
     last = inside[np.append(new[1:], len(inside)) - 1] if len(new) else inside[:0]
-    return at[new], hashes[at[new]], inside[new], last
+    # Anchors have small hashes; mixed again, they spread evenly over the parts.
+    return at[new], mix64(hashes[at[new]]), inside[new], last
 
 
 def starts_also_in_smaller(rows: np.ndarray, ids: np.ndarray, first: np.ndarray, last: np.ndarray, length: int) -> np.ndarray:
