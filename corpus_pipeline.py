@@ -46,8 +46,9 @@ def mixed(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
 
 
 def as_tokens(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Token ids of every document in the mix."""
-    return bpe.encode_and_decode(docs, tokenizer_file("word_bpe_49k.json")).select("doc_id", F.size("ids").alias("n_tokens"), "ids")
+    """Token ids of every document in the mix, and the text that they stand for."""
+    return bpe.encode_and_decode(docs, tokenizer_file("word_bpe_49k.json")).select(
+        "doc_id", F.size("ids").alias("n_tokens"), "ids", "decoded")
 
 
 STAGES = [

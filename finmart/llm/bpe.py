@@ -78,7 +78,7 @@ class TextEncoder:
     """Encodes blocks of texts; stretches met before are looked up."""
 
     #: Stretches remembered; beyond it, new ones are encoded each time.
-    REMEMBERED = 3_000_000
+    REMEMBERED = 2_000_000
     LONG = 4096
 
     def __init__(self, path: str):
@@ -143,7 +143,7 @@ def encoder(path: str) -> TextEncoder:
 
 
 def tokens_of(texts: list[bytes], path: str) -> Iterator[np.ndarray]:
-    """Token ids of every text, block by block."""
+    """Token ids of every text, encoded block by block."""
     for block in blocks(texts):
         yield from encoder(path).encode(texts[block.first:block.first + len(block.starts)])
 
@@ -157,11 +157,16 @@ def encode_and_decode(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_i
     id_type = docs.schema[id_col].dataType.simpleString()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        decode = encoder(tokenizer_path).tokenizer.decode
         for batch in batches:
-            ids = list(tokens_of(as_bytes(batch.column(1)), tokenizer_path))
-            decoded = encoder(tokenizer_path).tokenizer.decode_batch([i.tolist() for i in ids], skip_special_tokens=False)
-            yield pa.record_batch([batch.column(0), pa.array(ids, pa.list_(pa.int32())), pa.array(decoded, pa.string())],
-                                  names=[id_col, "ids", "decoded"])
+            texts = as_bytes(batch.column(1))
+            for block in blocks(texts):
+                n = len(block.starts)
+                ids = encoder(tokenizer_path).encode(texts[block.first:block.first + n])
+                lists = pa.ListArray.from_arrays(
+                    pa.array(np.cumsum([0, *map(len, ids)]), pa.int32()), pa.array(np.concatenate(ids).astype(np.int32)))
+                decoded = [decode(i.tolist(), skip_special_tokens=False) for i in ids]
+                yield pa.record_batch([batch.column(0).slice(block.first, n), lists, pa.array(decoded, pa.string())], names=[id_col, "ids", "decoded"])
 
     return docs.select(id_col, text_col).mapInArrow(encode, f"`{id_col}` {id_type}, ids array<int>, decoded string")
 
