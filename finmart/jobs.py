@@ -27,7 +27,7 @@ from finmart.plans.silver import convert_at_daily_rate
 from finmart.plans.staging import text_length_violations
 from finmart.sources.contracts import PAYABLES, RECEIVABLES
 from finmart.sources.extracts import Extracts
-from finmart.sources.storage import scratch_dir
+from finmart.sources.storage import TableStore, scratch_dir
 from finmart.streaming import jobs as S
 
 
@@ -48,6 +48,37 @@ FACT_DIMENSIONS = {
     "fact_ledger": ["dim_account", "dim_department", "dim_cost_center", "dim_currency"],
 }
 ALL_SILVER = ["payables", "receivables", "expense_claims", "ledger_entries", "budget_forecast"]
+# Silver tables that each dimension and fact reads.
+SILVER_OF = {
+    "dim_date": ALL_SILVER,
+    "dim_currency": ALL_SILVER[:4],
+    "dim_vendor": ["payables"],
+    "dim_customer": ["receivables"],
+    "dim_employee": ["expense_claims"],
+    "dim_department": ["ledger_entries", "budget_forecast"],
+    "dim_account": ["ledger_entries"],
+    "dim_expense_category": ["expense_claims"],
+    "dim_cost_center": ["ledger_entries"],
+    "dim_payment_status": ALL_SILVER[:3],
+    "fact_payables": ["payables"],
+    "fact_receivables": ["receivables"],
+    "fact_expense_claims": ["expense_claims"],
+    "fact_budget": ["budget_forecast"],
+    "fact_ledger": ["ledger_entries"],
+}
+
+
+def saved(spark: SparkSession, layer: str, name: str, df: DataFrame) -> DataFrame:
+    """Store a table of ``layer`` in a new folder and return the stored rows."""
+    return TableStore(spark, scratch_dir(spark, name)).write_then_read(layer, name, df)
+
+
+def saved_fact(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+    """Build and store a fact, and beside it the rows in quarantine."""
+    m = warehouse(spark, base_dir, facts=(name,))
+    fact, store = m.fact(name), TableStore(spark, scratch_dir(spark, name))
+    store.write_table(m.fact_parts(name).quarantined_rows, "reports", f"quarantine_{name}")
+    return store.write_then_read("dw", name, fact)
 
 
 def warehouse(spark: SparkSession, base_dir: str, facts: tuple[str, ...] = (), dims: tuple[str, ...] = (),
@@ -61,30 +92,30 @@ def warehouse(spark: SparkSession, base_dir: str, facts: tuple[str, ...] = (), d
     m = FinanceModel.checkpointed(Extracts(spark, base_dir), load_ts)
     needed = list(dict.fromkeys([*dims, *[d for f in facts for d in FACT_DIMENSIONS[f]]]))
     if needed:
-        m.prepare(ALL_SILVER, needed)
+        m.prepare(sorted({s for t in (*needed, *facts) for s in SILVER_OF[t]}), needed)
     return m
 
 
 # --- staging -----------------------------------------------------------------
 
 def stage_payables(spark: SparkSession, base_dir: str) -> DataFrame:
-    return model(spark, base_dir).staged("payables")
+    return saved(spark, "staging", "payables", model(spark, base_dir).staged("payables"))
 
 
 def stage_receivables(spark: SparkSession, base_dir: str) -> DataFrame:
-    return model(spark, base_dir).staged("receivables")
+    return saved(spark, "staging", "receivables", model(spark, base_dir).staged("receivables"))
 
 
 def stage_expense_claims(spark: SparkSession, base_dir: str) -> DataFrame:
-    return model(spark, base_dir).staged("expense_claims")
+    return saved(spark, "staging", "expense_claims", model(spark, base_dir).staged("expense_claims"))
 
 
 def stage_ledger_entries(spark: SparkSession, base_dir: str) -> DataFrame:
-    return model(spark, base_dir).staged("ledger_entries")
+    return saved(spark, "staging", "ledger_entries", model(spark, base_dir).staged("ledger_entries"))
 
 
 def stage_budget_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
-    return model(spark, base_dir).staged("budget_forecast")
+    return saved(spark, "staging", "budget_forecast", model(spark, base_dir).staged("budget_forecast"))
 
 
 def check_text_lengths(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -94,27 +125,27 @@ def check_text_lengths(spark: SparkSession, base_dir: str) -> DataFrame:
 # --- silver ------------------------------------------------------------------
 
 def exchange_rate_table(spark: SparkSession, base_dir: str) -> DataFrame:
-    return model(spark, base_dir).rates
+    return saved(spark, "silver", "exchange_rate", model(spark, base_dir).rates)
 
 
 def silver_payables(spark: SparkSession, base_dir: str) -> DataFrame:
-    return model(spark, base_dir).silver("payables")
+    return saved(spark, "silver", "payables", model(spark, base_dir).silver("payables"))
 
 
 def silver_receivables(spark: SparkSession, base_dir: str) -> DataFrame:
-    return model(spark, base_dir).silver("receivables")
+    return saved(spark, "silver", "receivables", model(spark, base_dir).silver("receivables"))
 
 
 def silver_expense_claims(spark: SparkSession, base_dir: str) -> DataFrame:
-    return model(spark, base_dir).silver("expense_claims")
+    return saved(spark, "silver", "expense_claims", model(spark, base_dir).silver("expense_claims"))
 
 
 def silver_ledger(spark: SparkSession, base_dir: str) -> DataFrame:
-    return model(spark, base_dir).silver("ledger_entries")
+    return saved(spark, "silver", "ledger_entries", model(spark, base_dir).silver("ledger_entries"))
 
 
 def silver_budget(spark: SparkSession, base_dir: str) -> DataFrame:
-    return model(spark, base_dir).silver("budget_forecast")
+    return saved(spark, "silver", "budget_forecast", model(spark, base_dir).silver("budget_forecast"))
 
 
 def currency_dropped_rows(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -138,7 +169,7 @@ def convert_ledger_daily_rate(spark: SparkSession, base_dir: str) -> DataFrame:
 # --- dimensions --------------------------------------------------------------
 
 def dim_date(spark: SparkSession, base_dir: str) -> DataFrame:
-    return warehouse(spark, base_dir, dims=("dim_date",)).dim("dim_date")
+    return saved(spark, "dw", "dim_date", warehouse(spark, base_dir, dims=("dim_date",)).dim("dim_date"))
 
 
 def dim_currency(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -180,23 +211,23 @@ def dim_payment_status(spark: SparkSession, base_dir: str) -> DataFrame:
 # --- facts -------------------------------------------------------------------
 
 def fact_payables(spark: SparkSession, base_dir: str) -> DataFrame:
-    return warehouse(spark, base_dir, facts=("fact_payables",)).fact("fact_payables")
+    return saved_fact(spark, base_dir, "fact_payables")
 
 
 def fact_receivables(spark: SparkSession, base_dir: str) -> DataFrame:
-    return warehouse(spark, base_dir, facts=("fact_receivables",)).fact("fact_receivables")
+    return saved_fact(spark, base_dir, "fact_receivables")
 
 
 def fact_expense_claims(spark: SparkSession, base_dir: str) -> DataFrame:
-    return warehouse(spark, base_dir, facts=("fact_expense_claims",)).fact("fact_expense_claims")
+    return saved_fact(spark, base_dir, "fact_expense_claims")
 
 
 def fact_budget(spark: SparkSession, base_dir: str) -> DataFrame:
-    return warehouse(spark, base_dir, facts=("fact_budget",)).fact("fact_budget")
+    return saved_fact(spark, base_dir, "fact_budget")
 
 
 def fact_ledger(spark: SparkSession, base_dir: str) -> DataFrame:
-    return warehouse(spark, base_dir, facts=("fact_ledger",)).fact("fact_ledger")
+    return saved_fact(spark, base_dir, "fact_ledger")
 
 
 # --- measures ----------------------------------------------------------------
@@ -435,21 +466,20 @@ def merge_receivables_extracts(spark: SparkSession, base_dir: str, root: str | N
 def stream_ledger_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Ingest the folder's ledger extract files as a stream into a new staging ledger."""
     root = scratch_dir(spark, "ledger-stream")
-    return S.ingest_ledger(spark, base_dir, f"{root}/state", f"{root}/checkpoint", "ledger_entries*.parquet")
+    return S.ingest_ledger(spark, f"{base_dir}/ledger_entries.parquet*", f"{root}/state", f"{root}/checkpoint")
 
 
 def stream_monthly_debit_credit(spark: SparkSession, base_dir: str) -> DataFrame:
     root = scratch_dir(spark, "ledger-monthly-stream")
     rates = model(spark, base_dir).rates
-    return S.stream_monthly_debit_credit(spark, base_dir, rates, f"{root}/state", f"{root}/checkpoint",
-                                         "ledger_entries*.parquet")
+    return S.stream_monthly_debit_credit(spark, f"{base_dir}/ledger_entries.parquet*", rates, f"{root}/state",
+                                         f"{root}/checkpoint")
 
 
 def stream_open_receivables(spark: SparkSession, base_dir: str) -> DataFrame:
     root = scratch_dir(spark, "open-receivables-stream")
     rates = model(spark, base_dir).rates
-    return S.stream_open_receivables(spark, base_dir, rates, f"{root}/state", f"{root}/checkpoint",
-                                     "receivables*.parquet")
+    return S.stream_open_receivables(spark, f"{base_dir}/receivables.parquet*", rates, f"{root}/state", f"{root}/checkpoint")
 
 
 # --- learned measures ----------------------------------------------------------

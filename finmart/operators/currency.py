@@ -17,21 +17,17 @@ from pyspark.sql import functions as F
 from finmart.functions.money import RATE, usd
 from finmart.functions.text import currency_code
 
-# Upper bound on rate rows that may be broadcast; well above the number of
-# ISO currencies times decades of days.
-MAX_BROADCAST_RATE_ROWS = 2_000_000
-
 
 class RateTableError(ValueError):
     """The rate table breaks its rules (repeated currency, missing or non-positive rate)."""
 
 
-def checked_rates(rates: DataFrame, max_rows: int = 10_000) -> DataFrame:
+def checked_rates(rates: DataFrame) -> DataFrame:
     """Validate the static rate table and return it as (currency, rate_to_usd).
 
     Fails on a currency given twice (also when two spellings differ only in
-    case or trailing spaces), a NULL rate, a rate not above zero, or more
-    rows than ``max_rows``.  The check reads one aggregated row.
+    case or trailing spaces), a NULL rate or a rate not above zero.  The
+    check reads one aggregated row.
     """
     stats = rates.agg(
         F.count(F.lit(1)).alias("n"),
@@ -41,8 +37,6 @@ def checked_rates(rates: DataFrame, max_rows: int = 10_000) -> DataFrame:
         F.count_if(F.col("rate_to_usd") <= 0).alias("bad_rates"),
     ).first()
     problems = []
-    if stats["n"] > max_rows:
-        problems.append(f"{stats['n']} rows exceed the limit of {max_rows}")
     if stats["null_codes"]:
         problems.append(f"{stats['null_codes']} NULL currencies")
     if stats["codes"] + (1 if stats["null_codes"] else 0) < stats["n"]:
@@ -57,10 +51,8 @@ def checked_rates(rates: DataFrame, max_rows: int = 10_000) -> DataFrame:
 
 
 def _rate_lookup(rates: DataFrame) -> DataFrame:
-    return F.broadcast(
-        rates.select(currency_code("currency").alias("_rate_code"),
-                     F.col("rate_to_usd").cast(RATE).alias("applied_rate"))
-    )
+    return rates.select(currency_code("currency").alias("_rate_code"),
+                        F.col("rate_to_usd").cast(RATE).alias("applied_rate"))
 
 
 def match_rates(df: DataFrame, rates: DataFrame, currency_col: str = "currency") -> DataFrame:
@@ -132,7 +124,6 @@ def match_daily_rates(
     date_col: str,
     currency_col: str = "currency",
     base_currency: str = "USD",
-    broadcast_max_rows: int = MAX_BROADCAST_RATE_ROWS,
 ) -> DataFrame:
     """As-of join: add the latest daily rate on or before ``date_col``.
 
@@ -149,12 +140,6 @@ def match_daily_rates(
     span = fx_daily.groupBy(currency_code("currency").alias("_rate_code")).agg(
         F.min("rate_date").alias("_first_rate"), F.max("rate_date").alias("_last_rate")
     )
-    dense_rows = dense.count()
-    if dense_rows > broadcast_max_rows:
-        dense_side, span_side = dense, span
-    else:
-        dense_side, span_side = F.broadcast(dense), F.broadcast(span)
-
     code = currency_code(currency_col)
     d = F.col(date_col)
     is_base = code == F.lit(base_currency)
@@ -166,10 +151,10 @@ def match_daily_rates(
     other = (
         df.where(d.isNotNull() & code.isNotNull() & ~is_base)
         .withColumn("_rate_code", code)
-        .join(span_side, "_rate_code", "inner")
+        .join(span, "_rate_code", "inner")
         .where(d >= F.col("_first_rate"))
         .withColumn("_lookup_date", F.least(d, F.col("_last_rate")))
-        .join(dense_side, ["_rate_code", "_lookup_date"], "inner")
+        .join(dense, ["_rate_code", "_lookup_date"], "inner")
         .drop("_rate_code", "_lookup_date", "_first_rate", "_last_rate")
     )
     return base.unionByName(other)

@@ -9,12 +9,8 @@ fails the lookup.  Every row ends in exactly one place:
 * ``quarantine``  - matched, but a required measure is NULL;
 * ``dropped``     - a lookup failed or a required date is NULL (first reason kept).
 
-Dimensions are broadcast to the silver scan so fact rows are never shuffled
-for lookups.  The currency dimension has a proven bound (at most one member
-per checked rate); every other dimension grows with the data, so its row
-count is checked first (cheap: dimensions are stored or checkpointed before
-facts are built) and it is broadcast only below :data:`BROADCAST_MAX_ROWS`.
-Above the bound the lookup is a shuffle join, where adaptive execution
+The currency dimension has at most one member per rate.  How the others are
+joined is left to adaptive execution, which goes by their size in bytes and
 splits skewed keys.
 Date keys are computed from the dates directly: the calendar spans every
 date of the silver tables by construction, so a calendar lookup cannot fail.
@@ -30,7 +26,7 @@ from pyspark.sql import functions as F
 
 from finmart.functions.dates import date_key, quarter_start
 from finmart.functions.text import fold
-from finmart.operators.constraints import check_unique, guard
+from finmart.operators.constraints import check_unique, require_empty, union_all
 from finmart.operators.keys import row_keys
 from finmart.plans.dimensions import (
     DIM_ACCOUNT_SQL,
@@ -52,13 +48,6 @@ from finmart.plans.silver import (
 )
 from finmart.plans.staging import LOAD_TS_SQL
 
-# Dimensions with at most this many members are broadcast to the fact scan.
-BROADCAST_MAX_ROWS = 2_000_000
-
-
-def sized_broadcast(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast ``dim`` when its checked row count is at most ``max_rows``."""
-    return F.broadcast(dim) if dim.count() <= max_rows else dim
 
 @dataclass(frozen=True)
 class Lookup:
@@ -68,27 +57,26 @@ class Lookup:
     value: Column          # the fact row's comparison value
     members: DataFrame     # dimension rows: (_member, <key>)
     key: str               # surrogate key column
-    bounded: bool = False  # the dimension's size has a proven small bound
 
 
 @dataclass
 class FactParts:
     """The three outcomes of a fact build, plus the rules the fact must pass.
 
-    ``fact`` is unchecked; :meth:`checked` returns it wrapped so that its
-    computation fails when any rule has violations.
+    ``fact`` is unchecked; :meth:`checked` returns it only when no rule has
+    violations.  ``quarantined_rows`` are whole fact rows with the reason.
     """
 
     fact: DataFrame
     quarantine: DataFrame
     dropped: DataFrame
+    quarantined_rows: DataFrame
     rules: list[tuple[DataFrame, str]] = field(default_factory=list)
 
     def checked(self) -> DataFrame:
-        out = self.fact
         for violations, message in self.rules:
-            out = guard(out, violations, message)
-        return out
+            require_empty(violations, message)
+        return self.fact
 
 
 def member_index(dim: DataFrame, name_col: str, key: str, where: Column | None = None) -> DataFrame:
@@ -117,8 +105,7 @@ def build_fact(
     for i, lk in enumerate(lookups):
         alias = f"_m{i}"
         index = lk.members.withColumnRenamed("_member", alias)
-        side = F.broadcast(index) if lk.bounded else sized_broadcast(index)
-        df = df.join(side, lk.value == F.col(alias), "left").drop(alias)
+        df = df.join(index, lk.value == F.col(alias), "left").drop(alias)
         miss = F.col(lk.key).isNull()
         reason = F.when(miss, F.lit(lk.reason)) if reason is None else reason.when(miss, F.lit(lk.reason))
     for c in required:
@@ -138,13 +125,11 @@ def build_fact(
         F.col(id_col).alias("doc_id"), F.col("_quarantine_reason").alias("reason"))
     dropped = df.where(F.col("_drop_reason").isNotNull()).select(
         F.col(id_col).alias("doc_id"), F.col("_drop_reason").alias("reason"))
-    return FactParts(fact, quarantine, dropped)
-
-
-def guard_unique(parts: FactParts, grain: list[str], table: str) -> FactParts:
-    """Add the rule that the fact's grain does not repeat."""
-    parts.rules.append((check_unique(parts.fact.select(*grain), grain), f"{table}: repeated grain {', '.join(grain)}"))
-    return parts
+    quarantined_rows = kept.where(F.col("_quarantine_reason").isNotNull()).select(
+        *output, F.col("_quarantine_reason").alias("quarantine_reason"))
+    # Document ids are unique in silver, so a fact row can only double by a member given twice.
+    repeated = union_all(check_unique(lk.members, ["_member"]).where("_member is not null").select("occurrences") for lk in lookups)
+    return FactParts(fact, quarantine, dropped, quarantined_rows, [(repeated, f"{key_col}: a dimension member occurs twice")])
 
 
 def _lineage(source: str, load_ts: datetime) -> list[Column]:
@@ -157,7 +142,7 @@ def fact_payables(silver: DataFrame, dim_vendor: DataFrame, dim_currency: DataFr
         Lookup("vendor not matched", fold("vendor"), member_index(dim_vendor, "vendor_name", "vendor_key"),
                "vendor_key"),
         Lookup("currency not matched", fold("currency"),
-               member_index(dim_currency, "currency_code", "currency_key"), "currency_key", bounded=True),
+               member_index(dim_currency, "currency_code", "currency_key"), "currency_key"),
         Lookup("status not matched", fold("status"),
                member_index(dim_payment_status, "status_name", "payment_status_key",
                             F.col("process_type") == "AccountsPayable"), "payment_status_key"),
@@ -170,8 +155,7 @@ def fact_payables(silver: DataFrame, dim_vendor: DataFrame, dim_currency: DataFr
         "currency_key", "payment_status_key", "amount", "applied_rate", "amount_usd", "terms",
         *_lineage("AccountsPayable", load_ts),
     ]
-    parts = build_fact(silver, "ap_id", "ap_key", lookups, ["invoice_date", "due_date"], ["amount"], output)
-    return guard_unique(parts, ["ap_id"], "FactAccountsPayable")
+    return build_fact(silver, "ap_id", "ap_key", lookups, ["invoice_date", "due_date"], ["amount"], output)
 
 
 def fact_receivables(silver: DataFrame, dim_customer: DataFrame, dim_currency: DataFrame,
@@ -180,7 +164,7 @@ def fact_receivables(silver: DataFrame, dim_customer: DataFrame, dim_currency: D
         Lookup("customer not matched", fold("customer"),
                member_index(dim_customer, "customer_name", "customer_key"), "customer_key"),
         Lookup("currency not matched", fold("currency"),
-               member_index(dim_currency, "currency_code", "currency_key"), "currency_key", bounded=True),
+               member_index(dim_currency, "currency_code", "currency_key"), "currency_key"),
         Lookup("status not matched", fold("status"),
                member_index(dim_payment_status, "status_name", "payment_status_key",
                             F.col("process_type") == "AccountsReceivable"), "payment_status_key"),
@@ -193,8 +177,7 @@ def fact_receivables(silver: DataFrame, dim_customer: DataFrame, dim_currency: D
         "currency_key", "payment_status_key", "amount", "applied_rate", "amount_usd", "terms",
         *_lineage("AccountsReceivable", load_ts),
     ]
-    parts = build_fact(silver, "ar_id", "ar_key", lookups, ["invoice_date", "due_date"], ["amount"], output)
-    return guard_unique(parts, ["ar_id"], "FactAccountsReceivable")
+    return build_fact(silver, "ar_id", "ar_key", lookups, ["invoice_date", "due_date"], ["amount"], output)
 
 
 def fact_expense_claims(silver: DataFrame, dim_employee: DataFrame, dim_expense_category: DataFrame,
@@ -206,7 +189,7 @@ def fact_expense_claims(silver: DataFrame, dim_employee: DataFrame, dim_expense_
                member_index(dim_expense_category, "category_name", "expense_category_key"),
                "expense_category_key"),
         Lookup("currency not matched", fold("currency"),
-               member_index(dim_currency, "currency_code", "currency_key"), "currency_key", bounded=True),
+               member_index(dim_currency, "currency_code", "currency_key"), "currency_key"),
         Lookup("status not matched", fold("status"),
                member_index(dim_payment_status, "status_name", "payment_status_key",
                             F.col("process_type") == "ExpenseClaims"), "payment_status_key"),
@@ -219,8 +202,7 @@ def fact_expense_claims(silver: DataFrame, dim_employee: DataFrame, dim_expense_
         F.col("description").alias("claim_description"), "approved_by",
         *_lineage("ExpenseClaims", load_ts),
     ]
-    parts = build_fact(silver, "claim_id", "claim_key", lookups, ["submit_date"], ["amount"], output)
-    return guard_unique(parts, ["claim_id"], "FactExpenseClaims")
+    return build_fact(silver, "claim_id", "claim_key", lookups, ["submit_date"], ["amount"], output)
 
 
 def account_name_conflicts(dim_account: DataFrame) -> DataFrame:
@@ -240,8 +222,7 @@ def fact_ledger(silver: DataFrame, dim_account: DataFrame, dim_department: DataF
 
     Fails, writing nothing, when an account number has several members.
     """
-    accounts = dim_account.groupBy(F.col("account_number").alias("_member")).agg(
-        F.min("account_key").alias("account_key"))
+    accounts = dim_account.select(F.col("account_number").alias("_member"), "account_key")
     lookups = [
         Lookup("account_number is NULL", F.col("account_number"), accounts, "account_key"),
         Lookup("department not matched", fold("dept"),
@@ -249,7 +230,7 @@ def fact_ledger(silver: DataFrame, dim_account: DataFrame, dim_department: DataF
         Lookup("cost center not matched", fold("cost_center"),
                member_index(dim_cost_center, "cost_center_code", "cost_center_key"), "cost_center_key"),
         Lookup("currency not matched", fold("currency"),
-               member_index(dim_currency, "currency_code", "currency_key"), "currency_key", bounded=True),
+               member_index(dim_currency, "currency_code", "currency_key"), "currency_key"),
     ]
     output = [
         "gl_key", "gl_id",
@@ -260,9 +241,11 @@ def fact_ledger(silver: DataFrame, dim_account: DataFrame, dim_department: DataF
         *_lineage("GeneralLedger", load_ts),
     ]
     parts = build_fact(silver, "gl_id", "gl_key", lookups, ["txn_date"], ["debit", "credit"], output)
-    parts = guard_unique(parts, ["gl_id"], "FactGeneralLedger")
-    parts.rules.append((account_name_conflicts(dim_account),
-                        "FactGeneralLedger: an account number maps to several account members"))
+    # A line of an ambiguous account is lost once, however many members it meets.
+    parts.dropped = parts.dropped.dropDuplicates(["doc_id"])
+    parts.quarantine = parts.quarantine.dropDuplicates(["doc_id"])
+    parts.rules.insert(0, (account_name_conflicts(dim_account),
+                           "FactGeneralLedger: an account number maps to several account members"))
     return parts
 
 

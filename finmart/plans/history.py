@@ -43,15 +43,14 @@ def duplicate_invoice_clusters(current_payables: DataFrame, max_gap_days: int =
 
 
 class CurrentStateTable:
-    """A stored table holding the latest row per document, merged extract by extract.
+    """A stored table holding the latest row per document, merged run by run.
 
     Each merge run writes a complete new snapshot under ``root`` and then
-    records it, with the extracts it has absorbed, in a small commit file;
-    readers always open the last recorded snapshot, so the table stays
-    readable while a run is in progress and a failed run changes nothing.
-    Extracts (source files) already merged are skipped, so a rerun is a
-    no-op; rows are ranked by extraction time, so a row never replaces one
-    extracted later, whatever the order or grouping of runs.
+    records it in a small commit file; readers always open the last recorded
+    snapshot, so the table stays readable while a run is in progress and a
+    failed run changes nothing.  Only rows extracted later than the stored row
+    of their document are applied: extracts already merged change nothing, and
+    the result does not depend on the order or grouping of runs.
     """
 
     def __init__(self, spark: SparkSession, root: str, contract: Contract):
@@ -59,7 +58,7 @@ class CurrentStateTable:
         self.root = root.rstrip("/")
         self.contract = contract
 
-    def _commits(self) -> list[dict]:
+    def _snapshots(self) -> list[dict]:
         path = f"{self.root}/_commits"
         try:
             rows = self.spark.read.text(path).collect()  # one short line per merge run
@@ -67,34 +66,28 @@ class CurrentStateTable:
             if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
                 return []
             raise
-        commits = [json.loads(r.value) for r in rows]
-        return sorted(commits, key=lambda c: c["version"])
-
-    def merged_extracts(self) -> set[str]:
-        done: set[str] = set()
-        for c in self._commits():
-            done.update(c["extracts"])
-        return done
+        return sorted((json.loads(r.value) for r in rows), key=lambda c: c["version"])
 
     def read(self) -> DataFrame:
-        commits = self._commits()
-        if not commits:
+        snapshots = self._snapshots()
+        if not snapshots:
             return self.spark.createDataFrame([], self.contract.schema)
-        return self.spark.read.schema(self.contract.schema).parquet(commits[-1]["snapshot"])
+        return self.spark.read.schema(self.contract.schema).parquet(snapshots[-1]["snapshot"])
 
     def merge(self, extract_rows: DataFrame) -> DataFrame:
-        """Merge extract rows (any number of source files) and return the new current state."""
-        done = self.merged_extracts()
-        fresh = extract_rows.where(~F.col("source_file").isin(list(done))) if done else extract_rows
-        new_files = [r.source_file for r in fresh.select("source_file").distinct().collect()]
-        if not new_files:
-            return self.read()
-        merged = latest_per_key(self.read().unionByName(fresh.select(*self.contract.columns)),
-                                self.contract.key, "extracted_at")
-        version = len(self._commits()) + 1
+        """Merge rows of any extracts and return the new current state."""
+        key, current = self.contract.key, self.read()
+        stored = current.select(F.col(key).alias("_key"), F.col("extracted_at").alias("_stored_at"))
+        newest = latest_per_key(extract_rows.select(*self.contract.columns), key, "extracted_at")
+        newer = newest.join(stored, F.col(key) == F.col("_key"), "left").where(
+            F.col("_stored_at").isNull() | (F.col("extracted_at") > F.col("_stored_at"))).select(*self.contract.columns)
+        if newer.isEmpty():
+            return current
+        merged = latest_per_key(current.unionByName(newer), key, "extracted_at")
+        version = len(self._snapshots()) + 1
         snapshot = f"{self.root}/snapshot-{version:06d}-{uuid.uuid4().hex[:8]}"
         merged.write.mode("errorifexists").parquet(snapshot)
-        commit = json.dumps({"version": version, "snapshot": snapshot, "extracts": sorted(new_files)})
+        commit = json.dumps({"version": version, "snapshot": snapshot})
         self.spark.createDataFrame([(commit,)], "value string").coalesce(1).write.mode("append").text(
             f"{self.root}/_commits")
         return self.read()
@@ -102,15 +95,12 @@ class CurrentStateTable:
 
 def merge_in_runs(spark: SparkSession, raw: DataFrame, contract: Contract, root: str,
                   runs: int = 4) -> DataFrame:
-    """Merge all extracts of ``raw`` into a current-state table at ``root``, oldest first.
-
-    Extracts are ordered by their latest extraction time and split into
-    ``runs`` consecutive merge runs.
-    """
+    """Merge all rows of ``raw`` into a current-state table at ``root``, in ``runs`` spans of extraction time."""
     table = CurrentStateTable(spark, root, contract)
-    order = raw.groupBy("source_file").agg(F.max("extracted_at").alias("_t"))
-    files = [r.source_file for r in order.orderBy("_t", "source_file").collect()]  # one row per extract file
-    size = max(1, -(-len(files) // runs))
-    for i in range(0, len(files), size):
-        table.merge(raw.where(F.col("source_file").isin(files[i:i + size])))
+    cuts = raw.agg(F.percentile_approx("extracted_at", [i / runs for i in range(1, runs)])).first()[0] or []
+    at = F.col("extracted_at")
+    limits = [None, *sorted(set(cuts)), None]
+    for after, until in zip(limits, limits[1:]):
+        span = F.lit(True) if after is None else at > F.lit(after)
+        table.merge(raw.where(span if until is None else span & (at <= F.lit(until))))
     return table.read()

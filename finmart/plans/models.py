@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 
 from finmart.functions.money import TOTAL, total
 from finmart.functions.text import currency_code, fold, fold_trimmed
-from finmart.plans.facts import sized_broadcast
 from finmart.plans.params import date_literal
 
 # --- late receipts -------------------------------------------------------------
@@ -33,21 +32,24 @@ NUMERIC_FEATURES = ["log_amount", "terms_days", "invoice_month", "invoice_weekda
                     "customer_invoices"]
 
 
-def receivable_features(rows: DataFrame, history: DataFrame) -> DataFrame:
-    """Model features of receivables; customer late rates are learned from ``history`` (settled rows)."""
+def receivable_features(rows: DataFrame, history: DataFrame, in_history: bool = False) -> DataFrame:
+    """Model features of receivables; customer late rates are learned from ``history`` (settled rows).
+
+    Rows that are ``in_history`` themselves do not count in their own rate.
+    """
     late = F.col("received_date") > F.col("due_date")
     overall = history.agg(F.avg(late.cast("double")).alias("_overall"))
     per_customer = history.groupBy(fold_trimmed("customer").alias("_member")).agg(
         F.sum(late.cast("double")).alias("_late"), F.count(F.lit(1)).alias("_n"))
-    rates = per_customer.crossJoin(F.broadcast(overall)).select(
-        "_member",
-        ((F.col("_late") + F.lit(LATE_RATE_SMOOTHING) * F.col("_overall")) /
-         (F.col("_n") + F.lit(LATE_RATE_SMOOTHING))).alias("customer_late_rate"),
-        F.col("_n").cast("double").alias("customer_invoices"))
+    own = F.lit(1.0 if in_history else 0.0)
+    own_late = own * F.coalesce(late.cast("double"), F.lit(0.0))
     return (
         rows.withColumn("_member", fold_trimmed("customer"))
-        .join(sized_broadcast(rates), "_member", "left")
+        .join(per_customer, "_member", "left")
         .crossJoin(F.broadcast(overall))
+        .withColumn("customer_late_rate", (F.col("_late") - own_late + F.lit(LATE_RATE_SMOOTHING) * F.col("_overall")) /
+                    (F.col("_n") - own + F.lit(LATE_RATE_SMOOTHING)))
+        .withColumn("customer_invoices", F.col("_n") - own)
         .select(
             "*",
             F.log1p(F.greatest(F.col("amount_usd").cast("double"), F.lit(0.0))).alias("log_amount"),
@@ -90,7 +92,7 @@ class LateReceiptModel:
 def fit_late_receipt_model(silver_receivables: DataFrame) -> LateReceiptModel:
     """Learn P(received after due) from settled receivables."""
     history = _usable(silver_receivables).where(F.col("received_date").isNotNull())
-    train = receivable_features(history, history).withColumn(
+    train = receivable_features(history, history, in_history=True).withColumn(
         "label", (F.col("received_date") > F.col("due_date")).cast("double"))
     stages = [
         StringIndexer(inputCol="currency_code", outputCol="currency_index", handleInvalid="keep"),
@@ -124,7 +126,7 @@ def _robust_stats(rows: DataFrame, keys: list[str], prefix: str) -> DataFrame:
     med = rows.groupBy(*keys).agg(
         F.percentile_approx("amount_usd", 0.5, PERCENTILE_ACCURACY).alias(f"{prefix}_median"),
         F.count(F.lit(1)).alias(f"{prefix}_n"))
-    dev = rows.join(sized_broadcast(med), keys).groupBy(*keys).agg(
+    dev = rows.join(med, keys).groupBy(*keys).agg(
         F.percentile_approx(F.abs(F.col("amount_usd") - F.col(f"{prefix}_median")), 0.5, PERCENTILE_ACCURACY)
         .alias(f"{prefix}_mad"))
     return med.join(dev, keys)
@@ -143,8 +145,8 @@ def expense_anomalies(silver_expense_claims: DataFrame) -> DataFrame:
     ).withColumn("_employee", fold_trimmed("employee_id")).withColumn("_category", fold("category"))
     group = _robust_stats(rows, ["_employee", "_category"], "g")
     category = _robust_stats(rows, ["_category"], "c")
-    joined = rows.join(sized_broadcast(group), ["_employee", "_category"]).join(
-        sized_broadcast(category), ["_category"])
+    joined = rows.join(group, ["_employee", "_category"]).join(
+        category, ["_category"])
     use_group = (F.col("g_n") >= MIN_GROUP_CLAIMS) & (F.col("g_mad") > 0)
     typical = F.when(use_group, F.col("g_median")).otherwise(F.col("c_median"))
     spread = F.when(use_group, F.col("g_mad")).otherwise(F.col("c_mad"))
@@ -171,7 +173,7 @@ def _expected_flows(silver: DataFrame, party: str, settle_col: str, as_of: date)
     per_party, overall = _learned_delays(settled, party, settle_col)
     open_rows = dated.where(F.col(settle_col).isNull()).withColumn("_member", fold_trimmed(party))
     expected = (
-        open_rows.join(sized_broadcast(per_party), "_member", "left").crossJoin(F.broadcast(overall))
+        open_rows.join(per_party, "_member", "left").crossJoin(F.broadcast(overall))
         .withColumn("_delay", F.coalesce("_delay", "_overall_delay"))
         .withColumn("_expected", F.coalesce(F.date_add("invoice_date", F.col("_delay").cast("int")),
                                             F.col("due_date"), F.col("invoice_date")))

@@ -14,9 +14,10 @@ Order of work:
    reconcile the layers and log the ledger's balance mismatch.
 
 Every table is written once and read back by the next step, so each layer
-is computed once and the lineage between layers is cut.  Tables are
-overwritten as a whole; a rebuild with the same inputs and load time gives
-the same tables, and the quality log gains no second entry.
+is computed once and the lineage between layers is cut.  A build has a folder
+of its own and becomes current when all of it succeeded; one with the same
+inputs and load time gives the same tables, and the quality log, which all
+builds share, gains no second entry.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,7 +36,7 @@ from finmart.plans.model import DIMENSIONS, FACTS, FinanceModel
 from finmart.plans.params import DEFAULT_LOAD_TS
 from finmart.plans.staging import text_length_violations
 from finmart.sources.contracts import EXTRACT_CONTRACTS
-from finmart.sources.storage import TableStore
+from finmart.sources.storage import TableStore, current_build, record_build
 
 # Business keys checked for duplicates, as (staging table, keys, text keys).
 DUPLICATE_KEYS = (
@@ -69,7 +71,8 @@ def build_warehouse(spark: SparkSession, raw, root: str, load_ts: datetime = DEF
     Within each step the tables are independent and are written by
     concurrent jobs; steps run in dependency order.
     """
-    store = TableStore(spark, root)
+    build = f"{root.rstrip('/')}/build-{uuid4().hex}"
+    store, log = TableStore(spark, build), f"{root.rstrip('/')}/data_quality_log"
     written: list[tuple[str, str]] = []
 
     def materialize(layer: str, name: str, df: DataFrame) -> DataFrame:
@@ -117,6 +120,7 @@ def build_warehouse(spark: SparkSession, raw, root: str, load_ts: datetime = DEF
 
     # 6: checks, reconciliation, quality log
     run_concurrently({
+        **{f"quarantine_{q}": report(f"quarantine_{q}", model.fact_parts(q).quarantined_rows) for q in FACTS.values()},
         "fact_dropped_rows": report("fact_dropped_rows",
                                     Q.fact_dropped_rows({name: model.fact_parts(q) for name, q in FACTS.items()})),
         "fact_required": report("fact_required", Q.check_fact_required(facts)),
@@ -124,19 +128,20 @@ def build_warehouse(spark: SparkSession, raw, root: str, load_ts: datetime = DEF
         "foreign_keys": report("foreign_keys", Q.check_foreign_keys(facts, dims)),
         "reconcile_layers": report("reconcile_layers", Q.reconcile_layers(staged, silver)),
         "warehouse_counts": report("warehouse_counts", Q.warehouse_counts({**dims, **facts})),
-        "quality_log": lambda: Q.append_quality_log(spark, store.path("silver", "data_quality_log"),
+        "quality_log": lambda: Q.append_quality_log(spark, log,
                                                     Q.balance_issue(silver["ledger_entries"], load_ts)),
     }, threads)
-    written.append(("silver", "data_quality_log"))
+    record_build(spark, root, build)
 
-    return row_counts({f"{layer}/{name}": store.read_table(layer, name) for layer, name in written}).select(
+    tables = {f"{layer}/{name}": store.read_table(layer, name) for layer, name in written}
+    return row_counts({**tables, "silver/data_quality_log": spark.read.parquet(log)}).select(
         F.split("table_name", "/")[0].alias("layer"), F.split("table_name", "/")[1].alias("table_name"),
         "row_count")
 
 
 def stored_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    """The stored dimensions and facts of a build, by warehouse name."""
-    store = TableStore(spark, root)
+    """The stored dimensions and facts of the current build, by warehouse name."""
+    store = TableStore(spark, current_build(spark, root))
     tables = {name: store.read_table("dw", q) for name, q in DIMENSIONS.items()}
     tables.update({name: store.read_table("dw", q) for name, q in FACTS.items()})
     return tables

@@ -1,8 +1,8 @@
 """Reading raw extracts with their declared schemas.
 
 Extracts arrive as Parquet (the default) or CSV exports of the operational
-systems.  Both are read with the contract's schema: Parquet fails when a file
-column cannot be read as the declared type, and CSV is read in ``FAILFAST``
+systems.  Both are read with the contract's schema: Parquet fails when a
+declared column is missing or cannot be read as its type, and CSV is read in ``FAILFAST``
 mode so an unparseable value stops the load instead of turning into NULL.
 """
 
@@ -26,6 +26,9 @@ def read_source(
         paths = [paths]
     reader = spark.read.schema(contract.schema)
     if fmt == "parquet":
+        missing = set(contract.columns) - set(spark.read.parquet(*paths).columns)
+        if missing:
+            raise ValueError(f"{contract.name}: the extract lacks {', '.join(sorted(missing))}")
         return reader.parquet(*paths)
     if fmt == "csv":
         return (

@@ -2,21 +2,23 @@
 
 A warehouse lives under one root folder with a sub-folder per layer
 (``staging``, ``silver``, ``dw``, plus ``reports`` for profiling and check
-results) and one Parquet table per name.  Tables are
-replaced as a whole (overwrite), so a rebuild with the same inputs gives the
-same tables.  Writes go through Spark's commit protocol: a failed job leaves
-the previous table in place.
+results) and one Parquet table per name.  Every
+build writes to a folder of its own and is recorded when it is complete;
+readers open the last complete build, so a build that fails leaves the
+previous one in place.
 
 Scratch data (checkpoints, stream state, fresh query results) goes under the
-folder the cluster names in ``spark.checkpoint.dir``; a session without one
-falls back to a folder inside ``spark.sql.warehouse.dir``.
+folder the cluster names in ``spark.checkpoint.dir``.  Only a local session may
+go without one; it uses a folder inside ``spark.sql.warehouse.dir``.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 LAYERS = ("staging", "silver", "dw", "reports")
@@ -30,6 +32,8 @@ def shared_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local["):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines share")
         configured = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir()
@@ -53,7 +57,7 @@ class TableStore:
         return f"{self.root}/{layer}/{name}"
 
     def write_table(self, df: DataFrame, layer: str, name: str, partition_by: Sequence[str] = ()) -> None:
-        writer = df.write.mode("overwrite")
+        writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.path(layer, name))
@@ -65,3 +69,26 @@ class TableStore:
         """Store ``df`` and continue from the stored table (cuts the lineage)."""
         self.write_table(df, layer, name)
         return self.read_table(layer, name)
+
+
+def record_build(spark: SparkSession, root: str, build: str) -> None:
+    """Make the complete ``build`` the current one of the warehouse at ``root``."""
+    line = json.dumps({"number": len(_builds(spark, root)) + 1, "path": build})
+    spark.createDataFrame([(line,)], "value string").coalesce(1).write.mode("append").text(f"{root.rstrip('/')}/_builds")
+
+
+def current_build(spark: SparkSession, root: str) -> str:
+    """Folder of the last complete build at ``root``."""
+    builds = _builds(spark, root)
+    if not builds:
+        raise FileNotFoundError(f"no complete build at {root}")
+    return max(builds, key=lambda b: b["number"])["path"]
+
+
+def _builds(spark: SparkSession, root: str) -> list[dict]:
+    try:
+        return [json.loads(r.value) for r in spark.read.text(f"{root.rstrip('/')}/_builds").collect()]  # one line per build
+    except AnalysisException as exc:
+        if exc.getCondition() == "PATH_NOT_FOUND":
+            return []
+        raise

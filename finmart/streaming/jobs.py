@@ -35,15 +35,15 @@ OPEN_SCHEMA = T.StructType([
 ])
 
 
-def extract_stream(spark: SparkSession, folder: str, contract: Contract, file_glob: str | None = None,
-                   files_per_batch: int | None = None) -> DataFrame:
-    """New extract rows from Parquet files landing in ``folder``, with the declared schema."""
+def extract_stream(spark: SparkSession, path: str, contract: Contract, files_per_batch: int | None = None) -> DataFrame:
+    """New extract rows from Parquet files landing at ``path``, with the declared schema.
+
+    ``path`` is a folder, or a pattern whose matches may be files or folders of part files.
+    """
     reader = spark.readStream.schema(contract.schema)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return reader.parquet(path)
 
 
 def run_until_caught_up(stream: DataFrame, handler, checkpoint: str) -> None:
@@ -59,15 +59,14 @@ def ledger_store(spark: SparkSession, root: str) -> EpochStore:
     return EpochStore(spark, root, {"versions": LEDGER_ENTRIES.schema, "aggregate": MONTHLY_SCHEMA})
 
 
-def ingest_ledger(spark: SparkSession, folder: str, root: str, checkpoint: str, file_glob: str | None = None,
-                  files_per_batch: int | None = None) -> DataFrame:
+def ingest_ledger(spark: SparkSession, path: str, root: str, checkpoint: str, files_per_batch: int | None = None) -> DataFrame:
     """Upsert ledger extract files into the staging ledger; returns the latest line per gl_id."""
     store = ledger_store(spark, root)
 
     def handle(batch: DataFrame, epoch: int) -> None:
         apply_batch(store, batch, epoch, "gl_id", LEDGER_ENTRIES.columns)
 
-    run_until_caught_up(extract_stream(spark, folder, LEDGER_ENTRIES, file_glob, files_per_batch), handle, checkpoint)
+    run_until_caught_up(extract_stream(spark, path, LEDGER_ENTRIES, files_per_batch), handle, checkpoint)
     return current_rows(store, "gl_id")
 
 
@@ -85,17 +84,17 @@ def monthly_contribution(rates: DataFrame):
     return contribution
 
 
-def stream_monthly_debit_credit(spark: SparkSession, folder: str, rates: DataFrame, root: str, checkpoint: str,
-                                file_glob: str | None = None, files_per_batch: int | None = None) -> DataFrame:
+def stream_monthly_debit_credit(spark: SparkSession, path: str, rates: DataFrame, root: str, checkpoint: str,
+                                files_per_batch: int | None = None) -> DataFrame:
     """Maintain monthly USD debit and credit over current ledger lines as extracts arrive."""
     store = ledger_store(spark, root)
-    contribution = monthly_contribution(F.broadcast(rates))
+    contribution = monthly_contribution(rates)
 
     def handle(batch: DataFrame, epoch: int) -> None:
         apply_batch(store, batch, epoch, "gl_id", LEDGER_ENTRIES.columns, contribution,
                     ["year", "month"], ["total_debit_usd", "total_credit_usd", "_count"])
 
-    run_until_caught_up(extract_stream(spark, folder, LEDGER_ENTRIES, file_glob, files_per_batch), handle, checkpoint)
+    run_until_caught_up(extract_stream(spark, path, LEDGER_ENTRIES, files_per_batch), handle, checkpoint)
     return store.read("aggregate").select("year", "month", F.col("total_debit_usd").cast(TOTAL),
                                           F.col("total_credit_usd").cast(TOTAL))
 
@@ -114,17 +113,17 @@ def open_contribution(rates: DataFrame):
     return contribution
 
 
-def stream_open_receivables(spark: SparkSession, folder: str, rates: DataFrame, root: str, checkpoint: str,
-                            file_glob: str | None = None, files_per_batch: int | None = None) -> DataFrame:
+def stream_open_receivables(spark: SparkSession, path: str, rates: DataFrame, root: str, checkpoint: str,
+                                files_per_batch: int | None = None) -> DataFrame:
     """Keep the outstanding receivables balance per customer current as extracts arrive."""
     store = EpochStore(spark, root, {"versions": RECEIVABLES.schema, "aggregate": OPEN_SCHEMA})
-    contribution = open_contribution(F.broadcast(rates))
+    contribution = open_contribution(rates)
 
     def handle(batch: DataFrame, epoch: int) -> None:
         apply_batch(store, batch, epoch, "ar_id", RECEIVABLES.columns, contribution,
                     ["_member", "_spelling"], ["open_usd", "open_count", "_count"])
 
-    run_until_caught_up(extract_stream(spark, folder, RECEIVABLES, file_glob, files_per_batch), handle, checkpoint)
+    run_until_caught_up(extract_stream(spark, path, RECEIVABLES, files_per_batch), handle, checkpoint)
     per_member = store.read("aggregate").groupBy("_member").agg(
         F.min("_spelling").alias("customer"), F.sum("open_usd").cast(TOTAL).alias("open_usd"),
         F.sum("open_count").cast("bigint").alias("open_count"))

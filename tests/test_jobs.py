@@ -5,6 +5,7 @@ import shutil
 import tempfile
 
 import duckdb
+import pytest
 
 from finmart import jobs
 from finmart.operators.latest import latest_per_key
@@ -99,6 +100,35 @@ def test_merge_laws(spark, sf001):
     assert before == after == want
 
 
+def test_merge_by_extraction_time_keeps_every_invoice(spark, sf001):
+    raw = read_table(spark, sf001, "payables")
+    want = sorted(latest_per_key(raw, "ap_id").collect())
+    middle = raw.selectExpr("percentile_approx(extracted_at, 0.5) AS t").first().t
+    halves = [raw.where(raw.extracted_at <= middle), raw.where(raw.extracted_at > middle)]
+    for order in (halves, halves[::-1]):
+        table = CurrentStateTable(spark, tempfile.mkdtemp(prefix="finmart-merge-") + "/t", PAYABLES)
+        for part in order:
+            table.merge(part)
+        assert sorted(table.read().collect()) == want
+    assert sorted(jobs.merge_payables_extracts(spark, sf001).collect()) == want
+
+
+def test_streams_read_tables_stored_as_folders(spark, sf001):
+    folder = tempfile.mkdtemp(prefix="finmart-parts-")
+    for name in ("ledger_entries", "receivables", "fx_rates"):
+        spark.read.parquet(f"{sf001}/{name}.parquet").repartition(3).write.parquet(f"{folder}/{name}.parquet")
+    for job in (jobs.stream_ledger_ingest, jobs.stream_monthly_debit_credit, jobs.stream_open_receivables):
+        got = sorted(map(str, job(spark, folder).collect()))
+        assert got and got == sorted(map(str, job(spark, sf001).collect()))
+
+
+def test_missing_column_stops_the_load(spark, sf001):
+    folder = tempfile.mkdtemp(prefix="finmart-renamed-")
+    spark.read.parquet(f"{sf001}/payables.parquet").withColumnRenamed("amount", "sum").write.parquet(f"{folder}/payables.parquet")
+    with pytest.raises(ValueError, match="amount"):
+        read_table(spark, folder, "payables")
+
+
 def test_stream_restart_equals_batch(spark, sf001):
     src = tempfile.mkdtemp(prefix="finmart-stream-src-")
     raw = read_table(spark, sf001, "ledger_entries")
@@ -109,14 +139,14 @@ def test_stream_restart_equals_batch(spark, sf001):
     for f in os.listdir(os.path.join(src, "a")):
         if f.endswith(".parquet"):
             shutil.copy(os.path.join(src, "a", f), os.path.join(src, "1-" + f))
-    S.ingest_ledger(spark, src, state, ckpt, "*.parquet", files_per_batch=1)
+    S.ingest_ledger(spark, f"{src}/*.parquet", state, ckpt, files_per_batch=1)
     for i, p in enumerate(parts[1:], start=2):
         p.write.parquet(os.path.join(src, f"part{i}"))
         for f in os.listdir(os.path.join(src, f"part{i}")):
             if f.endswith(".parquet"):
                 shutil.copy(os.path.join(src, f"part{i}", f), os.path.join(src, f"{i}-" + f))
     # restart from the same checkpoint: only new files are read
-    got = S.ingest_ledger(spark, src, state, ckpt, "*.parquet", files_per_batch=1)
+    got = S.ingest_ledger(spark, f"{src}/*.parquet", state, ckpt, files_per_batch=1)
     want = latest_per_key(raw, "gl_id")
     assert sorted(got.collect()) == sorted(want.select(*LEDGER_ENTRIES.columns).collect())
 

@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from finmart.plans import kpis as K
 from finmart.plans.model import FinanceModel
-from finmart.plans.quality import append_quality_log, balance_issue
+from finmart.operators.constraints import ConstraintViolation
+from finmart.plans.quality import append_quality_log, balance_issue, check_fact_unique
+from finmart.plans.warehouse import build_warehouse, stored_tables
 from finmart.sources.contracts import BY_NAME
 
 T0 = dt.datetime(2024, 6, 1, 8, 0, 0)
@@ -168,3 +170,23 @@ def test_rebuild_gives_same_tables(spark):
     a = golden(spark).dim("dim_vendor").collect()
     b = golden(spark).dim("dim_vendor").collect()
     assert sorted(a) == sorted(b)
+
+
+def test_failed_rebuild_leaves_the_last_warehouse(spark):
+    root = tempfile.mkdtemp(prefix="finmart-dw-")
+    counts = {(r.layer, r.table_name): r.row_count for r in build_warehouse(spark, raw(spark), root, T1).collect()}
+    before = {name: sorted(map(str, t.collect())) for name, t in stored_tables(spark, root).items()}
+    assert counts["dw", "fact_ledger"] == len(before["FactGeneralLedger"]) == 3
+    two_names = [*LEDGER, ("GL4", d(2024, 2, 4), 1000, "Till", D("1.00"), D("0.00"), "IT", "CC2", "Coins", "USD", "gl1.xlsx", T0)]
+    with pytest.raises(ConstraintViolation):
+        build_warehouse(spark, raw(spark, ledger_entries=two_names), root, T1)
+    assert {name: sorted(map(str, t.collect())) for name, t in stored_tables(spark, root).items()} == before
+
+
+def test_ambiguous_account_is_reported_and_stops_every_reader(spark):
+    two_names = [*LEDGER, ("GL4", d(2024, 2, 4), 1000, "Till", D("1.00"), D("0.00"), "IT", "CC2", "Coins", "USD", "gl1.xlsx", T0)]
+    m = golden(spark, ledger_entries=two_names)
+    repeated = check_fact_unique({"FactGeneralLedger": m.fact_parts("fact_ledger").fact}).collect()
+    assert {(r.grain_value, r.occurrences) for r in repeated} == {("GL1", 2), ("GL4", 2)}
+    with pytest.raises(ConstraintViolation):
+        m.fact("fact_ledger")
