@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -27,6 +28,13 @@ from finmart.llm.text import IS_SPACE, as_bytes, block_of, blocks, segment_hashe
 
 Token = tuple[int, int, int]
 
+#: A line feed, a space, a word and marks: each is a stretch of its own to both byte-level kinds of tokenizer.
+PLAIN = re.compile(r"(\n?)( ?)([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")
+#: Byte-level vocabularies write visible bytes as themselves and the others as characters from 256 on.
+_VISIBLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+BYTE_CHARACTERS = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in _VISIBLE)}
+SPACE = chr(BYTE_CHARACTERS[32])
+
 
 class TreeEncoder:
     """Encodes text without cuts, in ``leaf`` characters at a time."""
@@ -90,14 +98,41 @@ class TextEncoder:
         self.tokenizer.no_padding()
         self.tree = TreeEncoder(self.tokenizer)
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        self.model, self.marks = self.tokenizer.model, {"": []}
+        self.spaced, self.cased = (self._whole(a) != self._whole(b) for a, b in ((" a", "a"), ("A", "a")))
+        # Words go straight to the model if that gives what the whole tokenizer gives.
+        tried = ["\nHarbour", " été,", "Straße%%%", " Ñandú.", "a"]
+        self.direct = all(self._plain(PLAIN.fullmatch(t), {}) == self._whole(t) for t in tried)
         self.keys = np.empty(0, dtype=np.uint64)
         self.starts = np.empty(0, dtype=np.int64)
         self.ids = np.empty(0, dtype=self.dtype)
         self.lengths = np.empty(0, dtype=np.int32)
 
+    def _whole(self, text: str) -> list[int]:
+        return self.tokenizer.encode(text, add_special_tokens=False).ids
+
+    def _mark(self, text: str) -> list[int]:
+        if text not in self.marks:
+            if len(self.marks) > 10_000:
+                return self._whole(text)
+            self.marks[text] = self._whole(text)
+        return self.marks[text]
+
+    def _plain(self, found: re.Match, words: dict[str, list[int]]) -> list[int]:
+        line, space, word, marks = found.groups()
+        word = (space if self.spaced else "") + (word if self.cased else word.lower())
+        if word not in words:
+            characters = word.replace(" ", SPACE) if word.isascii() else word.encode().decode("latin-1").translate(BYTE_CHARACTERS)
+            words[word] = [t.id for t in self.model.tokenize(characters)]
+        return self._mark(line) + words[word] + self._mark(marks)
+
     def _encode_new(self, texts: list[str]) -> list[list[int]]:
-        short = self.tokenizer.encode_batch([t if len(t) <= self.LONG else "" for t in texts], add_special_tokens=False)
-        return [e.ids if len(t) <= self.LONG else self.tree.encode(t) for t, e in zip(texts, short)]
+        words: dict[str, list[int]] = {}
+        found = [PLAIN.fullmatch(t) if self.direct and len(t) <= self.LONG else None for t in texts]
+        others = [t for t, m in zip(texts, found) if m is None]
+        short = self.tokenizer.encode_batch([t if len(t) <= self.LONG else "" for t in others], add_special_tokens=False)
+        rest = iter([e.ids if len(t) <= self.LONG else self.tree.encode(t) for t, e in zip(others, short)])
+        return [next(rest) if m is None else self._plain(m, words) for m in found]
 
     def encode(self, texts: list[bytes]) -> list[np.ndarray]:
         """Token ids of each UTF-8 text."""
