@@ -117,7 +117,7 @@ class Decoder:
 def write(encoded: DataFrame, path: str, vocabulary: int, file_tokens: int = 1 << 24) -> None:
     """Write ``id, ids`` (as :func:`tokenize` gives them) as token files in order of id.
 
-    Null ids come first and equal ids in order of their tokens.  Code lengths
+    Null ids come first and equal ids in order of a hash of their tokens.  Code lengths
     come from the counts over all documents: one number for each token id.
     """
     id_col, kind = encoded.columns[0], id_kind(vocabulary)
@@ -158,7 +158,9 @@ def write(encoded: DataFrame, path: str, vocabulary: int, file_tokens: int = 1 <
                              + sizes[rows].astype("<u4").tobytes() + offsets.tobytes() + coded)
 
     files = max(1, int(counts.sum()) // file_tokens)
-    ordered = encoded.repartitionByRange(files, F.asc_nulls_first(id_col), "ids").sortWithinPartitions(F.asc_nulls_first(id_col), "ids")
+    # Range limits are sampled on the driver, so the order must not need whole documents.
+    order = [F.asc_nulls_first(id_col), F.xxhash64("ids")]
+    ordered = encoded.repartitionByRange(files, *order).sortWithinPartitions(*order)
     with brief_shuffles(encoded.sparkSession):
         ordered.mapInArrow(encode, "value binary").select(F.col("value").cast("string")).write.option("lineSep", "\n").text(path)
 
