@@ -10,6 +10,7 @@ payload become revisits of one response and leave the payload out.
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 import re
 import uuid
@@ -105,11 +106,12 @@ def converted(arcs: DataFrame, key_col: str, content_col: str = "content") -> Da
                  "digest string, payload_bytes bigint, head binary, payload binary")
 
 
-def write_warc(arcs: DataFrame, path: str, key_col: str, min_repeated: int = 0, file_bytes: int = 32 << 20) -> None:
+def write_warc(arcs: DataFrame, path: str, key_col: str, min_repeated: int = 0, file_bytes: int = 32 << 20, compression: str = "gzip") -> None:
     """Convert rows of ARC contents to WARC files at ``path``.
 
     Of records with equal payloads of ``min_repeated`` bytes or more, the one
-    with the largest key stays whole and the others refer to it.
+with the largest key stays whole and the others refer to it.  Each file is
+    compressed as a whole; ``compression`` "none" leaves it plain.
     """
     records = converted(arcs, key_col)
     marks = stored(records.select("key", "record_id", "digest", "payload_bytes", F.octet_length("head").alias("head_bytes")), "payloads")
@@ -143,7 +145,7 @@ def write_warc(arcs: DataFrame, path: str, key_col: str, min_repeated: int = 0,
     value = F.concat(head, F.lit("\r\n\r\n"), block.cast("string"))
     with brief_shuffles(arcs.sparkSession):
         # The text writer ends every row with the two empty lines that end a WARC record.
-        joined.select(value.alias("value")).write.option("lineSep", "\r\n\r\n").option(
+        joined.select(value.alias("value")).write.option("lineSep", "\r\n\r\n").option("compression", compression).option(
             "maxRecordsPerFile", max(1, int(file_bytes / size))).text(path)
 
 
@@ -170,8 +172,8 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
         names = ["key", "record_type", "payload_bytes", "payload_digest", "refers_to"]
         for batch in batches:
             for content in batch.column(0):
-                rows = []
-                for fields, block in warc_records(content.as_py()):
+                raw, rows = content.as_py(), []
+                for fields, block in warc_records(gzip.decompress(raw) if raw.startswith(b"\x1f\x8b") else raw):
                     kind = fields["warc-type"]
                     size, digest = int(fields["payload-length"]), fields["warc-payload-digest"].removeprefix("sha1:")
                     if kind != "revisit":
