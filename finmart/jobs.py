@@ -9,10 +9,13 @@ Parameters (load time, as-of date, filters) take their defaults from
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from finmart.plans import analysis as A
+from finmart.plans import dashboard as DB
 from finmart.plans import estimates as E
 from finmart.plans import facts as Fx
 from finmart.plans import history as H
@@ -96,6 +99,12 @@ def warehouse(spark: SparkSession, base_dir: str, facts: tuple[str, ...] = (), d
     return m
 
 
+def star(spark: SparkSession, base_dir: str, root: str | None, facts: tuple[str, ...] = (),
+         dims: tuple[str, ...] = ()) -> FinanceModel | W.StoredWarehouse:
+    """Facts and dimensions of the warehouse stored at ``root``; without one, built from the extracts."""
+    return W.StoredWarehouse(spark, root) if root else warehouse(spark, base_dir, facts, dims)
+
+
 # --- staging -----------------------------------------------------------------
 
 def stage_payables(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -232,81 +241,125 @@ def fact_ledger(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # --- measures ----------------------------------------------------------------
 
-def ar_balance(spark: SparkSession, base_dir: str) -> DataFrame:
-    return K.ar_balance(warehouse(spark, base_dir, facts=("fact_receivables",)).fact("fact_receivables"))
+def ar_balance(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    return K.ar_balance(star(spark, base_dir, root, facts=("fact_receivables",)).fact("fact_receivables"))
 
 
-def ap_balance(spark: SparkSession, base_dir: str) -> DataFrame:
-    return K.ap_balance(warehouse(spark, base_dir, facts=("fact_payables",)).fact("fact_payables"))
+def ap_balance(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    return K.ap_balance(star(spark, base_dir, root, facts=("fact_payables",)).fact("fact_payables"))
 
 
-def net_cash_position(spark: SparkSession, base_dir: str) -> DataFrame:
-    m = warehouse(spark, base_dir, facts=("fact_payables", "fact_receivables",))
+def net_cash_position(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    m = star(spark, base_dir, root, facts=("fact_payables", "fact_receivables"))
     return K.net_cash_position(m.fact("fact_receivables"), m.fact("fact_payables"))
 
 
-def dso(spark: SparkSession, base_dir: str) -> DataFrame:
-    m = warehouse(spark, base_dir, facts=("fact_receivables",), dims=("dim_date",))
+def dso(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    m = star(spark, base_dir, root, facts=("fact_receivables",), dims=("dim_date",))
     return K.dso(m.fact("fact_receivables"), m.dim("dim_date"))
 
 
-def dpo(spark: SparkSession, base_dir: str) -> DataFrame:
-    m = warehouse(spark, base_dir, facts=("fact_payables",), dims=("dim_date",))
+def dpo(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    m = star(spark, base_dir, root, facts=("fact_payables",), dims=("dim_date",))
     return K.dpo(m.fact("fact_payables"), m.dim("dim_date"))
 
 
-def budget_variance_pct(spark: SparkSession, base_dir: str) -> DataFrame:
-    return K.budget_variance_pct(warehouse(spark, base_dir, facts=("fact_budget",)).fact("fact_budget"))
+def budget_variance_pct(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    return K.budget_variance_pct(star(spark, base_dir, root, facts=("fact_budget",)).fact("fact_budget"))
 
 
-def ytd_actual_vs_budget(spark: SparkSession, base_dir: str) -> DataFrame:
-    m = warehouse(spark, base_dir, facts=("fact_budget",), dims=("dim_date",))
-    return K.ytd_actual_vs_budget(m.fact("fact_budget"), m.dim("dim_date"))
+def ytd_actual_vs_budget(spark: SparkSession, base_dir: str, root: str | None = None, ctx: K.FilterContext = K.ALL) -> DataFrame:
+    m = star(spark, base_dir, root, facts=("fact_budget",), dims=("dim_date",))
+    return K.ytd_actual_vs_budget(m.fact("fact_budget"), m.dim("dim_date"), ctx)
 
 
-def expenses_by_category(spark: SparkSession, base_dir: str) -> DataFrame:
-    m = warehouse(spark, base_dir, facts=("fact_expense_claims",), dims=("dim_expense_category",))
-    return K.expenses_by_category(m.fact("fact_expense_claims"), m.dim("dim_expense_category"))
+def expenses_by_category(spark: SparkSession, base_dir: str, root: str | None = None, ctx: K.FilterContext = K.ALL) -> DataFrame:
+    m = star(spark, base_dir, root, facts=("fact_expense_claims",), dims=("dim_expense_category",))
+    return K.expenses_by_category(m.fact("fact_expense_claims"), m.dim("dim_expense_category"), ctx)
 
 
-def monthly_debit_credit(spark: SparkSession, base_dir: str) -> DataFrame:
-    return K.monthly_debit_credit(warehouse(spark, base_dir, facts=("fact_ledger",)).fact("fact_ledger"))
+def monthly_debit_credit(spark: SparkSession, base_dir: str, root: str | None = None, ctx: K.FilterContext = K.ALL) -> DataFrame:
+    m = star(spark, base_dir, root, facts=("fact_ledger",))
+    return K.monthly_debit_credit(m.fact("fact_ledger"), ctx, m.dim("dim_department"))
 
 
-def budget_vs_actual(spark: SparkSession, base_dir: str) -> DataFrame:
-    return K.budget_vs_actual(warehouse(spark, base_dir, facts=("fact_budget",)).fact("fact_budget"))
+def budget_vs_actual(spark: SparkSession, base_dir: str, root: str | None = None, ctx: K.FilterContext = K.ALL) -> DataFrame:
+    return K.budget_vs_actual(star(spark, base_dir, root, facts=("fact_budget",)).fact("fact_budget"), ctx)
 
 
-def kpi_summary(spark: SparkSession, base_dir: str) -> DataFrame:
-    m = warehouse(spark, base_dir, facts=("fact_budget", "fact_payables", "fact_receivables",), dims=("dim_date",))
+def kpi_summary(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    m = star(spark, base_dir, root, facts=("fact_budget", "fact_payables", "fact_receivables"), dims=("dim_date",))
     return K.kpi_summary(m.fact("fact_receivables"), m.fact("fact_payables"), m.fact("fact_budget"),
                          m.dim("dim_date"))
 
 
-def kpi_summary_filtered(spark: SparkSession, base_dir: str, ctx: K.FilterContext = K.DEFAULT_FILTER) -> DataFrame:
-    m = warehouse(spark, base_dir, facts=("fact_budget", "fact_payables", "fact_receivables",), dims=("dim_date",))
+def kpi_summary_filtered(spark: SparkSession, base_dir: str, root: str | None = None, ctx: K.FilterContext = K.DEFAULT_FILTER) -> DataFrame:
+    m = star(spark, base_dir, root, facts=("fact_budget", "fact_payables", "fact_receivables"), dims=("dim_date",))
     return K.kpi_summary(m.fact("fact_receivables"), m.fact("fact_payables"), m.fact("fact_budget"),
                          m.dim("dim_date"), ctx)
 
 
-def open_payables_by_quarter(spark: SparkSession, base_dir: str) -> DataFrame:
-    return K.open_payables_by_quarter(warehouse(spark, base_dir, facts=("fact_payables",)).fact("fact_payables"))
+def open_payables_by_quarter(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    return K.open_payables_by_quarter(star(spark, base_dir, root, facts=("fact_payables",)).fact("fact_payables"))
+
+
+def receivables_aging(spark: SparkSession, base_dir: str, root: str | None = None, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    return K.aging(star(spark, base_dir, root, facts=("fact_receivables",)).fact("fact_receivables"), "received_date_key", as_of)
+
+
+def payables_aging(spark: SparkSession, base_dir: str, root: str | None = None, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    return K.aging(star(spark, base_dir, root, facts=("fact_payables",)).fact("fact_payables"), "paid_date_key", as_of)
+
+
+def payables_by_due_month(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    return K.payables_by_due_month(star(spark, base_dir, root, facts=("fact_payables",)).fact("fact_payables"))
+
+
+def receivables_by_received_month(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    return K.receivables_by_received_month(star(spark, base_dir, root, facts=("fact_receivables",)).fact("fact_receivables"))
+
 
+def finance_dashboard(spark: SparkSession, base_dir: str, root: str | None = None,
+                      views: Mapping[str, K.FilterContext] = DB.DEFAULT_VIEWS) -> DataFrame:
+    """All cards and charts under ``views``, from the warehouse at ``root`` (built and stored first if not given)."""
+    if root is None:
+        root = scratch_dir(spark, "warehouse")
+        build_warehouse(spark, base_dir, root)
+    return DB.finance_dashboard(W.StoredWarehouse(spark, root), views)
 
-def receivables_aging(spark: SparkSession, base_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
-    return K.aging(warehouse(spark, base_dir, facts=("fact_receivables",)).fact("fact_receivables"), "received_date_key", as_of)
 
+# --- analyses -----------------------------------------------------------------
 
-def payables_aging(spark: SparkSession, base_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
-    return K.aging(warehouse(spark, base_dir, facts=("fact_payables",)).fact("fact_payables"), "paid_date_key", as_of)
+def currency_exposure(spark: SparkSession, base_dir: str) -> DataFrame:
+    m = model(spark, base_dir)
+    return A.currency_exposure(m.staged("payables"), m.staged("receivables"))
+
+
+def vendor_payment_terms_compliance(spark: SparkSession, base_dir: str) -> DataFrame:
+    return A.payment_terms_compliance(model(spark, base_dir).staged("payables"))
+
+
+def department_spend_vs_budget(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    m = star(spark, base_dir, root, facts=("fact_budget", "fact_ledger"))
+    return A.department_spend_vs_budget(m.fact("fact_ledger"), m.fact("fact_budget"), m.dim("dim_department"))
+
+
+def explain_ledger_imbalance(spark: SparkSession, base_dir: str) -> DataFrame:
+    return A.unmatched_ledger_lines(warehouse(spark, base_dir).silver("ledger_entries"))
+
+
+def fx_revaluation(spark: SparkSession, base_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    m = model(spark, base_dir)
+    return A.fx_revaluation(m.staged("payables"), m.staged("receivables"), m.raw("fx_daily"), as_of)
 
 
-def payables_by_due_month(spark: SparkSession, base_dir: str) -> DataFrame:
-    return K.payables_by_due_month(warehouse(spark, base_dir, facts=("fact_payables",)).fact("fact_payables"))
+def trial_balance(spark: SparkSession, base_dir: str) -> DataFrame:
+    return A.trial_balance(model(spark, base_dir).silver("ledger_entries"))
 
 
-def receivables_by_received_month(spark: SparkSession, base_dir: str) -> DataFrame:
-    return K.receivables_by_received_month(warehouse(spark, base_dir, facts=("fact_receivables",)).fact("fact_receivables"))
+def working_capital_by_month(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    m = star(spark, base_dir, root, facts=("fact_payables", "fact_receivables"))
+    return A.working_capital_by_month(m.fact("fact_receivables"), m.fact("fact_payables"))
 
 
 # --- profiling, checks and reconciliation -----------------------------------

@@ -84,41 +84,55 @@ def calendar_days(dim_date: DataFrame, ctx: FilterContext = ALL) -> DataFrame:
     return apply_filters(dim_date, "date_key", ctx).agg(F.count(F.lit(1)).alias("_days"))
 
 
+def in_departments(fact: DataFrame, dim_department: DataFrame | None, ctx: FilterContext) -> DataFrame:
+    """Rows of a fact that knows its department by key only, in the selected departments."""
+    if not ctx.departments:
+        return fact
+    if dim_department is None:
+        raise ValueError("a department filter on this fact needs the department dimension")
+    chosen = dim_department.where(ctx.department("department_name")).select("department_key")
+    return fact.join(chosen, "department_key", "left_semi")
+
+
+def _open_usd(settle_key: str) -> Column:
+    return total(F.when(F.col(settle_key).isNull(), F.col("amount_usd")))
+
+
 def ar_balance(fact_ar: DataFrame) -> DataFrame:
-    return fact_ar.agg(total(F.when(F.col("received_date_key").isNull(), F.col("amount_usd"))).alias("ar_balance_usd"))
+    return fact_ar.agg(_open_usd("received_date_key").alias("ar_balance_usd"))
 
 
 def ap_balance(fact_ap: DataFrame) -> DataFrame:
-    return fact_ap.agg(total(F.when(F.col("paid_date_key").isNull(), F.col("amount_usd"))).alias("ap_balance_usd"))
+    return fact_ap.agg(_open_usd("paid_date_key").alias("ap_balance_usd"))
+
+
+def _net_cash() -> Column:
+    return (F.col("ar_balance_usd") - F.col("ap_balance_usd")).cast(DIFFERENCE).alias("net_cash_usd")
 
 
 def net_cash_position(fact_ar: DataFrame, fact_ap: DataFrame) -> DataFrame:
-    return ar_balance(fact_ar).crossJoin(ap_balance(fact_ap)).select(
-        "ar_balance_usd", "ap_balance_usd",
-        (F.col("ar_balance_usd") - F.col("ap_balance_usd")).cast(DIFFERENCE).alias("net_cash_usd"))
+    return ar_balance(fact_ar).crossJoin(ap_balance(fact_ap)).select("ar_balance_usd", "ap_balance_usd", _net_cash())
 
 
-def _days_outstanding(fact: DataFrame, settle_key: str, days: DataFrame, prefix: str) -> DataFrame:
-    open_usd = total(F.when(F.col(settle_key).isNull(), F.col("amount_usd")))
-    elapsed = F.avg(F.when(F.col(settle_key).isNotNull(),
-                           F.datediff(key_to_date(settle_key), key_to_date("invoice_date_key"))))
-    stats = fact.agg(open_usd.alias("_open"), total(F.col("amount_usd")).alias("_all"), elapsed.alias("_elapsed"))
+def _outstanding(fact: DataFrame, settle_key: str, days: DataFrame, balance: str, prefix: str) -> DataFrame:
+    """One row from one scan: what is open, its share of all invoiced in days, and mean days to settle."""
+    elapsed = F.avg(F.datediff(key_to_date(settle_key), key_to_date("invoice_date_key")))
+    stats = fact.agg(_open_usd(settle_key).alias(balance), total(F.col("amount_usd")).alias("_all"), elapsed.alias("_elapsed"))
     return stats.crossJoin(days).select(
-        ratio(F.col("_open"), F.col("_all"), F.col("_days")).alias(f"{prefix}_ratio"),
-        F.round(F.col("_elapsed"), 2).alias(f"{prefix}_elapsed"),
-    )
+        balance, ratio(F.col(balance), F.col("_all"), F.col("_days")).alias(f"{prefix}_ratio"),
+        F.round(F.col("_elapsed"), 2).alias(f"{prefix}_elapsed"))
 
 
 def dso(fact_ar: DataFrame, dim_date: DataFrame, ctx: FilterContext = ALL) -> DataFrame:
     """Days sales outstanding: open / invoiced x calendar days, and mean days to receipt."""
-    return _days_outstanding(apply_filters(fact_ar, "invoice_date_key", ctx), "received_date_key",
-                             calendar_days(dim_date, ctx), "dso")
+    return _outstanding(apply_filters(fact_ar, "invoice_date_key", ctx), "received_date_key",
+                        calendar_days(dim_date, ctx), "ar_balance_usd", "dso").drop("ar_balance_usd")
 
 
 def dpo(fact_ap: DataFrame, dim_date: DataFrame, ctx: FilterContext = ALL) -> DataFrame:
     """Days payables outstanding: open / invoiced x calendar days, and mean days to payment."""
-    return _days_outstanding(apply_filters(fact_ap, "invoice_date_key", ctx), "paid_date_key",
-                             calendar_days(dim_date, ctx), "dpo")
+    return _outstanding(apply_filters(fact_ap, "invoice_date_key", ctx), "paid_date_key",
+                        calendar_days(dim_date, ctx), "ap_balance_usd", "dpo").drop("ap_balance_usd")
 
 
 def budget_variance_pct(fact_bf: DataFrame) -> DataFrame:
@@ -130,7 +144,7 @@ def budget_variance_pct(fact_bf: DataFrame) -> DataFrame:
                              100.0).alias("variance_pct"))
 
 
-def ytd_actual_vs_budget(fact_bf: DataFrame, dim_date: DataFrame) -> DataFrame:
+def ytd_actual_vs_budget(fact_bf: DataFrame, dim_date: DataFrame, ctx: FilterContext = ALL) -> DataFrame:
     """Running actual and budget per fiscal quarter, restarting each fiscal year.
 
     Every quarter of the calendar appears, zero-filled, and accumulation runs
@@ -138,7 +152,7 @@ def ytd_actual_vs_budget(fact_bf: DataFrame, dim_date: DataFrame) -> DataFrame:
     includes the year's earlier quarters.
     """
     quarters = dim_date.select("fiscal_year", "fiscal_quarter").distinct()
-    sums = fact_bf.groupBy(key_year("budget_date_key").cast("smallint").alias("fiscal_year"),
+    sums = fact_bf.where(ctx.department("department_name")).groupBy(key_year("budget_date_key").cast("smallint").alias("fiscal_year"),
                            key_quarter("budget_date_key").cast("tinyint").alias("fiscal_quarter")).agg(
         total(F.col("actual_usd")).alias("_qa"), total(F.col("budget_usd")).alias("_qb"))
     w = Window.partitionBy("fiscal_year").orderBy("fiscal_quarter").rowsBetween(Window.unboundedPreceding, 0)
@@ -151,30 +165,32 @@ def ytd_actual_vs_budget(fact_bf: DataFrame, dim_date: DataFrame) -> DataFrame:
         F.sum("_qa").over(w).cast(TOTAL).alias("ytd_actual"),
         F.sum("_qb").over(w).cast(TOTAL).alias("ytd_budget"),
     )
+    chosen = [F.col(c).isin(list(values)) for c, values in (("fiscal_year", ctx.years), ("fiscal_quarter", ctx.quarters)) if values]
+    for condition in chosen:
+        ytd = ytd.where(condition)
     return ytd.withColumn("ytd_difference", (F.col("ytd_actual") - F.col("ytd_budget")).cast(DIFFERENCE))
 
 
-def expenses_by_category(fact_ec: DataFrame, dim_category: DataFrame) -> DataFrame:
-    """Spend per category (claims of every status) and its share of the total."""
-    per_key = fact_ec.groupBy("expense_category_key").agg(total(F.col("amount_usd")).alias("total_usd"))
-    grand = fact_ec.agg(total(F.col("amount_usd")).alias("_grand"))
-    names = dim_category.select("expense_category_key", "category_name")
-    return (
-        per_key.join(names, "expense_category_key")
-        .crossJoin(F.broadcast(grand))
-        .select("category_name", "total_usd", ratio(F.col("total_usd"), F.col("_grand"), 100.0).alias("share_pct"))
-    )
+def expenses_by_category(fact_ec: DataFrame, dim_category: DataFrame, ctx: FilterContext = ALL) -> DataFrame:
+    """Spend per category (claims of every status) and its share of the selected total."""
+    per_category = apply_filters(fact_ec, "submit_date_key", ctx).groupBy("expense_category_key").agg(
+        total(F.col("amount_usd")).alias("total_usd"))
+    # One row per category is left by now, so the grand total needs no second scan.
+    grand = F.sum("total_usd").over(Window.partitionBy(F.lit(0)))
+    shares = per_category.withColumn("share_pct", ratio(F.col("total_usd"), grand, 100.0))
+    return shares.join(dim_category, "expense_category_key").select("category_name", "total_usd", "share_pct")
 
 
-def monthly_debit_credit(fact_gl: DataFrame) -> DataFrame:
-    return fact_gl.groupBy(
+def monthly_debit_credit(fact_gl: DataFrame, ctx: FilterContext = ALL, dim_department: DataFrame | None = None) -> DataFrame:
+    """Debit and credit per month; a department filter needs the department dimension."""
+    return in_departments(apply_filters(fact_gl, "transaction_date_key", ctx), dim_department, ctx).groupBy(
         key_year("transaction_date_key").cast("smallint").alias("year"),
         key_month("transaction_date_key").cast("tinyint").alias("month"),
     ).agg(total(F.col("debit_usd")).alias("total_debit_usd"), total(F.col("credit_usd")).alias("total_credit_usd"))
 
 
-def budget_vs_actual(fact_bf: DataFrame) -> DataFrame:
-    return fact_bf.groupBy(
+def budget_vs_actual(fact_bf: DataFrame, ctx: FilterContext = ALL) -> DataFrame:
+    return apply_filters(fact_bf, "budget_date_key", ctx, "department_name").groupBy(
         key_year("budget_date_key").cast("smallint").alias("fiscal_year"),
         key_quarter("budget_date_key").cast("tinyint").alias("fiscal_quarter"),
     ).agg(total(F.col("budget_usd")).alias("total_budget_usd"), total(F.col("actual_usd")).alias("total_actual_usd"))
@@ -191,12 +207,11 @@ def kpi_summary(fact_ar: DataFrame, fact_ap: DataFrame, fact_bf: DataFrame, dim_
     ap = apply_filters(fact_ap, "invoice_date_key", ctx)
     bf = apply_filters(fact_bf, "budget_date_key", ctx, "department_name")
     days = calendar_days(dim_date, ctx)
-    cash = net_cash_position(ar, ap)
     return (
-        cash.crossJoin(_days_outstanding(ar, "received_date_key", days, "dso"))
-        .crossJoin(_days_outstanding(ap, "paid_date_key", days, "dpo"))
+        _outstanding(ar, "received_date_key", days, "ar_balance_usd", "dso")
+        .crossJoin(_outstanding(ap, "paid_date_key", days, "ap_balance_usd", "dpo"))
         .crossJoin(budget_variance_pct(bf))
-        .select("ar_balance_usd", "ap_balance_usd", "net_cash_usd", "dso_ratio", "dpo_ratio", "variance_pct")
+        .select("ar_balance_usd", "ap_balance_usd", _net_cash(), "dso_ratio", "dpo_ratio", "variance_pct")
     )
 
 
@@ -246,12 +261,6 @@ def receivables_by_received_month(fact_ar: DataFrame) -> DataFrame:
           .alias("mean_days"))
 
 
-def by_date_role(fact: DataFrame, calendar: DataFrame, role_key: str) -> DataFrame:
-    """Attach calendar attributes of a chosen date role; rows with no date in that role drop out."""
-    cal = calendar.drop("load_date")
-    return fact.join(F.broadcast(cal), fact[role_key] == cal["date_key"], "inner").drop("date_key")
-
-
 # --- reference SQL over the raw extracts -----------------------------------
 # Packaged parameters: as-of date 2026-06-30; the filtered summary selects
 # fiscal years 2024 and 2025, quarters 1 and 2, departments Finance and Sales.

@@ -139,9 +139,19 @@ def build_warehouse(spark: SparkSession, raw, root: str, load_ts: datetime = DEF
         "row_count")
 
 
+class StoredWarehouse:
+    """Dimensions and facts of the last complete build at ``root``."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self._store = TableStore(spark, current_build(spark, root))
+
+    def dim(self, name: str) -> DataFrame:
+        return self._store.read_table("dw", name)
+
+    fact = dim
+
+
 def stored_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     """The stored dimensions and facts of the current build, by warehouse name."""
-    store = TableStore(spark, current_build(spark, root))
-    tables = {name: store.read_table("dw", q) for name, q in DIMENSIONS.items()}
-    tables.update({name: store.read_table("dw", q) for name, q in FACTS.items()})
-    return tables
+    stored = StoredWarehouse(spark, root)
+    return {name: stored.dim(q) for name, q in (DIMENSIONS | FACTS).items()}

@@ -3,7 +3,7 @@
 import pytest
 
 from finmart import jobs
-from finmart.plans import dimensions, facts, kpis, quality, silver, staging
+from finmart.plans import analysis, dimensions, facts, kpis, quality, silver, staging
 from oracle import assert_same, assert_same_cols
 
 EXACT = [
@@ -65,6 +65,13 @@ EXACT = [
     ("budget_vs_actual", kpis.BUDGET_VS_ACTUAL_SQL),
     ("kpi_summary", kpis.KPI_SUMMARY_SQL),
     ("kpi_summary_filtered", kpis.KPI_SUMMARY_FILTERED_SQL),
+    ("currency_exposure", analysis.CURRENCY_EXPOSURE_SQL),
+    ("vendor_payment_terms_compliance", analysis.PAYMENT_TERMS_COMPLIANCE_SQL),
+    ("department_spend_vs_budget", analysis.DEPARTMENT_SPEND_SQL),
+    ("explain_ledger_imbalance", analysis.UNMATCHED_LEDGER_LINES_SQL),
+    ("fx_revaluation", analysis.FX_REVALUATION_SQL),
+    ("trial_balance", analysis.TRIAL_BALANCE_SQL),
+    ("working_capital_by_month", analysis.WORKING_CAPITAL_SQL),
     ("open_payables_by_quarter", kpis.OPEN_PAYABLES_BY_QUARTER_SQL),
     ("receivables_aging", kpis.RECEIVABLES_AGING_SQL),
     ("payables_aging", kpis.PAYABLES_AGING_SQL),
