@@ -14,6 +14,7 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from finmart.operators.constraints import union_all
 from finmart.plans import analysis as A
 from finmart.plans import dashboard as DB
 from finmart.plans import estimates as E
@@ -26,10 +27,12 @@ from finmart.plans import warehouse as W
 from finmart.plans.model import DIMENSIONS, FACTS, FinanceModel
 from finmart.plans.params import DEFAULT_AS_OF, DEFAULT_LOAD_TS
 from finmart.plans import silver as SV
+from finmart.plans import validation as V
+from finmart.plans.outlook import year_end_outlook as year_end
 from finmart.plans.silver import convert_at_daily_rate
 from finmart.plans.staging import text_length_violations
-from finmart.sources.contracts import PAYABLES, RECEIVABLES
-from finmart.sources.extracts import Extracts
+from finmart.sources.contracts import EXTRACT_CONTRACTS, PAYABLES, RECEIVABLES
+from finmart.sources.extracts import Extracts, read_as_delivered
 from finmart.sources.storage import TableStore, scratch_dir
 from finmart.streaming import jobs as S
 
@@ -362,8 +365,22 @@ def working_capital_by_month(spark: SparkSession, base_dir: str, root: str | Non
     return A.working_capital_by_month(m.fact("fact_receivables"), m.fact("fact_payables"))
 
 
+def year_end_outlook(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    return year_end(star(spark, base_dir, root, facts=("fact_budget",)).fact("fact_budget"))
+
+
 # --- profiling, checks and reconciliation -----------------------------------
 
+def validate_extract_files(spark: SparkSession, base_dir: str, fmt: str = "parquet", root: str | None = None) -> DataFrame:
+    """Report every delivered file; rows that don't fit are stored in full under ``root``, naming their bad columns."""
+    store, reports = TableStore(spark, root or scratch_dir(spark, "validation")), []
+    for contract in EXTRACT_CONTRACTS:
+        rows = V.judged(read_as_delivered(spark, f"{base_dir.rstrip('/')}/{contract.name}.{fmt}", fmt), contract)
+        store.write_table(rows.where("size(bad_columns) > 0"), "reports", f"quarantine_{contract.name}")
+        reports.append(V.file_report(rows, contract))
+    return union_all(reports)
+
+
 def dq_row_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return Q.dq_row_counts(model(spark, base_dir).staged_all)
 

@@ -15,7 +15,7 @@ from datetime import date
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
+from pyspark.ml.feature import Imputer, OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -52,7 +52,7 @@ def receivable_features(rows: DataFrame, history: DataFrame, in_history: bool =
         .withColumn("customer_invoices", F.col("_n") - own)
         .select(
             "*",
-            F.log1p(F.greatest(F.col("amount_usd").cast("double"), F.lit(0.0))).alias("log_amount"),
+            F.log1p(F.when(F.col("amount_usd").isNotNull(), F.greatest(F.col("amount_usd").cast("double"), F.lit(0.0)))).alias("log_amount"),
             F.datediff("due_date", "invoice_date").cast("double").alias("terms_days"),
             F.month("invoice_date").cast("double").alias("invoice_month"),
             F.dayofweek("invoice_date").cast("double").alias("invoice_weekday"),
@@ -77,7 +77,7 @@ class LateReceiptModel:
     history: DataFrame
 
     def score(self, rows: DataFrame) -> DataFrame:
-        scored = self.pipeline.transform(receivable_features(_usable(rows), self.history))
+        scored = self.pipeline.transform(receivable_features(rows, self.history))
         p = vector_to_array("probability")[1]
         return scored.select("ar_id", "customer", "invoice_date", "due_date", "amount_usd",
                              F.round(p, 6).alias("late_probability"), (p >= 0.5).alias("predicted_late"))
@@ -97,7 +97,9 @@ def fit_late_receipt_model(silver_receivables: DataFrame) -> LateReceiptModel:
     stages = [
         StringIndexer(inputCol="currency_code", outputCol="currency_index", handleInvalid="keep"),
         OneHotEncoder(inputCols=["currency_index"], outputCols=["currency_vec"], handleInvalid="keep"),
-        VectorAssembler(inputCols=NUMERIC_FEATURES, outputCol="numeric", handleInvalid="keep"),
+        # A missing date or amount counts as the usual one.
+        Imputer(strategy="median", inputCols=NUMERIC_FEATURES, outputCols=[f"known_{c}" for c in NUMERIC_FEATURES]),
+        VectorAssembler(inputCols=[f"known_{c}" for c in NUMERIC_FEATURES], outputCol="numeric"),
         StandardScaler(inputCol="numeric", outputCol="numeric_scaled"),
         VectorAssembler(inputCols=["numeric_scaled", "currency_vec"], outputCol="features"),
         LogisticRegression(maxIter=50, regParam=0.01),
@@ -117,8 +119,8 @@ def late_receipt_scores(silver_receivables: DataFrame) -> DataFrame:
 # makes the median absolute deviation comparable to a standard deviation.
 ANOMALY_Z = 3.5
 MAD_SCALE = 0.6745
-# Groups with fewer claims fall back to the category's statistics.
-MIN_GROUP_CLAIMS = 5
+# The category's statistics count as much as this many claims of the employee.
+CATEGORY_WEIGHT = 5.0
 PERCENTILE_ACCURACY = 10_000
 
 
@@ -135,61 +137,77 @@ def _robust_stats(rows: DataFrame, keys: list[str], prefix: str) -> DataFrame:
 def expense_anomalies(silver_expense_claims: DataFrame) -> DataFrame:
     """Usual claim amount per employee and category, and claims far from it.
 
-    Typical amount = median of the (employee, category) group, spread =
-    median absolute deviation; small or zero-spread groups use the
-    category's statistics.  A claim is unusual when its robust z-score
-    ``0.6745 x (amount - median) / MAD`` exceeds 3.5 in absolute value.
+    Typical amount = median, spread = median absolute deviation; those of the
+    (employee, category) group and of the category are averaged, the group's
+    weighing more the more claims it has.  A claim is unusual when its robust
+    z-score ``0.6745 x (amount - typical) / spread`` exceeds 3.5 in absolute
+    value.  Claims without an employee are judged by their category, those
+    without a category form one of their own, and those without an amount are
+    never unusual.
     """
-    rows = silver_expense_claims.where(
-        F.col("amount_usd").isNotNull() & F.col("employee_id").isNotNull() & F.col("category").isNotNull()
-    ).withColumn("_employee", fold_trimmed("employee_id")).withColumn("_category", fold("category"))
-    group = _robust_stats(rows, ["_employee", "_category"], "g")
-    category = _robust_stats(rows, ["_category"], "c")
-    joined = rows.join(group, ["_employee", "_category"]).join(
-        category, ["_category"])
-    use_group = (F.col("g_n") >= MIN_GROUP_CLAIMS) & (F.col("g_mad") > 0)
-    typical = F.when(use_group, F.col("g_median")).otherwise(F.col("c_median"))
-    spread = F.when(use_group, F.col("g_mad")).otherwise(F.col("c_mad"))
-    z = F.lit(MAD_SCALE) * (F.col("amount_usd") - typical).cast("double") / F.when(spread > 0, spread)
+    rows = silver_expense_claims.withColumn("_employee", F.coalesce(fold_trimmed("employee_id"), F.lit(""))).withColumn(
+        "_category", F.coalesce(fold("category"), F.lit("")))
+    known = rows.where(F.col("amount_usd").isNotNull())
+    group = _robust_stats(known.where("_employee <> ''"), ["_employee", "_category"], "g")
+    category = _robust_stats(known, ["_category"], "c")
+    joined = rows.join(group, ["_employee", "_category"], "left").join(category, ["_category"], "left")
+    own = F.coalesce("g_n", F.lit(0)) / (F.coalesce("g_n", F.lit(0)) + F.lit(CATEGORY_WEIGHT))
+
+    def blended(stat: str):
+        common = F.col(f"c_{stat}").cast("double")
+        return own * F.coalesce(F.col(f"g_{stat}").cast("double"), common) + (1 - own) * common
+
+    typical, spread = blended("median"), blended("mad")
+    z = F.lit(MAD_SCALE) * (F.col("amount_usd").cast("double") - typical) / F.when(spread > 0, spread)
     return joined.select(
         "claim_id", "employee_id", "category", "amount_usd",
-        typical.cast(TOTAL).alias("typical_usd"), F.round(z, 4).alias("robust_z"),
+        F.round(typical, 2).cast(TOTAL).alias("typical_usd"), F.round(z, 4).alias("robust_z"),
         F.coalesce(F.abs(z) > ANOMALY_Z, F.lit(False)).alias("is_anomaly"))
 
 
 # --- cash forecast -------------------------------------------------------------
 
-def _learned_delays(settled: DataFrame, party: str, settle_col: str) -> tuple[DataFrame, DataFrame]:
-    days = F.datediff(settle_col, "invoice_date")
-    per_party = settled.groupBy(fold_trimmed(party).alias("_member")).agg(
-        F.percentile_approx(days, 0.5, PERCENTILE_ACCURACY).alias("_delay"))
-    overall = settled.agg(F.percentile_approx(days, 0.5, PERCENTILE_ACCURACY).alias("_overall_delay"))
-    return per_party, overall
+# Stands for all parties together; a party's name has no leading space.
+EVERYONE = " "
+
+
+def remaining_delays(settled: DataFrame, waiting: DataFrame) -> DataFrame:
+    """For each (_member, _age) in ``waiting``: the median ``_delay`` of settled items that took longer than that.
+
+    ``settled`` has ``_member`` and ``_delay``.  Items are first counted by
+    delay, so the comparison is between days, not between items.
+    """
+    counted = settled.groupBy("_member", "_delay").agg(F.count(F.lit(1)).alias("_n"))
+    return waiting.distinct().join(counted, "_member").where("_delay > _age").groupBy("_member", "_age").agg(
+        F.percentile("_delay", 0.5, F.col("_n")).cast("int").alias("_delay"))
 
 
 def _expected_flows(silver: DataFrame, party: str, settle_col: str, as_of: date) -> DataFrame:
-    dated = silver.where(F.col("invoice_date").isNotNull() & F.col("amount_usd").isNotNull())
-    settled = dated.where(F.col(settle_col).isNotNull())
-    per_party, overall = _learned_delays(settled, party, settle_col)
-    open_rows = dated.where(F.col(settle_col).isNull()).withColumn("_member", fold_trimmed(party))
-    expected = (
-        open_rows.join(per_party, "_member", "left").crossJoin(F.broadcast(overall))
-        .withColumn("_delay", F.coalesce("_delay", "_overall_delay"))
-        .withColumn("_expected", F.coalesce(F.date_add("invoice_date", F.col("_delay").cast("int")),
-                                            F.col("due_date"), F.col("invoice_date")))
-    )
     start = date_literal(as_of)
-    return expected.select(F.date_trunc("week", F.greatest("_expected", start)).cast("date").alias("week_start"),
-                           "amount_usd")
+    member = F.coalesce(fold_trimmed(party), F.lit(""))
+    both = F.explode(F.array(member, F.lit(EVERYONE))).alias("_member")
+    settled = silver.where(F.col(settle_col).isNotNull() & F.col("invoice_date").isNotNull()).select(
+        both, F.datediff(settle_col, "invoice_date").alias("_delay"))
+    open_rows = silver.where(F.col(settle_col).isNull()).withColumns({
+        "_party": member, "_age": F.greatest(F.datediff(start, "invoice_date"), F.lit(-1))})
+    aged = open_rows.where(F.col("_age").isNotNull())
+    delays = remaining_delays(settled, aged.select(F.explode(F.array("_party", F.lit(EVERYONE))).alias("_member"), "_age"))
+    own = delays.select(F.col("_member").alias("_party"), "_age", F.col("_delay").alias("_own"))
+    common = delays.where(F.col("_member") == EVERYONE).select("_age", F.col("_delay").alias("_common"))
+    expected = open_rows.join(own, ["_party", "_age"], "left").join(common, "_age", "left").withColumn(
+        "_expected", F.coalesce(F.date_add("invoice_date", F.coalesce("_own", "_common")), F.col("due_date"), start))
+    return expected.select(F.date_trunc("week", F.greatest("_expected", start)).cast("date").alias("week_start"), "amount_usd")
 
 
 def cash_forecast(silver_payables: DataFrame, silver_receivables: DataFrame,
                   as_of: date) -> DataFrame:
     """Weekly expected cash in (open receivables) and out (open payables), in USD.
 
-    Each open item is expected at its invoice date plus the median delay its
-    counterparty showed on settled items (the overall median for unknown
-    parties); items already overdue at ``as_of`` fall in the first week.
+    An open item is expected after the median delay of its counterparty's
+    settled items that took longer than the item has waited by ``as_of``; if
+    none did, all parties' items decide.  Items without an invoice date, or
+    older than anything ever settled, are expected when due, and in the first
+    week if that is past or unknown.
     """
     inflow = _expected_flows(silver_receivables, "customer", "received_date", as_of).groupBy("week_start").agg(
         total(F.col("amount_usd")).alias("cash_in_usd"), F.count(F.lit(1)).cast("bigint").alias("items_in"))
@@ -205,5 +223,3 @@ def cash_forecast(silver_payables: DataFrame, silver_receivables: DataFrame,
         F.coalesce("items_in", F.lit(0).cast("bigint")).alias("items_in"),
         F.coalesce("items_out", F.lit(0).cast("bigint")).alias("items_out"),
     )
-
-

@@ -41,6 +41,13 @@ def read_source(
     raise ValueError(f"unsupported extract format: {fmt}")
 
 
+def read_as_delivered(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    """Extract files with the columns and types they have; delimited files give text, ``\\N`` standing for NULL."""
+    if fmt == "csv":
+        return spark.read.options(header=True, nullValue="\\N", emptyValue="", escape='"', multiLine=True).csv(path)
+    return spark.read.format(fmt).load(path)
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read ``<base_dir>/<name>.parquet`` with the contract of ``name``."""
     return read_source(spark, f"{base_dir.rstrip('/')}/{name}.parquet", BY_NAME[name])

@@ -3,7 +3,7 @@
 import pytest
 
 from finmart import jobs
-from finmart.plans import analysis, dimensions, facts, kpis, quality, silver, staging
+from finmart.plans import analysis, dimensions, facts, kpis, quality, silver, staging, validation
 from oracle import assert_same, assert_same_cols
 
 EXACT = [
@@ -72,6 +72,7 @@ EXACT = [
     ("fx_revaluation", analysis.FX_REVALUATION_SQL),
     ("trial_balance", analysis.TRIAL_BALANCE_SQL),
     ("working_capital_by_month", analysis.WORKING_CAPITAL_SQL),
+    ("validate_extract_files", validation.VALIDATE_FILES_SQL),
     ("open_payables_by_quarter", kpis.OPEN_PAYABLES_BY_QUARTER_SQL),
     ("receivables_aging", kpis.RECEIVABLES_AGING_SQL),
     ("payables_aging", kpis.PAYABLES_AGING_SQL),

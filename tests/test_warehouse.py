@@ -8,13 +8,26 @@ from decimal import Decimal as D
 import pytest
 from pyspark.sql import functions as F
 
+from finmart import jobs
 from finmart.plans import kpis as K
-from finmart.plans.model import FinanceModel
+from finmart.plans.model import DIMENSIONS, FinanceModel
+from finmart.plans.models import cash_forecast, expense_anomalies
+from finmart.plans.outlook import year_end_outlook
 from finmart.operators.constraints import ConstraintViolation
-from finmart.plans.quality import append_quality_log, balance_issue, check_fact_unique
+from finmart.plans.quality import (
+    append_quality_log,
+    balance_issue,
+    check_fact_required,
+    check_fact_unique,
+    check_foreign_keys,
+    fact_dropped_rows,
+)
+from finmart.plans.validation import judged
 from finmart.plans.warehouse import build_warehouse, stored_tables
 from finmart.sources.contracts import BY_NAME
 
+BUDGET_TEXT = ", ".join(f"{c} string" for c in BY_NAME["budget_forecast"].columns)
+
 T0 = dt.datetime(2024, 6, 1, 8, 0, 0)
 T1 = dt.datetime(2024, 7, 1, 8, 0, 0)
 d = dt.date
@@ -190,3 +203,111 @@ def test_ambiguous_account_is_reported_and_stops_every_reader(spark):
     assert {(r.grain_value, r.occurrences) for r in repeated} == {("GL1", 2), ("GL4", 2)}
     with pytest.raises(ConstraintViolation):
         m.fact("fact_ledger")
+
+
+def test_chart_filters(spark):
+    m = golden(spark)
+    bf, gl, cal = m.fact("fact_budget"), m.fact("fact_ledger"), m.dim("dim_date")
+    second = K.FilterContext(years=(2024,), quarters=(2,))
+    # the first quarter still counts in the year to date
+    ytd = one(K.ytd_actual_vs_budget(bf, cal, second))
+    assert (ytd.fiscal_quarter, ytd.ytd_actual, ytd.ytd_budget) == (2, D("2450.00"), D("2500.00"))
+    assert one(K.budget_vs_actual(bf, second)).total_actual_usd == D("800.00")
+    sales = K.FilterContext(departments=("SALES",))
+    month = one(K.monthly_debit_credit(gl, sales, m.dim("dim_department")))
+    assert (month.month, month.total_debit_usd, month.total_credit_usd) == (1, D("100.00"), D("100.00"))
+    assert {r.fiscal_quarter: r.total_budget_usd for r in K.budget_vs_actual(bf, sales).collect()} == {1: D("1000.00"), 2: D("1000.00")}
+    early = K.FilterContext(years=(2024,), quarters=(1,))
+    shares = K.expenses_by_category(m.fact("fact_expense_claims"), m.dim("dim_expense_category"), early).collect()
+    assert {r.category_name: r.share_pct for r in shares} == {"Travel": 72.0, "Meals": 28.0}
+
+
+def test_dashboard_reads_the_stored_warehouse(spark):
+    root = tempfile.mkdtemp(prefix="finmart-dw-")
+    build_warehouse(spark, raw(spark), root, T1)
+    rows = jobs.finance_dashboard(spark, "no extracts here", root).collect()
+    figures = {(r.view, r.visual, r.fiscal_year, r.period, r.category, r.measure): r.value for r in rows}
+    assert len(figures) == len(rows)
+    assert figures["all", "kpi_summary", None, None, None, "net_cash_usd"] == D("162.20")
+    assert figures["all", "kpi_summary", None, None, None, "dso_ratio"] == D("56.43")
+    assert figures["all", "expenses_by_category", None, None, "Travel", "share_pct"] == D("79.00")
+    assert figures["department", "monthly_debit_credit", 2024, 1, None, "total_debit_usd"] == D("100.00")
+    assert ("department", "monthly_debit_credit", 2024, 2, None, "total_debit_usd") not in figures
+    assert one(jobs.kpi_summary(spark, "no extracts here", root)).ap_balance_usd == D("216.17")
+
+
+def test_fact_checks_find_planted_faults(spark):
+    m = golden(spark, payables=[*PAYABLES, ("AP5", " Acme", d(2024, 1, 1), d(2024, 1, 2), D("1.00"), "USD", "Open", None, "Net 30", "ap1.xlsx", T0),
+                                ("AP6", "Acme", d(2024, 1, 1), d(2024, 1, 2), None, "USD", "Open", None, "Net 30", "ap1.xlsx", T0)])
+    parts = {"FactAccountsPayable": m.fact_parts("fact_payables")}
+    lost = {(r.doc_id, r.reason, r.disposition) for r in fact_dropped_rows(parts).collect()}
+    assert lost == {("AP5", "vendor not matched", "dropped"), ("AP6", "amount is NULL", "quarantined")}
+    fact = parts["FactAccountsPayable"].fact
+    broken = fact.withColumn("terms", F.lit(None)).withColumn("due_date_key", F.when(F.col("ap_id") != "AP1", F.col("due_date_key")))
+    nulls = {r.column_name: r.null_count for r in check_fact_required({"FactAccountsPayable": broken}).collect()}
+    assert nulls.pop("due_date_key") == 1 and set(nulls.values()) == {0}
+    dims = {name: m.dim(q) for name, q in DIMENSIONS.items()}
+    assert check_foreign_keys({"FactAccountsPayable": fact}, dims).count() == 0
+    dims["DimVendor"] = dims["DimVendor"].where("vendor_name <> 'Borealis'")
+    orphans = check_foreign_keys({"FactAccountsPayable": fact}, dims).collect()
+    assert {(r.grain_value, r.column_name) for r in orphans} == {("AP2", "vendor_key"), ("AP4", "vendor_key")}
+
+
+def test_outlook_shrugs_off_one_wrong_actual(spark):
+    # made-up budgets: ten departments spend about nine tenths of theirs
+    def budget(wrong):
+        return [(year, f"Dept {i}", q, D("1000.00"), None, None if (year, q) > (2024, 2) else D(880 + 4 * i + q) * (wrong if (i, year, q) == (3, 2023, 2) else 1),
+                 None, None, "bf1.xlsx", T0) for i in range(10) for year in (2022, 2023, 2024) for q in (1, 2, 3, 4)]
+
+    seen = []
+    for wrong in (1, 1000):
+        rows = year_end_outlook(golden(spark, budget_forecast=budget(wrong)).fact("fact_budget")).collect()
+        assert len(rows) == 60 and sum(r.is_closed for r in rows) == 40
+        seen.append({(r.department_name, r.fiscal_year, r.fiscal_quarter): r.expected_usd for r in rows})
+    assert all(850 < v < 950 for v in seen[0].values())
+    assert all(abs(seen[1][k] / v - 1) < 0.1 for k, v in seen[0].items())
+
+
+def test_cash_forecast_counts_the_time_already_waited(spark):
+    # made-up receivables: half of the settled ones took 10 days, half took 40
+    def row(i, invoiced, received, due=None):
+        return (f"AR{i}", "Cobalt", invoiced, due, D("100.00"), "USD", "Open", received, "Net 30", "ar1.xlsx", T0)
+
+    start, now = d(2024, 1, 1), d(2024, 6, 3)
+    settled = [row(i, start, start + dt.timedelta(days=10 if i % 2 else 40)) for i in range(11)]
+    waiting = [row(20, now - dt.timedelta(days=20), None), row(21, None, None, d(2024, 7, 1)), row(22, None, None)]
+    m = golden(spark, receivables=settled + waiting, payables=[])
+    weeks = cash_forecast(m.silver("payables"), m.silver("receivables"), now).collect()
+    assert {r.week_start: r.items_in for r in weeks} == {d(2024, 6, 17): 1, d(2024, 7, 1): 1, d(2024, 6, 3): 1}
+
+
+def test_expense_anomalies_judge_every_claim(spark):
+    # made-up claims: lunches of 10 to 14, one of 500, one without an employee
+    claims = [(f"EC{i}", None if i == 19 else f"E{i % 2}", d(2024, 1, 20), "Meals", "Lunch", D("500.00") if i == 18 else D(10 + i % 5), "USD",
+               "Paid", None, None, "ec1.xlsx", T0) for i in range(20)]
+    rows = expense_anomalies(golden(spark, expense_claims=claims).silver("expense_claims")).collect()
+    assert len(rows) == 20 and [r.claim_id for r in rows if r.is_anomaly] == ["EC18"]
+
+
+def test_file_validation_is_the_same_for_text_files(spark, sf001):
+    folder = tempfile.mkdtemp(prefix="finmart-text-")
+    for name in ("payables", "receivables", "expense_claims", "ledger_entries", "budget_forecast"):
+        spark.read.parquet(f"{sf001}/{name}.parquet").write.options(
+            header=True, nullValue="\\N", emptyValue="", escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False,
+        ).csv(f"{folder}/{name}.csv")
+    typed = jobs.validate_extract_files(spark, sf001)
+    assert sorted(jobs.validate_extract_files(spark, folder, "csv").collect()) == sorted(typed.collect())
+
+
+def test_values_that_do_not_fit_are_named(spark):
+    # made-up text rows with deliberately wrong values
+    good = dict(fiscal_year="2024", dept="IT", quarter="4", budget_usd="10.50", forecast_usd="-3", actual_usd=None, variance_usd="0.100",
+                notes="ok", source_file="b.csv", extracted_at="2024-06-01 08:00:00")
+    wrong = {"fiscal_year": "40000", "quarter": "256", "budget_usd": "1.005", "actual_usd": "12345678901234567", "variance_usd": "1e3",
+             "notes": "é" * 201, "extracted_at": "yesterday"}
+    rows = spark.createDataFrame([good, good | wrong], BUDGET_TEXT)
+    checked = judged(rows, BY_NAME["budget_forecast"]).collect()
+    assert [set(r.bad_columns) for r in checked] == [set(), set(wrong)]
+    dates = judged(spark.createDataFrame([("x", "2024-02-30"), (None, "2024-02-29")], "ap_id string, invoice_date string").selectExpr(
+        "*", *[f"cast(null as string) {c}" for c in BY_NAME["payables"].columns if c not in ("ap_id", "invoice_date")]), BY_NAME["payables"])
+    assert [r.bad_columns for r in dates.collect()] == [["invoice_date"], ["ap_id"]]
