@@ -141,13 +141,14 @@ def identify(
         (F.col(f"n{i}") + smoothing * F.get(F.coalesce("of_suffix", general), F.lit(i))) / (sum(F.col(f"n{j}") for j in each) + smoothing)
         for i in each]).alias("of_host"))
 
+    # Stored, each table's size is known before the join: small ones go to the documents, not the texts to them.
     fused = judged
     if declared is not None:
-        fused = fused.join(by_declared, F.col("declared") == F.col("_declared"), "left")
+        fused = fused.join(stored(by_declared, "declared-languages"), F.col("declared") == F.col("_declared"), "left")
     if suffix is not None:
-        fused = fused.join(by_suffix, F.col("suffix") == F.col("_suffix"), "left")
+        fused = fused.join(stored(by_suffix, "address-labels"), F.col("suffix") == F.col("_suffix"), "left")
     if host is not None:
-        fused = fused.join(by_host, F.col("host") == F.col("_host"), "left")
+        fused = fused.join(stored(by_host, "hosts"), F.col("host") == F.col("_host"), "left")
     given = lambda name, wanted, other: F.coalesce(F.col(name), other) if wanted is not None else other
     prior = given("of_host", host, given("of_suffix", suffix, general))
     nothing = F.array(*[F.lit(0.0)] * len(languages))
