@@ -13,6 +13,7 @@ from collections.abc import Mapping
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from finmart.operators.constraints import union_all
 from finmart.plans import analysis as A
@@ -20,12 +21,13 @@ from finmart.plans import dashboard as DB
 from finmart.plans import estimates as E
 from finmart.plans import facts as Fx
 from finmart.plans import history as H
+from finmart.plans import increment as I
 from finmart.plans import kpis as K
 from finmart.plans import models as M
 from finmart.plans import quality as Q
 from finmart.plans import warehouse as W
 from finmart.plans.model import DIMENSIONS, FACTS, FinanceModel
-from finmart.plans.params import DEFAULT_AS_OF, DEFAULT_LOAD_TS
+from finmart.plans.params import DEFAULT_AS_OF, DEFAULT_LOAD_TS, ts_literal
 from finmart.plans import silver as SV
 from finmart.plans import validation as V
 from finmart.plans.outlook import year_end_outlook as year_end
@@ -572,3 +574,17 @@ def cash_forecast(spark: SparkSession, base_dir: str, as_of: date = DEFAULT_AS_O
 def build_warehouse(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
     """Build all layers into ``root`` (a new folder under the shared checkpoint folder if not given)."""
     return W.build_warehouse(spark, Extracts(spark, base_dir), root or scratch_dir(spark, "warehouse"))
+
+
+def incremental_warehouse_load(spark: SparkSession, base_dir: str, root: str | None = None,
+                               cut: datetime = datetime(2026, 1, 1)) -> DataFrame:
+    """Load the extracts taken before ``cut``, then bring the stored warehouse up to date with the rest.
+
+    Returns what the second load added, changed and removed in each fact.
+    """
+    raw, root = Extracts(spark, base_dir), root or scratch_dir(spark, "warehouse")
+    early = F.col("extracted_at") < ts_literal(cut)
+    for arrived in (early, ~early):
+        report = I.load_extracts(spark, root, {
+            **{c.name: getattr(raw, c.name).where(arrived) for c in EXTRACT_CONTRACTS}, "fx_rates": raw.fx_rates})
+    return report

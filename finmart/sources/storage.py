@@ -2,7 +2,8 @@
 
 A warehouse lives under one root folder with a sub-folder per layer
 (``staging``, ``silver``, ``dw``, plus ``reports`` for profiling and check
-results) and one Parquet table per name.  Every
+results; ``current`` and ``changes`` hold what incremental loads merge) and one
+Parquet table per name.  Every
 build writes to a folder of its own and is recorded when it is complete;
 readers open the last complete build, so a build that fails leaves the
 previous one in place.
@@ -21,7 +22,7 @@ from collections.abc import Sequence
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-LAYERS = ("staging", "silver", "dw", "reports")
+LAYERS = ("staging", "silver", "dw", "reports", "current", "changes")
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -77,6 +78,11 @@ def record_build(spark: SparkSession, root: str, build: str) -> None:
     spark.createDataFrame([(line,)], "value string").coalesce(1).write.mode("append").text(f"{root.rstrip('/')}/_builds")
 
 
+def has_build(spark: SparkSession, root: str) -> bool:
+    """Whether a complete build is at ``root``."""
+    return bool(_builds(spark, root))
+
+
 def current_build(spark: SparkSession, root: str) -> str:
     """Folder of the last complete build at ``root``."""
     builds = _builds(spark, root)
