@@ -12,9 +12,11 @@ earlier one.  Each micro-batch is applied as:
 5. new winning rows are appended to the version log and the aggregate is
    replaced, both in one commit for the epoch.
 
-Nothing stored is rewritten except the aggregate, which is small (one row
-per month or per customer); the current table is the latest row per id of
-the version log.
+The aggregate, which is small (one row per month or per customer), is written
+anew by each batch.  The version log only grows, until it has many parts: then
+one batch replaces it by its latest row per id, so that lookups don't slow
+down with the number of batches.  The current table is the latest row per id
+of the log.
 """
 
 from __future__ import annotations
@@ -28,11 +30,13 @@ from finmart.operators.latest import latest_per_key
 from finmart.streaming.state import EpochStore
 
 Contribution = Callable[[DataFrame], DataFrame]
+#: Parts of the version log at which a batch merges them into one.
+MERGE_PARTS = 64
 
 
 def apply_batch(store: EpochStore, batch: DataFrame, epoch: int, key: str, columns: list[str],
                 contribution: Contribution | None = None, group_cols: list[str] | None = None,
-                measures: list[str] | None = None) -> None:
+                measures: list[str] | None = None, merge_parts: int = MERGE_PARTS) -> None:
     """Upsert ``batch`` into the stored ``versions`` log and update the stored ``aggregate``.
 
     ``contribution`` maps document rows to (``group_cols``, ``measures``)
@@ -56,7 +60,11 @@ def apply_batch(store: EpochStore, batch: DataFrame, epoch: int, key: str, colum
             combined.groupBy(*group_cols).agg(*[F.sum(m).alias(m) for m in measures])
             .where(F.col("_count") != 0)
         )
-    store.commit(epoch, replace=replace, append={"versions": new_rows})
+    if len(store.parts("versions")) < merge_parts:
+        store.commit(epoch, replace=replace, append={"versions": new_rows})
+    else:
+        merged = latest_per_key(store.read("versions").unionByName(new_rows), key, "extracted_at")
+        store.commit(epoch, replace=replace | {"versions": merged})
 
 
 def current_rows(store: EpochStore, key: str) -> DataFrame:

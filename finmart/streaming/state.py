@@ -4,7 +4,7 @@ A micro-batch may be replayed after a restart (its output was written but the
 stream's checkpoint did not record it).  :class:`EpochStore` makes each batch
 atomic and idempotent: the batch writes every table it changes to fresh
 folders, then appends one commit line naming the epoch and those folders.
-Readers open the tables of the last commit; a batch whose epoch is already
+Readers open, for each table, its last version and the parts added since; a batch whose epoch is already
 committed is skipped; a batch that failed before its commit line left nothing
 visible.  All folders live under one root on the shared file system.
 """
@@ -40,10 +40,16 @@ class EpochStore:
         commits = self._commits()
         return commits[-1]["epoch"] if commits else -1
 
+    def parts(self, name: str) -> list[str]:
+        """Folders that hold the table as of the last commit."""
+        paths: list[str] = []
+        for commit in self._commits():
+            paths = commit["replaced"].get(name, paths) + commit["added"].get(name, [])
+        return paths
+
     def read(self, name: str) -> DataFrame:
         """The table as of the last commit (all its appended parts)."""
-        commits = self._commits()
-        paths = commits[-1]["tables"].get(name, []) if commits else []
+        paths = self.parts(name)
         if not paths:
             return self.spark.createDataFrame([], self.schemas[name])
         return self.spark.read.schema(self.schemas[name]).parquet(*paths)
@@ -56,14 +62,13 @@ class EpochStore:
         """
         if epoch <= self.last_epoch():
             return
-        commits = self._commits()
-        paths = {k: list(v) for k, v in (commits[-1]["tables"] if commits else {}).items()}
-        for mode, tables in (("replace", replace or {}), ("append", append or {})):
+        written = {"epoch": epoch, "replaced": {}, "added": {}}
+        for mode, tables in (("replaced", replace or {}), ("added", append or {})):
             for name, df in tables.items():
                 path = f"{self.root}/{name}/epoch-{epoch:09d}-{uuid.uuid4().hex[:8]}"
                 typed = df.select(*[F.col(f.name).cast(f.dataType) for f in self.schemas[name].fields])
                 typed.write.mode("errorifexists").parquet(path)
-                paths[name] = [path] if mode == "replace" else paths.get(name, []) + [path]
-        line = json.dumps({"epoch": epoch, "tables": paths})
+                written[mode][name] = [path]
+        line = json.dumps(written)
         self.spark.createDataFrame([(line,)], "value string").coalesce(1).write.mode("append").text(
             f"{self.root}/_commits")

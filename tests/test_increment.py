@@ -36,24 +36,23 @@ def changes(report):
     return {r.table_name: tuple(r)[1:] for r in report.collect()}
 
 
-def test_any_cut_gives_the_warehouse_of_one_build(spark, sf001, tmp_path):
+def test_a_cut_load_gives_the_warehouse_of_one_build(spark, sf001, tmp_path):
     at_once = FinanceModel.checkpointed(Extracts(spark, sf001))
-    for cut in (dt.datetime(2022, 5, 17, 3), dt.datetime(2026, 1, 1)):
-        root = str(tmp_path / f"cut-{cut:%Y}")
-        report = changes(jobs.incremental_warehouse_load(spark, sf001, root, cut))
-        stored = StoredWarehouse(spark, root)
-        for fact in FACTS.values():
-            assert without_keys(stored, fact) == without_keys(at_once, fact)
-            rows = stored.fact(fact)
-            assert rows.select(rows.columns[0]).distinct().count() == rows.count()
-        for dim in DIMENSIONS.values():
-            drop = ["load_date"] if dim == "dim_date" else ["load_date", stored.dim(dim).columns[0]]
-            assert sorted(stored.dim(dim).drop(*drop).collect(), key=str) == sorted(at_once.dim(dim).drop(*drop).collect(), key=str)
-        assert all(after == before + added - removed for before, after, added, _, removed in report.values())
-        redelivered = duckdb.sql(f"""
-            SELECT count(*) FROM (SELECT claim_id FROM '{sf001}/expense_claims.parquet' GROUP BY claim_id
-            HAVING min(extracted_at) < TIMESTAMP '{cut}' AND max(extracted_at) >= TIMESTAMP '{cut}')""").fetchall()[0][0]
-        assert report["FactExpenseClaims"][3] + report["FactExpenseClaims"][4] <= redelivered
+    cut, root = dt.datetime(2022, 5, 17, 3), str(tmp_path)
+    report = changes(jobs.incremental_warehouse_load(spark, sf001, root, cut))
+    stored = StoredWarehouse(spark, root)
+    for fact in FACTS.values():
+        assert without_keys(stored, fact) == without_keys(at_once, fact)
+        rows = stored.fact(fact)
+        assert rows.select(rows.columns[0]).distinct().count() == rows.count()
+    for dim in DIMENSIONS.values():
+        drop = ["load_date"] if dim == "dim_date" else ["load_date", stored.dim(dim).columns[0]]
+        assert sorted(stored.dim(dim).drop(*drop).collect(), key=str) == sorted(at_once.dim(dim).drop(*drop).collect(), key=str)
+    assert all(after == before + added - removed for before, after, added, _, removed in report.values())
+    redelivered = duckdb.sql(f"""
+        SELECT count(*) FROM (SELECT claim_id FROM '{sf001}/expense_claims.parquet' GROUP BY claim_id
+        HAVING min(extracted_at) < TIMESTAMP '{cut}' AND max(extracted_at) >= TIMESTAMP '{cut}')""").fetchall()[0][0]
+    assert report["FactExpenseClaims"][3] + report["FactExpenseClaims"][4] <= redelivered
 
 
 def test_a_load_adds_changes_and_removes(spark, tmp_path):

@@ -14,6 +14,7 @@ from finmart.plans.models import fit_late_receipt_model
 from finmart.sources.contracts import LEDGER_ENTRIES, PAYABLES
 from finmart.sources.extracts import read_table
 from finmart.streaming import jobs as S
+from finmart.streaming.incremental import apply_batch, current_rows
 
 
 def exact(base_dir, sql):
@@ -151,6 +152,16 @@ def test_stream_restart_equals_batch(spark, sf001):
     assert sorted(got.collect()) == sorted(want.select(*LEDGER_ENTRIES.columns).collect())
 
 
+def test_merging_the_version_log_keeps_the_latest_rows(spark, sf001, tmp_path):
+    raw = read_table(spark, sf001, "ledger_entries").limit(400)
+    store = S.ledger_store(spark, str(tmp_path))
+    for epoch, part in enumerate(raw.randomSplit([1.0] * 5, seed=5)):
+        apply_batch(store, part, epoch, "gl_id", LEDGER_ENTRIES.columns, merge_parts=2)
+        assert len(store.parts("versions")) <= 2
+    want = latest_per_key(raw, "gl_id")
+    assert sorted(current_rows(store, "gl_id").collect()) == sorted(want.select(*LEDGER_ENTRIES.columns).collect())
+
+
 def test_stream_monthly_totals_equal_batch(spark, sf001):
     got = {(r.year, r.month): (r.total_debit_usd, r.total_credit_usd)
            for r in jobs.stream_monthly_debit_credit(spark, sf001).collect()}
