@@ -5,6 +5,10 @@ language that the markup declares, the last label of the address, and a prior
 for the host.  How far declarations and address labels can be trusted, and how
 hosts differ, is counted over the whole corpus from what the texts say; a host
 with few documents falls back to its address label, and that to the corpus.
+
+One more class stands for everything else: other languages, encoded data, random
+letters.  It has the letters of the known languages in any order, so a text
+belongs to a language only if that language's trigrams explain it better.
 """
 
 from __future__ import annotations
@@ -23,19 +27,38 @@ from finmart.llm.text import LOWER, Block, as_bytes, blocks
 GRAMS = 1 << 16
 #: Trigrams of a text count as this many independent ones at most: neighbours repeat each other.
 INDEPENDENT = 60.0
+#: Each language's trigrams are mixed with so many of texts in no known language.
+UNSEEN = 0.1 * GRAMS
+#: Bytes of letters in lower case.
+LETTERS = np.r_[97:123, 128:256]
+
+
+def gram_number(a: np.ndarray, b: np.ndarray, c: np.ndarray) -> np.ndarray:
+    """Number below ``GRAMS`` of the trigram of three bytes, given as 32-bit values."""
+    return (a * np.uint32(0x9E3779B1) + b * np.uint32(0x85EBCA6B) + c * np.uint32(0xC2B2AE35)) >> np.uint32(16)
 
 
 def gram_numbers(block: Block) -> tuple[np.ndarray, np.ndarray]:
     """Number of the trigram at each place, and whether it lies in a text and holds letters only."""
     data = LOWER[block.data].astype(np.uint32)
     letters = ((data >= 97) & (data <= 122)) | (data >= 0x80)
-    numbers = (data[:-2] * np.uint32(0x9E3779B1) + data[1:-1] * np.uint32(0x85EBCA6B) + data[2:] * np.uint32(0xC2B2AE35)) >> np.uint32(16)
-    return numbers, letters[:-2] & letters[1:-1] & letters[2:]
+    return gram_number(data[:-2], data[1:-1], data[2:]), letters[:-2] & letters[1:-1] & letters[2:]
+
+
+def any_order(shares: np.ndarray) -> np.ndarray:
+    """Probability of each trigram where ``LETTERS`` follow each other by chance, as often as ``shares`` say."""
+    letters = LETTERS.astype(np.uint32)
+    numbers = gram_number(letters[:, None, None], letters[:, None], letters)
+    chances = shares[:, None, None] * shares[:, None] * shares
+    # A tenth is for letters that no known language has.
+    return 0.9 * np.bincount(numbers.ravel(), chances.ravel(), minlength=GRAMS) + 0.1 / GRAMS
 
 
 def train(docs: DataFrame, text_col: str, label_col: str, max_documents: int) -> tuple[list[str], np.ndarray]:
     """Languages and the log-probability of each trigram in each, from labelled documents.
 
+    A last row of probabilities is for texts in none of them.
+
     About ``max_documents`` of them are used, chosen by a hash of the text.
     """
     labelled = docs.where(F.col(label_col).isNotNull()).select(F.col(label_col).alias("label"), F.col(text_col).alias("text"))
@@ -49,25 +72,29 @@ def train(docs: DataFrame, text_col: str, label_col: str, max_documents: int) ->
             for block in blocks(as_bytes(batch.column(1))):
                 numbers, whole = gram_numbers(block)
                 for i, (a, b) in enumerate(zip(block.starts.tolist(), block.ends.tolist())):
-                    found = np.bincount(numbers[a:b][whole[a:b]], minlength=GRAMS)
-                    label = labels[block.first + i]
-                    totals[label] = totals.get(label, 0) + found
+                    total = totals.setdefault(labels[block.first + i], np.zeros(GRAMS + 256, dtype=np.int64))
+                    total[:GRAMS] += np.bincount(numbers[a:b][whole[a:b]], minlength=GRAMS)
+                    total[GRAMS:] += np.bincount(LOWER[block.data[a:b]], minlength=256)
         for label, total in totals.items():
-            used = np.flatnonzero(total)
+            # A label without any trigram could not be told from no language.
+            used = np.flatnonzero(total) if total[:GRAMS].any() else np.empty(0, dtype=np.int64)
             yield pa.record_batch([pa.array([label] * len(used)), pa.array(used), pa.array(total[used])], names=["label", "gram", "n"])
 
-    # At most one row for each trigram number and language.
+    # At most one row for each language and trigram number or, above those, byte.
     counts = chosen.mapInArrow(count, "label string, gram bigint, n bigint").groupBy("label", "gram").agg(F.sum("n").alias("n")).toArrow()
     labels = counts.column("label").to_pylist()
     languages = sorted(set(labels))
-    table = np.full((len(languages), GRAMS), 0.1)
+    table = np.zeros((len(languages), GRAMS + 256))
     place = {x: i for i, x in enumerate(languages)}
-    table[[place[x] for x in labels], counts.column("gram").to_numpy()] += counts.column("n").to_numpy()
-    return languages, np.log(table / table.sum(axis=1, keepdims=True)).astype(np.float32)
+    table[[place[x] for x in labels], counts.column("gram").to_numpy()] = counts.column("n").to_numpy()
+    table, letters = table[:, :GRAMS], table[:, GRAMS + LETTERS]
+    other = any_order((letters / np.maximum(letters.sum(axis=1, keepdims=True), 1)).sum(axis=0) / max(1, len(languages)))
+    known = (table + UNSEEN * other) / (table.sum(axis=1, keepdims=True) + UNSEEN)
+    return languages, np.log(np.vstack([known, other])).astype(np.float32)
 
 
 def text_likelihoods(docs: DataFrame, text_col: str, weights: np.ndarray) -> DataFrame:
-    """``docs`` in a struct ``row``, with ``grams`` (trigrams found) and ``says``: log-likelihood by language."""
+    """``docs`` in a struct ``row``, with ``grams`` (trigrams found) and ``says``: log-likelihood by row of ``weights``."""
     rows = docs.select(F.struct("*").alias("row"), F.col(text_col).alias("text"))
     kind = rows.schema["row"].dataType.simpleString()
 
@@ -111,14 +138,16 @@ def identify(
     Evidence that is missing, for all documents or by a null, changes nothing.
     A document without any word of letters (null and blank texts among them) has no language
     and is not kept, nor is one whose best language stays below
-    ``min_confidence``.  Repeated rows are judged alike; without labelled
+    ``min_confidence``, as for texts in a language that no label names and for
+    encoded data.  Repeated rows are judged alike; without labelled
     documents no language is known and nothing is kept.
     """
     languages, weights = train(docs, text_col, label_col, max_documents)
     none = F.lit(None).cast("string")
     if not languages:
         return docs.select(F.struct("*").alias("row"), none.alias("language"), F.lit(0.0).alias("confidence"), F.lit(False).alias("kept"))
-    each = range(len(languages))
+    # The last class is for texts in none of the languages.
+    each = range(len(weights))
     evidence = {"declared": declared, "suffix": suffix, "host": host}
     marked = docs.select("*", F.struct(*[(none if e is None else e.cast("string")).alias(n) for n, e in evidence.items()]).alias("_evidence"))
     judged = stored(text_likelihoods(marked, text_col, weights), "text-likelihoods").select(
@@ -127,7 +156,7 @@ def identify(
     sums = [F.sum(F.get("p", F.lit(i))).alias(f"n{i}") for i in each]
     totals = soft.agg(*[F.coalesce(s, F.lit(0.0)).alias(f"n{i}") for i, s in enumerate(sums)]).first()
     seen = sum(totals)
-    overall = [(totals[i] + 1) / (seen + len(languages)) for i in each]
+    overall = [(totals[i] + 1) / (seen + len(weights)) for i in each]
 
     # One row per declared language, address label or host: sums of what the texts say.
     by_declared = soft.where("declared is not null").groupBy(F.col("declared").alias("_declared")).agg(*sums).select(
@@ -151,9 +180,9 @@ def identify(
         fused = fused.join(stored(by_host, "hosts"), F.col("host") == F.col("_host"), "left")
     given = lambda name, wanted, other: F.coalesce(F.col(name), other) if wanted is not None else other
     prior = given("of_host", host, given("of_suffix", suffix, general))
-    nothing = F.array(*[F.lit(0.0)] * len(languages))
+    nothing = F.array(*[F.lit(0.0)] * len(weights))
     logs = F.array(*[F.get("says", F.lit(i)) + F.log(F.get(prior, F.lit(i))) + F.get(given("declares", declared, nothing), F.lit(i)) for i in each])
-    best = F.array_max(F.arrays_zip(F.col("posterior").alias("p"), F.array(*map(F.lit, languages)).alias("language")))
+    best = F.array_max(F.arrays_zip(F.slice("posterior", 1, len(languages)).alias("p"), F.array(*map(F.lit, languages)).alias("language")))
     return fused.select("row", "grams", _normal(logs).alias("posterior")).select("row", "grams", best.alias("best")).select(
         "row", F.when(F.col("grams") > 0, F.col("best.language")).alias("language"), F.when(F.col("grams") > 0, F.col("best.p")).alias("confidence"),
         ((F.col("grams") > 0) & (F.col("best.p") >= min_confidence)).alias("kept"))

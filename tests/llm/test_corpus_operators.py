@@ -255,3 +255,21 @@ def test_language_on_held_out_texts_and_by_other_evidence(spark, empty):
     assert all(found[i].kept for i in range(400))
     assert not found[901].kept and found[902].language is None
     assert language.identify(empty).count() == 0
+
+
+def test_texts_in_no_labelled_language_are_rejected(spark):
+    rnd = random.Random(5)
+    # Made-up sentences from common words of two languages; the other texts are made up too.
+    words = {"en": "the people of this town have been waiting for their ship that should bring them bread and water from another country",
+             "es": "los hombres de esta ciudad esperan el barco que debe traer pan y agua desde otro lugar para todas las familias"}
+    say = lambda k: " ".join(rnd.choices(words[k].split(), k=40))
+    other = ["Kaikki ihmiset syntyvät vapaina ja tasavertaisina arvoltaan ja oikeuksiltaan, ja heille on annettu järki ja omatunto.",
+             "Все люди рождаются свободными и равными в своем достоинстве и правах.", "人人生而自由,在尊严和权利上一律平等。",
+             base64.b64encode(rnd.randbytes(300)).decode(), " ".join("".join(rnd.choices("abcdefghijklmnopqrstuvwxyz", k=6)) for _ in range(40))]
+    rows = [(i, say(k), k if i < 200 else None, "h") for i in range(240) for k in [("en", "es")[i % 2]]]
+    rows += [(1000 + i, t, None, "h") for i, t in enumerate(other)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string, host string")
+    for evidence in ({}, {"declared": F.col("lang"), "host": F.col("host")}):
+        found = {r.row.doc_id: r for r in language.identify(table, **evidence).collect()}
+        assert all(found[i].kept and found[i].language == ("en", "es")[i % 2] for i in range(240))
+        assert not any(found[1000 + i].kept for i in range(len(other)))
