@@ -59,11 +59,14 @@ def train(docs: DataFrame, text_col: str, label_col: str, max_documents: int) ->
 
     A last row of probabilities is for texts in none of them.
 
-    About ``max_documents`` of them are used, chosen by a hash of the text.
+    Of each language about ``max_documents`` are used, chosen by a hash of the
+    text, and all where there are no more: a rare language is learnt as well in
+    a large table as in a small one.
     """
     labelled = docs.where(F.col(label_col).isNotNull()).select(F.col(label_col).alias("label"), F.col(text_col).alias("text"))
-    share = min(1.0, max_documents / max(1, labelled.count()))
-    chosen = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share * (1 << 20))
+    sizes = labelled.groupBy("label").agg(F.count("*").alias("size"))
+    share = F.lit(max_documents) / F.col("size")
+    chosen = labelled.join(F.broadcast(sizes), "label").where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share * (1 << 20)).select("label", "text")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[str, np.ndarray] = {}
@@ -135,6 +138,7 @@ def identify(
 ) -> DataFrame:
     """``row`` (all columns of the document), ``language, confidence, kept``.
 
+    Trigrams are learnt from about ``max_documents`` labelled documents of each language.
     Evidence that is missing, for all documents or by a null, changes nothing.
     A document without any word of letters (null and blank texts among them) has no language
     and is not kept, nor is one whose best language stays below

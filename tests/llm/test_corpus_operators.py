@@ -273,3 +273,10 @@ def test_texts_in_no_labelled_language_are_rejected(spark):
         found = {r.row.doc_id: r for r in language.identify(table, **evidence).collect()}
         assert all(found[i].kept and found[i].language == ("en", "es")[i % 2] for i in range(240))
         assert not any(found[1000 + i].kept for i in range(len(other)))
+
+
+def test_rare_languages_are_learnt_from_all_their_documents(spark):
+    # Made-up texts: one label has 3 of 2,003 documents.
+    rows = [(f"common words {i}", "common") for i in range(2000)] + [(f"seldom heard {i}", "rare") for i in range(3)]
+    languages, weights = language.train(spark.createDataFrame(rows, "text string, lang string"), "text", "lang", max_documents=20)
+    assert languages == ["common", "rare"] and len(weights) == 3
