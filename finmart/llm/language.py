@@ -14,6 +14,8 @@ belongs to a language only if that language's trigrams explain it better.
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from functools import reduce
+from operator import or_
 
 import numpy as np
 import pyarrow as pa
@@ -97,13 +99,13 @@ def train(docs: DataFrame, text_col: str, label_col: str, max_documents: int) ->
 
 
 def text_likelihoods(docs: DataFrame, text_col: str, weights: np.ndarray) -> DataFrame:
-    """``docs`` in a struct ``row``, with ``grams`` (trigrams found) and ``says``: log-likelihood by row of ``weights``."""
+    """``docs`` in a struct ``row``, with ``letters`` and ``grams`` (trigrams) found, and ``says``: log-likelihood by row of ``weights``."""
     rows = docs.select(F.struct("*").alias("row"), F.col(text_col).alias("text"))
     kind = rows.schema["row"].dataType.simpleString()
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            grams, says = [], []
+            letters, grams, says = [], [], []
             for block in blocks(as_bytes(batch.column(1))):
                 numbers, whole = gram_numbers(block)
                 ends = np.minimum(block.ends, len(numbers))
@@ -112,11 +114,13 @@ def text_likelihoods(docs: DataFrame, text_col: str, weights: np.ndarray) -> Dat
                 scale = np.minimum(n, INDEPENDENT) / np.maximum(n, 1)
                 says.append(np.stack([total(np.where(whole, w[numbers], 0)) * scale for w in weights], axis=1))
                 grams.append(n.astype(np.int64))
+                before = np.concatenate([[0], np.cumsum(np.isin(LOWER[block.data], LETTERS))])
+                letters.append(before[block.ends] - before[block.starts])
             found = np.concatenate(says) if says else np.empty((0, len(weights)))
-            yield pa.record_batch([batch.column(0), pa.array(np.concatenate(grams) if grams else [], pa.int64()),
-                                   pa.array(list(found), pa.list_(pa.float64()))], names=["row", "grams", "says"])
+            counts = [pa.array(np.concatenate(x) if x else [], pa.int64()) for x in (letters, grams)]
+            yield pa.record_batch([batch.column(0), *counts, pa.array(list(found), pa.list_(pa.float64()))], names=["row", "letters", "grams", "says"])
 
-    return rows.mapInArrow(judge, f"row {kind}, grams bigint, says array<double>")
+    return rows.mapInArrow(judge, f"row {kind}, letters bigint, grams bigint, says array<double>")
 
 
 def _normal(logs: Column) -> Column:
@@ -140,7 +144,8 @@ def identify(
 
     Trigrams are learnt from about ``max_documents`` labelled documents of each language.
     Evidence that is missing, for all documents or by a null, changes nothing.
-    A document without any word of letters (null and blank texts among them) has no language
+    Where a text has letters but no three in a row, the other evidence decides.
+    Without that, or without letters (as null and blank texts), a document has no language
     and is not kept, nor is one whose best language stays below
     ``min_confidence``, as for texts in a language that no label names and for
     encoded data.  Repeated rows are judged alike; without labelled
@@ -155,7 +160,7 @@ def identify(
     evidence = {"declared": declared, "suffix": suffix, "host": host}
     marked = docs.select("*", F.struct(*[(none if e is None else e.cast("string")).alias(n) for n, e in evidence.items()]).alias("_evidence"))
     judged = stored(text_likelihoods(marked, text_col, weights), "text-likelihoods").select(
-        F.col("row").dropFields("_evidence").alias("row"), "grams", "says", "row._evidence.*")
+        F.col("row").dropFields("_evidence").alias("row"), "letters", "grams", "says", "row._evidence.*")
     soft = judged.select(*evidence, _normal(F.col("says")).alias("p")).where("grams > 0")
     sums = [F.sum(F.get("p", F.lit(i))).alias(f"n{i}") for i in each]
     totals = soft.agg(*[F.coalesce(s, F.lit(0.0)).alias(f"n{i}") for i, s in enumerate(sums)]).first()
@@ -187,6 +192,8 @@ def identify(
     nothing = F.array(*[F.lit(0.0)] * len(weights))
     logs = F.array(*[F.get("says", F.lit(i)) + F.log(F.get(prior, F.lit(i))) + F.get(given("declares", declared, nothing), F.lit(i)) for i in each])
     best = F.array_max(F.arrays_zip(F.slice("posterior", 1, len(languages)).alias("p"), F.array(*map(F.lit, languages)).alias("language")))
-    return fused.select("row", "grams", _normal(logs).alias("posterior")).select("row", "grams", best.alias("best")).select(
-        "row", F.when(F.col("grams") > 0, F.col("best.language")).alias("language"), F.when(F.col("grams") > 0, F.col("best.p")).alias("confidence"),
-        ((F.col("grams") > 0) & (F.col("best.p") >= min_confidence)).alias("kept"))
+    others = [F.col(name).isNotNull() for name, e in (("declares", declared), ("of_suffix", suffix), ("of_host", host)) if e is not None]
+    told = (F.col("grams") > 0) | ((F.col("letters") > 0) & reduce(or_, others, F.lit(False)))
+    return fused.select("row", told.alias("told"), _normal(logs).alias("posterior")).select("row", "told", best.alias("best")).select(
+        "row", F.when(F.col("told"), F.col("best.language")).alias("language"), F.when(F.col("told"), F.col("best.p")).alias("confidence"),
+        (F.col("told") & (F.col("best.p") >= min_confidence)).alias("kept"))

@@ -280,3 +280,12 @@ def test_rare_languages_are_learnt_from_all_their_documents(spark):
     rows = [(f"common words {i}", "common") for i in range(2000)] + [(f"seldom heard {i}", "rare") for i in range(3)]
     languages, weights = language.train(spark.createDataFrame(rows, "text string, lang string"), "text", "lang", max_documents=20)
     assert languages == ["common", "rare"] and len(weights) == 3
+
+
+def test_other_evidence_decides_on_texts_of_few_letters(spark):
+    # Made-up texts.
+    rows = [(i, f"{w} {w} {i}", k, k) for i in range(60) for w, k in [(("harbour", "en"), ("ciudad", "es"))[i % 2]]]
+    rows += [(100, "A.", "es", "es"), (101, "De", None, "en"), (102, "A.", None, None), (103, "12", "es", "es"), (104, "Re.", "en", None)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string, host string")
+    found = {r.row.doc_id: (r.language, r.kept) for r in language.identify(table, declared=F.col("lang"), host=F.col("host")).collect()}
+    assert [found[i] for i in range(100, 105)] == [("es", True), ("en", True), (None, False), (None, False), ("en", True)]
