@@ -33,10 +33,11 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, base_dir: str) -> Da
 
 
 def without_shared_passages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Documents without passages that an earlier one has; those with nothing left go."""
+    """Documents without passages that an earlier one has; those that lose all their text go."""
     others = tuple(c for c in docs.columns if c not in ("doc_id", "text", "n_chars"))
-    cleaned = repeats.without_repeats(docs, keep=others, whole_characters=True).where("n_removed < n_bytes")
-    text = F.col("kept").cast("string")
+    marked = docs.withColumn("_has_text", F.col("text").isNotNull())
+    cleaned = repeats.without_repeats(marked, keep=(*others, "_has_text"), whole_characters=True).where("n_removed = 0 or n_removed < n_bytes")
+    text = F.when(F.col("_has_text"), F.col("kept").cast("string"))
     return cleaned.withColumns({"text": text, "n_chars": F.char_length(text).cast("long")}).select(*docs.columns)
 
 

@@ -80,10 +80,9 @@ def department_spend_vs_budget(fact_gl: DataFrame, fact_bf: DataFrame, dim_depar
 
 
 def unmatched_ledger_lines(ledger: DataFrame) -> DataFrame:
-    """Dates and amounts where debit and credit lines don't pair off, with the lines of the larger side.
+    """Lines of the larger side where debit and credit lines of a date and amount don't pair off.
 
-    Lines are only counted at first; ids are gathered for the pairs of date and
-    amount that are out of balance.
+    Each line is a row, with the counts of its date and amount beside it.
     """
     def side(c: str) -> Column:
         return F.coalesce(c, F.lit(0).cast("decimal(18,2)"))
@@ -98,11 +97,10 @@ def unmatched_ledger_lines(ledger: DataFrame) -> DataFrame:
                            (F.col("debit_lines") > F.col("credit_lines")).alias("_debit"), "debit_lines", "credit_lines")
     found = lines.join(larger, F.col("txn_date").eqNullSafe(F.col("_date")) & (F.col("amount_usd") == F.col("_amount"))
                        & (F.col("is_debit") == F.col("_debit")))
-    return found.groupBy("txn_date", "amount_usd", "debit_lines", "credit_lines").agg(
-        F.array_sort(F.collect_list("gl_id")).alias("gl_ids")).select(
+    return found.select(
         "txn_date", "amount_usd", "debit_lines", "credit_lines",
         ((F.col("debit_lines") - F.col("credit_lines")) * F.col("amount_usd")).cast(DIFFERENCE).alias("difference_usd"),
-        "gl_ids")
+        "gl_id")
 
 
 def fx_revaluation(payables: DataFrame, receivables: DataFrame, fx_daily: DataFrame, as_of: date) -> DataFrame:
@@ -230,14 +228,12 @@ FROM q JOIN ({DIM_DEPARTMENT_SQL}) ON k = department_key
 
 UNMATCHED_LEDGER_LINES_SQL = f"""
 WITH l AS (SELECT gl_id, txn_date, coalesce(debit_usd, 0) - coalesce(credit_usd, 0) AS net FROM ({SILVER_LEDGER_SQL})),
-g AS (SELECT txn_date, CAST(abs(net) AS DECIMAL(19,2)) AS amount_usd, count(*) FILTER (WHERE net > 0) AS debit_lines,
-             count(*) FILTER (WHERE net < 0) AS credit_lines, list(gl_id ORDER BY gl_id) FILTER (WHERE net > 0) AS d,
-             list(gl_id ORDER BY gl_id) FILTER (WHERE net < 0) AS c
-      FROM l WHERE net <> 0 GROUP BY 1, 2)
+g AS (SELECT gl_id, txn_date, net, CAST(abs(net) AS DECIMAL(19,2)) AS amount_usd,
+             count(*) FILTER (WHERE net > 0) OVER p AS debit_lines, count(*) FILTER (WHERE net < 0) OVER p AS credit_lines
+      FROM l WHERE net <> 0 WINDOW p AS (PARTITION BY txn_date, abs(net)))
 SELECT txn_date, amount_usd, debit_lines, credit_lines,
-       CAST((debit_lines - credit_lines) * amount_usd AS DECIMAL(29,2)) AS difference_usd,
-       CASE WHEN debit_lines > credit_lines THEN d ELSE c END AS gl_ids
-FROM g WHERE debit_lines <> credit_lines
+       CAST((debit_lines - credit_lines) * amount_usd AS DECIMAL(29,2)) AS difference_usd, gl_id
+FROM g WHERE debit_lines <> credit_lines AND (net > 0) = (debit_lines > credit_lines)
 """
 
 # Open at 2026-06-30, the packaged date.

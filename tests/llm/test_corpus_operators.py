@@ -16,6 +16,7 @@ import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from finmart.llm import archives, bpe, exchange, language, mixing, quality_rules, repeats, scoring, simhash, token_files, winnowing
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -289,3 +290,11 @@ def test_other_evidence_decides_on_texts_of_few_letters(spark):
     table = spark.createDataFrame(rows, "doc_id long, text string, lang string, host string")
     found = {r.row.doc_id: (r.language, r.kept) for r in language.identify(table, declared=F.col("lang"), host=F.col("host")).collect()}
     assert [found[i] for i in range(100, 105)] == [("es", True), ("en", True), (None, False), (None, False), ("en", True)]
+
+
+def test_only_documents_that_lose_their_text_go(spark):
+    # Made-up texts: the second is a copy of the first.
+    passage = "a passage of more than fifty bytes that two documents have"
+    rows = [(1, passage, "s", len(passage)), (2, passage, "s", len(passage)), (3, "", "s", 0), (4, None, "s", None)]
+    left = corpus_pipeline.without_shared_passages(spark, spark.createDataFrame(rows, "doc_id long, text string, source string, n_chars long"), "")
+    assert sorted(map(tuple, left.collect())) == [rows[0], *rows[2:]]
