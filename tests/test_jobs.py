@@ -9,6 +9,7 @@ import pytest
 
 from finmart import jobs
 from finmart.operators.latest import latest_per_key
+from finmart.plans.analysis import unmatched_ledger_lines
 from finmart.plans.history import CurrentStateTable
 from finmart.plans.models import fit_late_receipt_model
 from finmart.sources.contracts import LEDGER_ENTRIES, PAYABLES
@@ -198,3 +199,11 @@ def test_late_receipt_model_learns_customer_habits_on_held_out_rows(spark):
     assert model.auc(test) > 0.9
     scored = model.score(test.withColumn("received_date", data.received_date.cast("date")))
     assert scored.count() == test.count()
+
+
+def test_each_unmatched_ledger_line_is_a_row(spark):
+    # Made-up lines: three debits and one credit of the same amount without a date.
+    lines = spark.sql("""SELECT id AS gl_id, CAST(NULL AS DATE) AS txn_date, CAST(IF(id < 3, 5, 0) AS DECIMAL(18,2)) AS debit_usd,
+                         CAST(IF(id < 3, 0, 5) AS DECIMAL(18,2)) AS credit_usd FROM range(4)""")
+    found = unmatched_ledger_lines(lines).select("gl_id", "debit_lines", "credit_lines").collect()
+    assert sorted(map(tuple, found)) == [(0, 3, 1), (1, 3, 1), (2, 3, 1)]
