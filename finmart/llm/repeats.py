@@ -11,6 +11,10 @@ suffix, sorts by that symbol while keeping the order reached before, and
 updates the common prefixes of neighbours from the last round's.  Suffixes
 whose common prefixes reach ``length`` are equal strings, and the smallest
 document among them keeps its copy.
+
+Where many documents share a passage, the anchors at its ends have as many
+different surroundings as there are documents.  The strings of such crowded
+anchors are compared one by one, spread by their own hashes.
 """
 
 from __future__ import annotations
@@ -29,6 +33,8 @@ from finmart.llm.winnowing import gram_hashes, window_minima
 
 BLOCK = 2 << 20
 ANCHOR = 26
+#: An anchor with more different rows than this is crowded.
+CROWDED = 1 << 16
 #: Stands for a missing document id: such a document is after all others.
 LAST = (1 << 63) - 1
 
@@ -49,6 +55,20 @@ def anchors_in(block: Block, length: int, k: int) -> tuple[np.ndarray, np.ndarra
     return at[new], mix64(hashes[at[new]]), inside[new], last
 
 
+def surroundings(block: Block, at: np.ndarray, first: np.ndarray, last: np.ndarray, length: int, k: int) -> np.ndarray:
+    """A row of bytes around each anchor, as far as its strings reach, and 0 beyond."""
+    places = (at - (length - k))[:, None] + np.arange(2 * length - k)
+    inside = (places >= first[:, None]) & (places < last[:, None] + length)
+    return np.where(inside, block.data[np.clip(places, 0, len(block.data) - 1)], 0).astype(np.uint8)
+
+
+def distinct_rows(keys: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First place of each distinct pair of key and row, in order of the keys, and which of them each row is."""
+    keyed = np.concatenate([keys.astype(">u8").view(np.uint8).reshape(-1, 8), rows], axis=1)
+    _, one, same = np.unique(keyed.view(f"V{keyed.shape[1]}").ravel(), return_index=True, return_inverse=True)
+    return one, same
+
+
 def starts_also_in_smaller(rows: np.ndarray, ids: np.ndarray, first: np.ndarray, last: np.ndarray, length: int) -> np.ndarray:
     """For each row, the columns (as bits) whose string of ``length`` also starts in a row of smaller id.
 
@@ -78,41 +98,86 @@ def starts_also_in_smaller(rows: np.ndarray, ids: np.ndarray, first: np.ndarray,
 
 
 def _shared_anchors(blocked: DataFrame, parts: int, length: int, k: int) -> DataFrame:
-    """``part, block, answer``: a bit for every distinct anchor of a block, set if another block has it too."""
+    """``part, block, answer``: for every distinct anchor of a block, 1 if another block has it too, 2 if it is crowded as well."""
+    crowded = CROWDED
+    # Fewer rows than this in a block count as one.
+    often = max(2, crowded >> 12)
+
+    def several_of(different: np.ndarray) -> bytes:
+        places = np.flatnonzero(different > 1)
+        return np.stack([places, different[places]]).astype("<u4").tobytes()
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                hashes = np.unique(anchors_in(block_of(texts_of(row["sizes"], row["text"])), length, k)[1])
+                block = block_of(texts_of(row["sizes"], row["text"]))
+                at, found, first, last = anchors_in(block, length, k)
+                hashes, which, n = np.unique(found, return_inverse=True, return_counts=True)
+                different = np.ones(len(hashes), dtype="<u4")
+                many = np.flatnonzero((n >= often)[which])
+                if len(many):
+                    one, _ = distinct_rows(which[many], surroundings(block, at[many], first[many], last[many], length, k))
+                    different = np.maximum(different, np.bincount(which[many][one], minlength=len(hashes))).astype("<u4")
                 spans = cut_by_hash(hashes, parts)
                 # 32 bits tell the anchors of a part apart well enough to choose what is compared in full.
                 short = hashes.astype("<u4")
                 yield pa.record_batch(
                     [pa.array([p for p, _, _ in spans], pa.int32()), pa.array([row["block"]] * len(spans), pa.int64()),
-                     pa.array([short[a:b].tobytes() for _, a, b in spans], pa.binary())], names=["part", "block", "hashes"])
+                     pa.array([short[a:b].tobytes() for _, a, b in spans], pa.binary()),
+                     pa.array([several_of(different[a:b]) for _, a, b in spans], pa.binary())], names=["part", "block", "hashes", "several"])
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = [r for batch in batches for r in batch.to_pylist()]
         if rows:
             hashes = [np.frombuffer(r["hashes"], dtype="<u4") for r in rows]
             _, at, n = np.unique(np.concatenate(hashes), return_inverse=True, return_counts=True)
-            shared = (n > 1)[at].astype(np.uint8)
+            different = [np.ones(len(h)) for h in hashes]
+            for r, d in zip(rows, different):
+                places, count = np.frombuffer(r["several"], dtype="<u4").reshape(2, -1)
+                d[places] = count
+            total = np.bincount(at, np.concatenate(different))
+            shared = np.where(n > 1, np.where(total > crowded, 2, 1), 0)[at].astype(np.uint8)
             answers = np.split(shared, np.cumsum([len(h) for h in hashes])[:-1])
             for row, bits in zip(rows, answers):
                 yield pa.record_batch([pa.array([row["part"]], pa.int32()), pa.array([row["block"]]), pa.array([bits.tobytes()], pa.binary())],
                                       names=["part", "block", "answer"])
 
-    asked = blocked.select("block", "sizes", "text").mapInArrow(ask, "part int, block bigint, hashes binary")
+    asked = blocked.select("block", "sizes", "text").mapInArrow(ask, "part int, block bigint, hashes binary, several binary")
     return asked.repartitionById(parts, F.col("part")).mapInArrow(answer, "part int, block bigint, answer binary")
 
 
 def _rows_to_compare(blocked: DataFrame, shared: DataFrame, parts: int, length: int, k: int) -> DataFrame:
     """Rows around shared anchors, and, as part -1, where in its block each one stands.
 
-    Of equal rows in a block only the one of smallest document is compared: it
-    settles the others.
+    Strings of crowded anchors follow in as many parts again, and their places
+    as part -2.  Of equal rows or strings in a block only the one of smallest
+    document is compared: it settles the others.
     """
-    reach = length - k
+
+    def rows_of(block: Block, at: np.ndarray, hashes: np.ndarray, first: np.ndarray, last: np.ndarray, ids: np.ndarray) -> list[tuple]:
+        order = np.lexsort((ids, hashes))
+        at, hashes, first, last, ids = at[order], hashes[order], first[order], last[order], ids[order]
+        left = at - (length - k)
+        rows = surroundings(block, at, first, last, length, k)
+        # Anchor hash first, so that each part's rows are together.
+        one, same = distinct_rows(hashes, rows)
+        later = ids > ids[one][same]
+        spans = [(p, one[a:b]) for p, a, b in cut_by_hash(hashes[one], parts)]
+        small = lambda x: x.astype(np.uint8)
+        return [(-1, np.stack([left, same, later, first - left, last - left]).astype("<i4").tobytes(), b"", b"")] + [
+            (p, rows[i].tobytes(), ids[i].tobytes(), np.stack([small(first - left)[i], small(last - left)[i]]).tobytes()) for p, i in spans]
+
+    def strings_of(block: Block, first: np.ndarray, last: np.ndarray, ids: np.ndarray) -> list[tuple]:
+        order = np.argsort(ids, kind="stable")
+        first, n = first[order], (last - first + 1)[order]
+        starts = np.repeat(first - np.cumsum(n) + n, n) + np.arange(n.sum())
+        ids = np.repeat(ids[order], n)
+        hashes = gram_hashes(block.data, length)[starts]
+        strings = np.lib.stride_tricks.sliding_window_view(block.data, length)[starts]
+        one, same = distinct_rows(hashes, strings)
+        later = ids > ids[one][same]
+        return [(-2, np.stack([starts, same, later]).astype("<i4").tobytes(), b"", b"")] + [
+            (parts + p, strings[one[a:b]].tobytes(), ids[one[a:b]].tobytes(), b"") for p, a, b in cut_by_hash(hashes[one], parts)]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -128,46 +193,44 @@ def _rows_to_compare(blocked: DataFrame, shared: DataFrame, parts: int, length:
                 np.minimum.at(low, which, texts)
                 np.maximum.at(high, which, texts)
                 several = low < high
-                chosen = np.flatnonzero(((known > 0) | several)[which])
-                if not len(chosen):
-                    continue
-                chosen = chosen[np.lexsort((ids[chosen], hashes[chosen]))]
-                at, hashes, first, last, ids = at[chosen], hashes[chosen], first[chosen], last[chosen], ids[chosen]
-                left = at - reach
-                places = left[:, None] + np.arange(length + reach)
-                inside = (places >= first[:, None]) & (places < last[:, None] + length)
-                rows = np.where(inside, block.data[np.clip(places, 0, len(block.data) - 1)], 0).astype(np.uint8)
-                # Anchor hash first, so that each part's rows are together.
-                keyed = np.concatenate([hashes.astype(">u8").view(np.uint8).reshape(-1, 8), rows], axis=1)
-                _, one, same = np.unique(keyed.view(f"V{keyed.shape[1]}").ravel(), return_index=True, return_inverse=True)
-                later = ids > ids[one][same]
-                spans = [(p, one[a:b]) for p, a, b in cut_by_hash(hashes[one], parts)]
-                small = lambda x: x.astype(np.uint8)
-                sent = [(-1, np.stack([left, same, later, first - left, last - left]).astype("<i4").tobytes(), b"", b"")]
-                sent += [(p, rows[i].tobytes(), ids[i].tobytes(), np.stack([small(first - left)[i], small(last - left)[i]]).tobytes()) for p, i in spans]
-                yield pa.record_batch(
-                    [pa.array([s[0] for s in sent], pa.int32()), pa.array([row["block"]] * len(sent)),
-                     *[pa.array([s[j] for s in sent], pa.binary()) for j in (1, 2, 3)]], names=["part", "block", "rows", "ids", "reach"])
+                crowded = (known > 1)[which]
+                chosen = np.flatnonzero(((known > 0) | several)[which] & ~crowded)
+                sent = rows_of(block, *(x[chosen] for x in (at, hashes, first, last, ids))) if len(chosen) else []
+                if crowded.any():
+                    sent += strings_of(block, *(x[crowded] for x in (first, last, ids)))
+                if sent:
+                    yield pa.record_batch(
+                        [pa.array([s[0] for s in sent], pa.int32()), pa.array([row["block"]] * len(sent)),
+                         *[pa.array([s[j] for s in sent], pa.binary()) for j in (1, 2, 3)]], names=["part", "block", "rows", "ids", "reach"])
 
     return with_answers(blocked.select("block", "ids", "sizes", "text"), shared).mapInArrow(
         cut, "part int, block bigint, rows binary, ids binary, reach binary")
 
 
 def _compared(rows: DataFrame, parts: int, length: int, k: int) -> DataFrame:
-    """``part, block, answer``: for each row sent, the starts (as bits) of strings to remove."""
+    """``part, block, answer``: for each row sent, the starts (as bits) of strings to remove; for each string, whether to."""
+
+    def of_rows(sent: list[dict], joined: np.ndarray, ids: np.ndarray) -> np.ndarray:
+        reach = np.concatenate([np.frombuffer(r["reach"], dtype=np.uint8).reshape(2, -1) for r in sent], axis=1)
+        return starts_also_in_smaller(joined.reshape(-1, 2 * length - k), ids, reach[0], reach[1], length)
+
+    def of_strings(sent: list[dict], joined: np.ndarray, ids: np.ndarray) -> np.ndarray:
+        _, same = np.unique(joined.view(f"V{length}"), return_inverse=True)
+        least = np.full(len(ids), LAST)
+        np.minimum.at(least, same, ids)
+        return (least[same] < ids).astype(np.uint8)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sent = [r for batch in batches for r in batch.to_pylist()]
-        if sent:
-            ids = [np.frombuffer(r["ids"], dtype=np.int64) for r in sent]
-            reach = np.concatenate([np.frombuffer(r["reach"], dtype=np.uint8).reshape(2, -1) for r in sent], axis=1)
-            joined = np.frombuffer(b"".join(r["rows"] for r in sent), dtype=np.uint8).reshape(-1, 2 * length - k)
-            found = starts_also_in_smaller(joined, np.concatenate(ids), reach[0], reach[1], length)
-            for r, bits in zip(sent, np.split(found, np.cumsum([len(i) for i in ids])[:-1])):
-                yield pa.record_batch([pa.array([r["part"]], pa.int32()), pa.array([r["block"]]), pa.array([bits.tobytes()], pa.binary())],
-                                      names=["part", "block", "answer"])
+        given = [r for batch in batches for r in batch.to_pylist()]
+        for sent, judge in (([r for r in given if r["part"] < parts], of_rows), ([r for r in given if r["part"] >= parts], of_strings)):
+            if sent:
+                ids = [np.frombuffer(r["ids"], dtype=np.int64) for r in sent]
+                found = judge(sent, np.frombuffer(b"".join(r["rows"] for r in sent), dtype=np.uint8), np.concatenate(ids))
+                for r, bits in zip(sent, np.split(found, np.cumsum([len(i) for i in ids])[:-1])):
+                    yield pa.record_batch([pa.array([r["part"]], pa.int32()), pa.array([r["block"]]), pa.array([bits.tobytes()], pa.binary())],
+                                          names=["part", "block", "answer"])
 
-    return rows.where("part >= 0").repartitionById(parts, F.col("part")).mapInArrow(compare, "part int, block bigint, answer binary")
+    return rows.where("part >= 0").repartitionById(parts, F.col("part") % parts).mapInArrow(compare, "part int, block bigint, answer binary")
 
 
 def without_repeats(
@@ -198,14 +261,18 @@ def without_repeats(
             for i in range(len(batch)):
                 sizes, text, given = (batch.column(j)[i].as_py() for j in (2, 3, 4))
                 block = block_of(texts_of(sizes, text))
-                places = [a["answer"] for a in given or [] if a["part"] < 0]
+                places = {a["part"]: a["answer"] for a in given or [] if a["part"] < 0}
                 starts = np.zeros(len(block.data) + 1, dtype=np.int64)
-                if places:
-                    left, same, later, first, last = np.frombuffer(places[0], dtype="<i4").reshape(5, -1).astype(np.int64)
-                    found = np.frombuffer(joined_answers([a for a in given if a["part"] >= 0]), dtype=np.uint64)[same]
+                if -1 in places:
+                    left, same, later, first, last = np.frombuffer(places[-1], dtype="<i4").reshape(5, -1).astype(np.int64)
+                    found = np.frombuffer(joined_answers([a for a in given if 0 <= a["part"] < parts]), dtype=np.uint64)[same]
                     for c in range(length - k + 1):
                         hit = np.where(later > 0, (first <= c) & (c <= last), (found >> np.uint64(c) & np.uint64(1)) > 0)
                         starts[left[hit] + c + 1] = 1
+                if -2 in places:
+                    at, same, later = np.frombuffer(places[-2], dtype="<i4").reshape(3, -1)
+                    found = np.frombuffer(joined_answers([a for a in given if a["part"] >= parts]), dtype=np.uint8)[same]
+                    starts[at[(later > 0) | (found > 0)] + 1] = 1
                 covering = np.cumsum(starts)
                 gone = covering[1:] > np.concatenate([np.zeros(min(length, len(block.data)), dtype=np.int64), covering[1:-length]])
                 if whole_characters:

@@ -155,7 +155,9 @@ def test_scores_equal_the_formula(docs, rows, empty, monkeypatch):
     assert scoring.score(empty, F.lit(False)).count() == 0
 
 
-def test_repeats_go_from_later_documents(spark, docs, rows, empty, monkeypatch):
+@pytest.mark.parametrize("crowded", [repeats.CROWDED, 2])
+def test_repeats_go_from_later_documents(spark, docs, rows, empty, monkeypatch, crowded):
+    monkeypatch.setattr(repeats, "CROWDED", crowded)
     monkeypatch.setattr(exchange, "PART_BYTES", 3000)
     monkeypatch.setattr(repeats, "BLOCK", 2000)
     first = {}
@@ -298,3 +300,18 @@ def test_only_documents_that_lose_their_text_go(spark):
     rows = [(1, passage, "s", len(passage)), (2, passage, "s", len(passage)), (3, "", "s", 0), (4, None, "s", None)]
     left = corpus_pipeline.without_shared_passages(spark, spark.createDataFrame(rows, "doc_id long, text string, source string, n_chars long"), "")
     assert sorted(map(tuple, left.collect())) == [rows[0], *rows[2:]]
+
+
+def test_surroundings_of_a_crowded_anchor_spread_over_parts(spark, monkeypatch):
+    monkeypatch.setattr(exchange, "PART_BYTES", 4000)
+    monkeypatch.setattr(repeats, "CROWDED", 20)
+    rnd = random.Random(3)
+    # Made-up texts: one passage with different letters around it in each.
+    say = lambda: "".join(rnd.choices("abcdefghijklmnopqrstuvwxyz", k=60))
+    texts = spark.createDataFrame([(i, say() + "a passage that all of these documents have in common, word for word" + say()) for i in range(300)],
+                                  "doc_id long, text string").repartition(4)
+    blocked = exchange.grouped(texts, "doc_id", "text", F.struct(F.lit(0).alias("_")), 4000)
+    parts = exchange.parts_for(blocked)
+    sent = repeats._rows_to_compare(blocked, repeats._shared_anchors(blocked, parts, 50, 26), parts, 50, 26).where("part >= 0")
+    sizes = [r.n for r in sent.groupBy("part").agg(F.sum(F.length("ids") / 8).alias("n")).collect()]
+    assert len(sizes) > parts / 2 and max(sizes) < 4 * sum(sizes) / len(sizes)
