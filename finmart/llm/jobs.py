@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from finmart.llm import bpe, language, mixing, quality_rules, repeats, scoring, simhash, token_files, winnowing
+from finmart.llm import bpe, language, mixing, quality_rules, ranking, repeats, resampling, scoring, simhash, token_files, winnowing
 
 BYTE_VOCABULARY = 50_257
 
@@ -70,3 +70,14 @@ def identify_languages(spark: SparkSession, base_dir: str) -> DataFrame:
     docs = table(spark, base_dir, "documents").select("doc_id", "text", "lang", "source")
     judged = language.identify(docs, declared=F.col("lang"), host=F.col("source"))
     return judged.select("row.doc_id", "language", "confidence", "kept")
+
+
+def rank_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best."""
+    return ranking.search(table(spark, base_dir, "documents"), table(spark, base_dir, "benchmark"))
+
+
+def draw_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Weight of every document as an example of the benchmark's language, and the rank of those drawn."""
+    drawn = resampling.resample(table(spark, base_dir, "documents"), table(spark, base_dir, "benchmark"))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")

@@ -102,6 +102,21 @@ def blocks(texts: list[bytes], limit: int = BLOCK_BYTES) -> Iterator[Block]:
         yield block_of(texts[first:], first)
 
 
+#: Turns ASCII letters to lower case and everything that is neither a letter, a digit nor beyond ASCII to spaces.
+TERMS = bytes(b if b >= 128 or chr(b).isalnum() else 32 for b in bytes(range(256)).lower())
+
+
+def term_lists(text: bytes, size: int = 1 << 20) -> Iterator[list[bytes]]:
+    """Runs of letters and digits in a text, in lower case, from some ``size`` bytes at a time."""
+    spaced, start = text.translate(TERMS), 0
+    while start < len(spaced):
+        end = spaced.find(b" ", start + size)
+        end = len(spaced) if end < 0 else end
+        if terms := spaced[start:end].split():
+            yield terms
+        start = end
+
+
 def word_spans(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Starts and ends of all words; ``data`` starts and ends with a separator, as a block does."""
     edges = np.flatnonzero(np.diff(IS_SPACE[data])) + 1
