@@ -39,6 +39,16 @@ def quarter_start(year: str | Column, quarter: str | Column) -> Column:
     return F.make_date(_col(year).cast("int"), q * 3 - 2, F.lit(1))
 
 
+def working_day_number(c: str | Column) -> Column:
+    """How many days from Monday to Friday lie between a fixed Monday and a date, both included.
+
+    The difference of two dates' numbers is the number of working days after the
+    first, up to and including the second.
+    """
+    days = F.datediff(_col(c), F.lit("1970-01-05").cast("date"))
+    return (F.floor(days / 7) * 5 + F.least(F.pmod(days, F.lit(7)) + 1, F.lit(5))).cast("int")
+
+
 def calendar_attributes(full_date: str | Column) -> list[Column]:
     """The date dimension's columns for one day (without ``load_date``)."""
     d = _col(full_date)

@@ -9,8 +9,10 @@ Parameters (load time, as-of date, filters) take their defaults from
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import secrets
+from collections.abc import Mapping, Sequence
 from datetime import date, datetime
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,8 +25,16 @@ from finmart.plans import facts as Fx
 from finmart.plans import history as H
 from finmart.plans import increment as I
 from finmart.plans import kpis as K
+from finmart.plans import ledger_review as LR
 from finmart.plans import models as M
+from finmart.plans import open_items as OI
+from finmart.plans import parties as P
 from finmart.plans import quality as Q
+from finmart.plans import reconciliation as RC
+from finmart.plans import restatement as RS
+from finmart.plans import settlement as ST
+from finmart.plans import sharing as SH
+from finmart.plans import totals as TF
 from finmart.plans import warehouse as W
 from finmart.plans.model import DIMENSIONS, FACTS, FinanceModel
 from finmart.plans.params import DEFAULT_AS_OF, DEFAULT_LOAD_TS, ts_literal
@@ -33,7 +43,7 @@ from finmart.plans import validation as V
 from finmart.plans.outlook import year_end_outlook as year_end
 from finmart.plans.silver import convert_at_daily_rate
 from finmart.plans.staging import text_length_violations
-from finmart.sources.contracts import EXTRACT_CONTRACTS, PAYABLES, RECEIVABLES
+from finmart.sources.contracts import DOCUMENT_CONTRACTS, EXTRACT_CONTRACTS, PAYABLES, RECEIVABLES
 from finmart.sources.extracts import Extracts, read_as_delivered
 from finmart.sources.storage import TableStore, scratch_dir
 from finmart.streaming import jobs as S
@@ -324,6 +334,14 @@ def receivables_by_received_month(spark: SparkSession, base_dir: str, root: str
     return K.receivables_by_received_month(star(spark, base_dir, root, facts=("fact_receivables",)).fact("fact_receivables"))
 
 
+def totals_for_every_filter(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """Cards and totals for every year, quarter and department, to be kept as one small table."""
+    m = star(spark, base_dir, root, facts=tuple(FACTS.values()), dims=("dim_date", "dim_department"))
+    return TF.totals_for_every_filter(
+        m.fact("fact_receivables"), m.fact("fact_payables"), m.fact("fact_expense_claims"), m.fact("fact_ledger"), m.fact("fact_budget"),
+        m.dim("dim_date"), m.dim("dim_department"))
+
+
 def finance_dashboard(spark: SparkSession, base_dir: str, root: str | None = None,
                       views: Mapping[str, K.FilterContext] = DB.DEFAULT_VIEWS) -> DataFrame:
     """All cards and charts under ``views``, from the warehouse at ``root`` (built and stored first if not given)."""
@@ -371,6 +389,57 @@ def year_end_outlook(spark: SparkSession, base_dir: str, root: str | None = None
     return year_end(star(spark, base_dir, root, facts=("fact_budget",)).fact("fact_budget"))
 
 
+def open_ledger_items(spark: SparkSession, base_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    return OI.open_ledger_items(warehouse(spark, base_dir).silver("ledger_entries"), as_of)
+
+
+def similar_party_names(spark: SparkSession, base_dir: str, max_distance: int = 2) -> DataFrame:
+    m = warehouse(spark, base_dir, dims=("dim_vendor", "dim_customer"))
+    return P.similar_party_names(m.dim("dim_vendor"), m.dim("dim_customer"), max_distance)
+
+
+def settlement_curves(spark: SparkSession, base_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    m = model(spark, base_dir)
+    return ST.settlement_curves(m.staged("payables"), m.staged("receivables"), as_of)
+
+
+def working_days_to_settle(spark: SparkSession, base_dir: str) -> DataFrame:
+    m = model(spark, base_dir)
+    return ST.working_days_to_settle(m.staged("payables"), m.staged("receivables"))
+
+
+def distinct_parties_any_period(spark: SparkSession, base_dir: str, periods: Sequence[tuple[date, date]] | None = None) -> DataFrame:
+    """Store a sketch of the parties of each day, then answer ``periods`` from these alone."""
+    m = model(spark, base_dir)
+    sketches = saved(spark, "reports", "daily_parties", P.daily_party_sketches(m.staged("payables"), m.staged("receivables")))
+    return P.parties_in_periods(sketches, periods or P.year_long_periods())
+
+
+def unusual_account_coding(spark: SparkSession, base_dir: str) -> DataFrame:
+    return LR.unusual_account_coding(warehouse(spark, base_dir).silver("ledger_entries"))
+
+
+def ledger_level_shifts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return LR.ledger_level_shifts(model(spark, base_dir).silver("ledger_entries"))
+
+
+def restated_months(spark: SparkSession, base_dir: str, close_days: int = 15) -> DataFrame:
+    m = model(spark, base_dir)
+    return RS.restated_months({c.name: m.raw(c.name) for c in DOCUMENT_CONTRACTS}, m.rates, close_days)
+
+
+@cache
+def session_secret() -> str:
+    """A secret for copies that need no joining with those of other sessions."""
+    return secrets.token_hex(32)
+
+
+def publish_shareable_copy(spark: SparkSession, base_dir: str, root: str | None = None, secret: str | None = None) -> DataFrame:
+    """Write copies of the silver layer without names and free text to ``root`` (a new folder if not given)."""
+    store = TableStore(spark, root or scratch_dir(spark, "shareable"))
+    return SH.publish_shareable_copy(model(spark, base_dir).silver_all, store, secret or session_secret())
+
+
 # --- profiling, checks and reconciliation -----------------------------------
 
 def validate_extract_files(spark: SparkSession, base_dir: str, fmt: str = "parquet", root: str | None = None) -> DataFrame:
@@ -461,6 +530,15 @@ def reconcile_layers(spark: SparkSession, base_dir: str) -> DataFrame:
     return Q.reconcile_layers(m.staged_all, m.silver_all)
 
 
+def reconcile_layer_contents(spark: SparkSession, base_dir: str, root: str | None = None, cut: datetime = datetime(2026, 1, 1)) -> DataFrame:
+    """Store the silver layer of what was extracted before ``cut`` at ``root``, then find what differs from all extracts."""
+    raw, store = Extracts(spark, base_dir), TableStore(spark, root or scratch_dir(spark, "silver"))
+    early = {c.name: getattr(raw, c.name).where(F.col("extracted_at") < ts_literal(cut)) for c in EXTRACT_CONTRACTS}
+    before = FinanceModel(early | {"fx_rates": raw.fx_rates})
+    stored = {name: store.write_then_read("silver", name, df) for name, df in before.silver_all.items()}
+    return RC.layer_differences(stored, warehouse(spark, base_dir).silver_all)
+
+
 def warehouse_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     m = warehouse(spark, base_dir, facts=("fact_budget", "fact_expense_claims", "fact_ledger", "fact_payables", "fact_receivables",), dims=("dim_date", "dim_currency", "dim_vendor", "dim_customer", "dim_employee", "dim_department", "dim_account", "dim_expense_category", "dim_cost_center", "dim_payment_status",))
     tables = {name: m.dim(q) for name, q in DIMENSIONS.items()}

@@ -121,6 +121,14 @@ SELECT fiscal_year, dept, quarter, budget_usd, forecast_usd, actual_usd, varianc
 FROM budget_forecast
 """
 
+SILVER_SQL = {
+    "payables": SILVER_PAYABLES_SQL,
+    "receivables": SILVER_RECEIVABLES_SQL,
+    "expense_claims": SILVER_EXPENSE_CLAIMS_SQL,
+    "ledger_entries": SILVER_LEDGER_SQL,
+    "budget_forecast": SILVER_BUDGET_SQL,
+}
+
 EXCHANGE_RATE_TABLE_SQL = """
 SELECT currency, CAST(rate_to_usd AS DECIMAL(10,4)) AS rate_to_usd FROM fx_rates
 """

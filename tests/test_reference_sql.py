@@ -3,7 +3,9 @@
 import pytest
 
 from finmart import jobs
-from finmart.plans import analysis, dimensions, facts, kpis, quality, silver, staging, validation
+from finmart.plans import (
+    analysis, dimensions, facts, kpis, ledger_review, open_items, parties, quality, reconciliation, restatement, settlement, silver,
+    staging, totals, validation)
 from oracle import assert_same, assert_same_cols
 
 EXACT = [
@@ -73,6 +75,14 @@ EXACT = [
     ("trial_balance", analysis.TRIAL_BALANCE_SQL),
     ("working_capital_by_month", analysis.WORKING_CAPITAL_SQL),
     ("validate_extract_files", validation.VALIDATE_FILES_SQL),
+    ("open_ledger_items", open_items.OPEN_LEDGER_ITEMS_SQL),
+    ("similar_party_names", parties.SIMILAR_PARTY_NAMES_SQL),
+    ("settlement_curves", settlement.SETTLEMENT_CURVES_SQL),
+    ("working_days_to_settle", settlement.WORKING_DAYS_SQL),
+    ("reconcile_layer_contents", reconciliation.LAYER_DIFFERENCES_SQL),
+    ("totals_for_every_filter", totals.TOTALS_FOR_EVERY_FILTER_SQL),
+    ("unusual_account_coding", ledger_review.UNUSUAL_CODING_SQL),
+    ("restated_months", restatement.RESTATED_MONTHS_SQL),
     ("open_payables_by_quarter", kpis.OPEN_PAYABLES_BY_QUARTER_SQL),
     ("receivables_aging", kpis.RECEIVABLES_AGING_SQL),
     ("payables_aging", kpis.PAYABLES_AGING_SQL),
