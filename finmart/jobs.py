@@ -94,9 +94,11 @@ def saved(spark: SparkSession, layer: str, name: str, df: DataFrame) -> DataFram
 def saved_fact(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Build and store a fact, and beside it the rows in quarantine."""
     m = warehouse(spark, base_dir, facts=(name,))
-    fact, store = m.fact(name), TableStore(spark, scratch_dir(spark, name))
-    store.write_table(m.fact_parts(name).quarantined_rows, "reports", f"quarantine_{name}")
-    return store.write_then_read("dw", name, fact)
+    parts, store = m.fact_parts(name), TableStore(spark, scratch_dir(spark, name))
+    with parts.looked_up_once():
+        store.write_table(m.fact(name), "dw", name)
+        store.write_table(parts.quarantined_rows, "reports", f"quarantine_{name}")
+    return store.read_table("dw", name)
 
 
 def warehouse(spark: SparkSession, base_dir: str, facts: tuple[str, ...] = (), dims: tuple[str, ...] = (),

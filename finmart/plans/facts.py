@@ -18,9 +18,12 @@ date of the silver tables by construction, so a calendar lookup cannot fail.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 from datetime import datetime
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -64,9 +67,11 @@ class FactParts:
     """The three outcomes of a fact build, plus the rules the fact must pass.
 
     ``fact`` is unchecked; :meth:`checked` returns it only when no rule has
-    violations.  ``quarantined_rows`` are whole fact rows with the reason.
+    violations.  ``quarantined_rows`` are whole fact rows with the reason.  All
+    outcomes are read from ``judged``, the rows after all lookups.
     """
 
+    judged: DataFrame
     fact: DataFrame
     quarantine: DataFrame
     dropped: DataFrame
@@ -78,6 +83,15 @@ class FactParts:
             require_empty(violations, message)
         return self.fact
 
+    @contextmanager
+    def looked_up_once(self) -> Iterator[None]:
+        """While this lasts, the lookups run once for all outcomes; rows of a lost executor are looked up again."""
+        self.judged.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            yield
+        finally:
+            self.judged.unpersist()
+
 
 def member_index(dim: DataFrame, name_col: str, key: str, where: Column | None = None) -> DataFrame:
     """Dimension rows as a lookup table on the member's folded name."""
@@ -116,20 +130,19 @@ def build_fact(
         miss = F.col(m).isNull()
         null_measure = F.when(miss, F.lit(f"{m} is NULL")) if null_measure is None else null_measure.when(
             miss, F.lit(f"{m} is NULL"))
-    df = df.withColumn("_drop_reason", reason if reason is not None else F.lit(None).cast("string"))
-    df = df.withColumn("_quarantine_reason",
-                       null_measure if null_measure is not None else F.lit(None).cast("string"))
-    kept = df.where(F.col("_drop_reason").isNull())
-    fact = kept.where(F.col("_quarantine_reason").isNull()).select(*output)
-    quarantine = kept.where(F.col("_quarantine_reason").isNotNull()).select(
-        F.col(id_col).alias("doc_id"), F.col("_quarantine_reason").alias("reason"))
-    dropped = df.where(F.col("_drop_reason").isNotNull()).select(
-        F.col(id_col).alias("doc_id"), F.col("_drop_reason").alias("reason"))
-    quarantined_rows = kept.where(F.col("_quarantine_reason").isNotNull()).select(
-        *output, F.col("_quarantine_reason").alias("quarantine_reason"))
+    nothing = F.lit(None).cast("string")
+    judged = df.select(*output, F.col(id_col).alias("_doc_id"), (nothing if reason is None else reason).alias("_drop_reason"),
+                       (nothing if null_measure is None else null_measure).alias("_quarantine_reason"))
+    columns = judged.columns[:-3]
+    kept = judged.where(F.col("_drop_reason").isNull())
+    fact = kept.where(F.col("_quarantine_reason").isNull()).select(*columns)
+    incomplete = kept.where(F.col("_quarantine_reason").isNotNull())
+    quarantine = incomplete.select(F.col("_doc_id").alias("doc_id"), F.col("_quarantine_reason").alias("reason"))
+    quarantined_rows = incomplete.select(*columns, F.col("_quarantine_reason").alias("quarantine_reason"))
+    dropped = judged.where(F.col("_drop_reason").isNotNull()).select(F.col("_doc_id").alias("doc_id"), F.col("_drop_reason").alias("reason"))
     # Document ids are unique in silver, so a fact row can only double by a member given twice.
     repeated = union_all(check_unique(lk.members, ["_member"]).where("_member is not null").select("occurrences") for lk in lookups)
-    return FactParts(fact, quarantine, dropped, quarantined_rows, [(repeated, f"{key_col}: a dimension member occurs twice")])
+    return FactParts(judged, fact, quarantine, dropped, quarantined_rows, [(repeated, f"{key_col}: a dimension member occurs twice")])
 
 
 def _lineage(source: str, load_ts: datetime) -> list[Column]:

@@ -24,6 +24,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import ExitStack
 from datetime import datetime
 from uuid import uuid4
 
@@ -114,23 +115,26 @@ def build_warehouse(spark: SparkSession, raw, root: str, load_ts: datetime = DEF
     run_concurrently({q: (lambda q=q: model.dim(q)) for q in DIMENSIONS.values()}, threads)
     dims = {name: model.dim(q) for name, q in DIMENSIONS.items()}
 
-    # 5: facts
-    run_concurrently({q: (lambda q=q: model.fact(q)) for q in FACTS.values()}, threads)
-    facts = {name: model.fact(q) for name, q in FACTS.items()}
-
-    # 6: checks, reconciliation, quality log
-    run_concurrently({
-        **{f"quarantine_{q}": report(f"quarantine_{q}", model.fact_parts(q).quarantined_rows) for q in FACTS.values()},
-        "fact_dropped_rows": report("fact_dropped_rows",
-                                    Q.fact_dropped_rows({name: model.fact_parts(q) for name, q in FACTS.items()})),
-        "fact_required": report("fact_required", Q.check_fact_required(facts)),
-        "fact_unique": report("fact_unique", Q.check_fact_unique(facts)),
-        "foreign_keys": report("foreign_keys", Q.check_foreign_keys(facts, dims)),
-        "reconcile_layers": report("reconcile_layers", Q.reconcile_layers(staged, silver)),
-        "warehouse_counts": report("warehouse_counts", Q.warehouse_counts({**dims, **facts})),
-        "quality_log": lambda: Q.append_quality_log(spark, log,
-                                                    Q.balance_issue(silver["ledger_entries"], load_ts)),
-    }, threads)
+    with ExitStack() as lookups:
+        parts = {name: model.fact_parts(q) for name, q in FACTS.items()}
+        for p in parts.values():
+            lookups.enter_context(p.looked_up_once())
+
+        # 5: facts
+        run_concurrently({q: (lambda q=q: model.fact(q)) for q in FACTS.values()}, threads)
+        facts = {name: model.fact(q) for name, q in FACTS.items()}
+
+        # 6: checks, reconciliation, quality log
+        run_concurrently({
+            **{f"quarantine_{q}": report(f"quarantine_{q}", parts[name].quarantined_rows) for name, q in FACTS.items()},
+            "fact_dropped_rows": report("fact_dropped_rows", Q.fact_dropped_rows(parts)),
+            "fact_required": report("fact_required", Q.check_fact_required(facts)),
+            "fact_unique": report("fact_unique", Q.check_fact_unique(facts)),
+            "foreign_keys": report("foreign_keys", Q.check_foreign_keys(facts, dims)),
+            "reconcile_layers": report("reconcile_layers", Q.reconcile_layers(staged, silver)),
+            "warehouse_counts": report("warehouse_counts", Q.warehouse_counts({**dims, **facts})),
+            "quality_log": lambda: Q.append_quality_log(spark, log, Q.balance_issue(silver["ledger_entries"], load_ts)),
+        }, threads)
     record_build(spark, root, build)
 
     tables = {f"{layer}/{name}": store.read_table(layer, name) for layer, name in written}
