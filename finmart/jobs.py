@@ -124,24 +124,32 @@ def star(spark: SparkSession, base_dir: str, root: str | None, facts: tuple[str,
 
 # --- staging -----------------------------------------------------------------
 
+def saved_staging(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+    """Store a staging table, and beside it the report of values longer than their declared columns."""
+    store = TableStore(spark, scratch_dir(spark, name))
+    staged = store.write_then_read("staging", name, model(spark, base_dir).staged(name))
+    store.write_table(text_length_violations({name: staged}), "reports", f"text_lengths_{name}")
+    return staged
+
+
 def stage_payables(spark: SparkSession, base_dir: str) -> DataFrame:
-    return saved(spark, "staging", "payables", model(spark, base_dir).staged("payables"))
+    return saved_staging(spark, base_dir, "payables")
 
 
 def stage_receivables(spark: SparkSession, base_dir: str) -> DataFrame:
-    return saved(spark, "staging", "receivables", model(spark, base_dir).staged("receivables"))
+    return saved_staging(spark, base_dir, "receivables")
 
 
 def stage_expense_claims(spark: SparkSession, base_dir: str) -> DataFrame:
-    return saved(spark, "staging", "expense_claims", model(spark, base_dir).staged("expense_claims"))
+    return saved_staging(spark, base_dir, "expense_claims")
 
 
 def stage_ledger_entries(spark: SparkSession, base_dir: str) -> DataFrame:
-    return saved(spark, "staging", "ledger_entries", model(spark, base_dir).staged("ledger_entries"))
+    return saved_staging(spark, base_dir, "ledger_entries")
 
 
 def stage_budget_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
-    return saved(spark, "staging", "budget_forecast", model(spark, base_dir).staged("budget_forecast"))
+    return saved_staging(spark, base_dir, "budget_forecast")
 
 
 def check_text_lengths(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -370,7 +378,7 @@ def department_spend_vs_budget(spark: SparkSession, base_dir: str, root: str | N
 
 
 def explain_ledger_imbalance(spark: SparkSession, base_dir: str) -> DataFrame:
-    return A.unmatched_ledger_lines(warehouse(spark, base_dir).silver("ledger_entries"))
+    return A.ledger_imbalance(warehouse(spark, base_dir).silver("ledger_entries"))
 
 
 def fx_revaluation(spark: SparkSession, base_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:

@@ -103,6 +103,12 @@ def unmatched_ledger_lines(ledger: DataFrame) -> DataFrame:
         "gl_id")
 
 
+def ledger_imbalance(ledger: DataFrame) -> DataFrame:
+    """One row per date and amount whose debit and credit lines don't pair off, with the ids of the larger side."""
+    keys = ["txn_date", "amount_usd", "debit_lines", "credit_lines", "difference_usd"]
+    return unmatched_ledger_lines(ledger).groupBy(*keys).agg(F.sort_array(F.collect_list("gl_id")).alias("gl_ids"))
+
+
 def fx_revaluation(payables: DataFrame, receivables: DataFrame, fx_daily: DataFrame, as_of: date) -> DataFrame:
     """Unrealised exchange gain or loss on invoices open at ``as_of``, per side and currency."""
     day = date_literal(as_of)
@@ -226,14 +232,14 @@ SELECT department_name, y AS fiscal_year, qu AS fiscal_quarter, s AS debit_usd,
 FROM q JOIN ({DIM_DEPARTMENT_SQL}) ON k = department_key
 """
 
-UNMATCHED_LEDGER_LINES_SQL = f"""
+LEDGER_IMBALANCE_SQL = f"""
 WITH l AS (SELECT gl_id, txn_date, coalesce(debit_usd, 0) - coalesce(credit_usd, 0) AS net FROM ({SILVER_LEDGER_SQL})),
 g AS (SELECT gl_id, txn_date, net, CAST(abs(net) AS DECIMAL(19,2)) AS amount_usd,
              count(*) FILTER (WHERE net > 0) OVER p AS debit_lines, count(*) FILTER (WHERE net < 0) OVER p AS credit_lines
       FROM l WHERE net <> 0 WINDOW p AS (PARTITION BY txn_date, abs(net)))
 SELECT txn_date, amount_usd, debit_lines, credit_lines,
-       CAST((debit_lines - credit_lines) * amount_usd AS DECIMAL(29,2)) AS difference_usd, gl_id
-FROM g WHERE debit_lines <> credit_lines AND (net > 0) = (debit_lines > credit_lines)
+       CAST((debit_lines - credit_lines) * amount_usd AS DECIMAL(29,2)) AS difference_usd, list_sort(list(gl_id)) AS gl_ids
+FROM g WHERE debit_lines <> credit_lines AND (net > 0) = (debit_lines > credit_lines) GROUP BY ALL
 """
 
 # Open at 2026-06-30, the packaged date.

@@ -126,10 +126,10 @@ PERCENTILE_ACCURACY = 10_000
 
 def _robust_stats(rows: DataFrame, keys: list[str], prefix: str) -> DataFrame:
     med = rows.groupBy(*keys).agg(
-        F.percentile_approx("amount_usd", 0.5, PERCENTILE_ACCURACY).alias(f"{prefix}_median"),
+        F.percentile_approx("_size", 0.5, PERCENTILE_ACCURACY).alias(f"{prefix}_median"),
         F.count(F.lit(1)).alias(f"{prefix}_n"))
     dev = rows.join(med, keys).groupBy(*keys).agg(
-        F.percentile_approx(F.abs(F.col("amount_usd") - F.col(f"{prefix}_median")), 0.5, PERCENTILE_ACCURACY)
+        F.percentile_approx(F.abs(F.col("_size") - F.col(f"{prefix}_median")), 0.5, PERCENTILE_ACCURACY)
         .alias(f"{prefix}_mad"))
     return med.join(dev, keys)
 
@@ -137,7 +137,8 @@ def _robust_stats(rows: DataFrame, keys: list[str], prefix: str) -> DataFrame:
 def expense_anomalies(silver_expense_claims: DataFrame) -> DataFrame:
     """Usual claim amount per employee and category, and claims far from it.
 
-    Typical amount = median, spread = median absolute deviation; those of the
+    Amounts have long tails, so their logarithms are compared (refunds keep their
+    sign).  Typical amount = median, spread = median absolute deviation; those of the
     (employee, category) group and of the category are averaged, the group's
     weighing more the more claims it has.  A claim is unusual when its robust
     z-score ``0.6745 x (amount - typical) / spread`` exceeds 3.5 in absolute
@@ -145,8 +146,10 @@ def expense_anomalies(silver_expense_claims: DataFrame) -> DataFrame:
     without a category form one of their own, and those without an amount are
     never unusual.
     """
-    rows = silver_expense_claims.withColumn("_employee", F.coalesce(fold_trimmed("employee_id"), F.lit(""))).withColumn(
-        "_category", F.coalesce(fold("category"), F.lit("")))
+    amount = F.col("amount_usd").cast("double")
+    rows = silver_expense_claims.withColumns({
+        "_employee": F.coalesce(fold_trimmed("employee_id"), F.lit("")), "_category": F.coalesce(fold("category"), F.lit("")),
+        "_size": F.signum(amount) * F.log1p(F.abs(amount))})
     known = rows.where(F.col("amount_usd").isNotNull())
     group = _robust_stats(known.where("_employee <> ''"), ["_employee", "_category"], "g")
     category = _robust_stats(known, ["_category"], "c")
@@ -154,14 +157,14 @@ def expense_anomalies(silver_expense_claims: DataFrame) -> DataFrame:
     own = F.coalesce("g_n", F.lit(0)) / (F.coalesce("g_n", F.lit(0)) + F.lit(CATEGORY_WEIGHT))
 
     def blended(stat: str):
-        common = F.col(f"c_{stat}").cast("double")
-        return own * F.coalesce(F.col(f"g_{stat}").cast("double"), common) + (1 - own) * common
+        common = F.col(f"c_{stat}")
+        return own * F.coalesce(F.col(f"g_{stat}"), common) + (1 - own) * common
 
     typical, spread = blended("median"), blended("mad")
-    z = F.lit(MAD_SCALE) * (F.col("amount_usd").cast("double") - typical) / F.when(spread > 0, spread)
+    z = F.lit(MAD_SCALE) * (F.col("_size") - typical) / F.when(spread > 0, spread)
     return joined.select(
         "claim_id", "employee_id", "category", "amount_usd",
-        F.round(typical, 2).cast(TOTAL).alias("typical_usd"), F.round(z, 4).alias("robust_z"),
+        F.round(F.signum(typical) * F.expm1(F.abs(typical)), 2).cast(TOTAL).alias("typical_usd"), F.round(z, 4).alias("robust_z"),
         F.coalesce(F.abs(z) > ANOMALY_Z, F.lit(False)).alias("is_anomaly"))
 
 

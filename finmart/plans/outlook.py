@@ -7,9 +7,12 @@ from pyspark.sql import functions as F
 
 from finmart.plans.kpis import key_quarter, key_year
 
-#: How far a department's own history may move its prediction from the common level, so
+#: How far a department's own median may move its prediction from the common level, so
 #: that a single wrong actual can't shift a prediction by a tenth.
 OWN_LEVEL = 0.04
+#: With so many closed quarters, a prediction also keeps within the middle half of the
+#: department's own shares, which one wrong actual hardly moves.
+ENOUGH_QUARTERS = 8
 SHOWN_CLOSED_QUARTERS = 4
 PERCENTILE_ACCURACY = 10_000
 
@@ -20,7 +23,8 @@ def year_end_outlook(fact_bf: DataFrame) -> DataFrame:
     A quarter is closed once any department has an actual for it.  The prediction
     is the quarter's budget times the usual share of budgets that was spent: the
     median over all departments and earlier quarters, moved a little by the
-    department's own median.  Without any history the budget itself is expected.
+    department's own median, and as far as needed to be usual for a department that
+    has enough closed quarters.  Without any history the budget itself is expected.
     """
     year, quarter = key_year("budget_date_key"), key_quarter("budget_date_key")
     rows = fact_bf.select("department_key", "department_name", year.cast("smallint").alias("fiscal_year"),
@@ -38,10 +42,13 @@ def year_end_outlook(fact_bf: DataFrame) -> DataFrame:
         F.explode(F.filter("_shown", lambda q: q > F.col("_at"))).alias("_at"))
     usual = F.percentile_approx("_spent", 0.5, PERCENTILE_ACCURACY)
     common = history.groupBy("_at").agg(usual.alias("_common"))
-    own = history.groupBy("_at", "department_key").agg(usual.alias("_own"))
+    own = history.groupBy("_at", "department_key").agg(
+        usual.alias("_own"), F.percentile_approx("_spent", [0.25, 0.75], PERCENTILE_ACCURACY).alias("_middle"), F.count("_spent").alias("_quarters"))
     level = F.when(F.col("_common") > 0, F.col("_own") / F.col("_common"))
     level = F.greatest(F.lit(1 - OWN_LEVEL), F.least(F.lit(1 + OWN_LEVEL), F.coalesce(level, F.lit(1.0))))
-    expected = F.col("budget_usd").cast("double") * F.coalesce("_common", F.lit(1.0)) * level
+    share = F.coalesce("_common", F.lit(1.0)) * level
+    usual_here = F.greatest(F.col("_middle")[0], F.least(F.col("_middle")[1], share))
+    expected = F.col("budget_usd").cast("double") * F.when(F.col("_quarters") >= ENOUGH_QUARTERS, usual_here).otherwise(share)
     return shown.join(common, "_at", "left").join(own, ["_at", "department_key"], "left").select(
         "department_name", "fiscal_year", "fiscal_quarter", "budget_usd",
         F.coalesce("_closed", F.lit(False)).alias("is_closed"), expected.alias("expected_usd"))

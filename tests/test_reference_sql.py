@@ -70,7 +70,7 @@ EXACT = [
     ("currency_exposure", analysis.CURRENCY_EXPOSURE_SQL),
     ("vendor_payment_terms_compliance", analysis.PAYMENT_TERMS_COMPLIANCE_SQL),
     ("department_spend_vs_budget", analysis.DEPARTMENT_SPEND_SQL),
-    ("explain_ledger_imbalance", analysis.UNMATCHED_LEDGER_LINES_SQL),
+    ("explain_ledger_imbalance", analysis.LEDGER_IMBALANCE_SQL),
     ("fx_revaluation", analysis.FX_REVALUATION_SQL),
     ("trial_balance", analysis.TRIAL_BALANCE_SQL),
     ("working_capital_by_month", analysis.WORKING_CAPITAL_SQL),

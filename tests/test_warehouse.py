@@ -268,6 +268,14 @@ def test_outlook_shrugs_off_one_wrong_actual(spark):
     assert all(abs(seen[1][k] / v - 1) < 0.1 for k, v in seen[0].items())
 
 
+def test_outlook_expects_a_steady_overspender_to_go_on(spark):
+    # made-up budgets: one of ten departments spends half as much again as it may
+    rows = [(year, f"Dept {i}", q, D("1000.00"), None, None if (year, q) > (2024, 2) else D(1500 + q if i == 3 else 880 + 4 * i + q), None, None, "bf1.xlsx", T0)
+            for i in range(10) for year in (2022, 2023, 2024) for q in (1, 2, 3, 4)]
+    found = year_end_outlook(golden(spark, budget_forecast=rows).fact("fact_budget")).where("fiscal_year = 2024 and fiscal_quarter > 2").collect()
+    assert all(abs(r.expected_usd - (1502 if r.department_name == "Dept 3" else 900)) < 40 for r in found) and len(found) == 20
+
+
 def test_cash_forecast_counts_the_time_already_waited(spark):
     # made-up receivables: half of the settled ones took 10 days, half took 40
     def row(i, invoiced, received, due=None):
