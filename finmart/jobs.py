@@ -46,6 +46,7 @@ from finmart.plans.staging import text_length_violations
 from finmart.sources.contracts import DOCUMENT_CONTRACTS, EXTRACT_CONTRACTS, PAYABLES, RECEIVABLES
 from finmart.sources.extracts import Extracts, read_as_delivered
 from finmart.sources.storage import TableStore, scratch_dir
+from finmart.streaming import alerts as AL
 from finmart.streaming import jobs as S
 
 
@@ -642,6 +643,11 @@ def stream_open_receivables(spark: SparkSession, base_dir: str) -> DataFrame:
     return S.stream_open_receivables(spark, f"{base_dir}/receivables.parquet*", rates, f"{root}/state", f"{root}/checkpoint")
 
 
+def stream_overdue_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
+    root = scratch_dir(spark, "overdue-stream")
+    return AL.stream_overdue_alerts(spark, f"{base_dir}/receivables.parquet*", f"{root}/state", f"{root}/checkpoint")
+
+
 # --- learned measures ----------------------------------------------------------
 
 def late_receipt_model(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -83,6 +83,7 @@ EXACT = [
     ("totals_for_every_filter", totals.TOTALS_FOR_EVERY_FILTER_SQL),
     ("unusual_account_coding", ledger_review.UNUSUAL_CODING_SQL),
     ("restated_months", restatement.RESTATED_MONTHS_SQL),
+    ("stream_overdue_alerts", alerts.OVERDUE_ALERTS_SQL),
     ("open_payables_by_quarter", kpis.OPEN_PAYABLES_BY_QUARTER_SQL),
     ("receivables_aging", kpis.RECEIVABLES_AGING_SQL),
     ("payables_aging", kpis.PAYABLES_AGING_SQL),
