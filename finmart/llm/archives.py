@@ -110,17 +110,21 @@ def write_warc(arcs: DataFrame, path: str, key_col: str, min_repeated: int = 0,
     """Convert rows of ARC contents to WARC files at ``path``.
 
     Of records with equal payloads of ``min_repeated`` bytes or more, the one
-with the largest key stays whole and the others refer to it.  Each file is
-    compressed as a whole; ``compression`` "none" leaves it plain.
+    with the largest key stays whole and the others refer to it, copies of its own
+    row included.  Each file is compressed as a whole; ``compression`` "none" leaves
+    it plain.  ``arcs`` must give its rows in the same order each time, as stored
+    tables do.
     """
-    records = converted(arcs, key_col)
-    marks = stored(records.select("key", "record_id", "digest", "payload_bytes", F.octet_length("head").alias("head_bytes")), "payloads")
+    records = converted(arcs, key_col).withColumn("number", F.monotonically_increasing_id())
+    marks = stored(records.select("key", "record_id", "number", "digest", "payload_bytes", F.octet_length("head").alias("head_bytes")), "payloads")
     size = marks.agg(F.avg(F.col("payload_bytes") + F.col("head_bytes") + 600)).first()[0] or 1
     repeated = (
         marks.where(F.col("payload_bytes") >= min_repeated).groupBy(F.col("digest").alias("_digest"))
-        .agg(F.max(F.struct("key", "record_id")).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1"))
+        .agg(F.max(F.struct("key", "record_id", "number")).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1"))
     joined = records.join(repeated, F.col("digest") == F.col("_digest"), "left")
-    revisit = F.coalesce(F.col("first.record_id") != F.col("record_id"), F.lit(False))
+    revisit = F.coalesce(F.col("first.number") != F.col("number"), F.lit(False))
+    # Copies of a row come to the same id; a revisit's own number tells them apart.
+    own = F.regexp_replace(F.md5(F.concat_ws(" ", "record_id", "number")), "(.{8})(.{4})(.{4})(.{4})(.{12})", "<urn:uuid:$1-$2-$3-$4-$5>")
 
     def field(name: str, value) -> F.Column:
         return F.concat(F.lit(f"{name}: "), value.cast("string"))
@@ -130,7 +134,7 @@ with the largest key stays whole and the others refer to it.  Each file is
     head = F.concat_ws(
         "\r\n", F.lit("WARC/1.1"),
         field("WARC-Type", F.when(revisit, "revisit").otherwise(F.col("type"))),
-        field("WARC-Record-ID", F.col("record_id")),
+        field("WARC-Record-ID", F.when(revisit, own).otherwise(F.col("record_id"))),
         field("WARC-Date", F.col("date")),
         field("WARC-Target-URI", F.col("uri")),
         field("WARC-IP-Address", F.col("ip")),

@@ -17,8 +17,9 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from finmart.llm.tables import stored
+from finmart.llm.tables import schema_with, stored
 from finmart.llm.text import as_bytes, blocks
 
 PART_BYTES = 16 << 20
@@ -27,7 +28,7 @@ PART_BYTES = 16 << 20
 def grouped(docs: DataFrame, id_col: str, text_col: str, carried: Column, block_bytes: int) -> DataFrame:
     """``block, ids, carried, sizes, text``: documents in stored blocks of whole texts."""
     chosen = docs.select(F.col(id_col).cast("long").alias("_id"), F.col(text_col).alias("_text"), carried.alias("_carried"))
-    kind = chosen.schema["_carried"].dataType.simpleString()
+    kind = T.ArrayType(chosen.schema["_carried"].dataType)
 
     def group(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 32
@@ -44,7 +45,7 @@ def grouped(docs: DataFrame, id_col: str, text_col: str, carried: Column, block_
                 number += 1
 
     return stored(chosen.mapInArrow(
-        group, f"block bigint, ids array<bigint>, carried array<{kind}>, sizes array<bigint>, text binary"), "text-blocks")
+        group, schema_with("block bigint, ids array<bigint>, carried int, sizes array<bigint>, text binary", carried=kind)), "text-blocks")
 
 
 def texts_of(sizes: list[int], text: bytes) -> list[bytes]:

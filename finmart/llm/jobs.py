@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from finmart.llm import bpe, language, mixing, quality_rules, ranking, repeats, resampling, scoring, simhash, token_files, winnowing
+from finmart.llm import bpe, language, mixing, quality_rules, ranking, repeats, resampling, scoring, simhash, token_files, url_filter, winnowing
 
 BYTE_VOCABULARY = 50_257
 
@@ -66,10 +66,20 @@ def remove_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def identify_languages(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Language of every document by its text, its declared language and its source."""
-    docs = table(spark, base_dir, "documents").select("doc_id", "text", "lang", "source")
-    judged = language.identify(docs, declared=F.col("lang"), host=F.col("source"))
-    return judged.select("row.doc_id", "language", "confidence", "kept")
+    """Language of every document and every page.
+
+    The labelled documents teach what each language looks like.  Documents have their
+    source as host; pages have their address and the language that they declare.
+    """
+    none = F.lit(None).cast("string")
+    docs = table(spark, base_dir, "documents").select(
+        "doc_id", F.lit(None).cast("long").alias("page_id"), "text", "lang", none.alias("declared"), none.alias("suffix"), F.col("source").alias("host"))
+    html, host = F.col("html"), url_filter.host_of(F.col("url"))
+    pages = table(spark, base_dir, "pages").select(
+        F.lit(None).cast("long").alias("doc_id"), "page_id", language.visible_text(html).alias("text"), none.alias("lang"),
+        language.declared_in(html).alias("declared"), language.suffix_of(host).alias("suffix"), F.nullif(host, F.lit("")).alias("host"))
+    judged = language.identify(docs.unionByName(pages), declared=F.col("declared"), suffix=F.col("suffix"), host=F.col("host"))
+    return judged.select("row.doc_id", "row.page_id", "language", "confidence", "kept")
 
 
 def rank_documents(spark: SparkSession, base_dir: str) -> DataFrame:

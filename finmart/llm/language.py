@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from finmart.llm.quality_rules import let
-from finmart.llm.tables import stored
+from finmart.llm.tables import schema_with, stored, unused_name
 from finmart.llm.text import LOWER, Block, as_bytes, blocks
 
 GRAMS = 1 << 16
@@ -101,7 +101,7 @@ def train(docs: DataFrame, text_col: str, label_col: str, max_documents: int) ->
 def text_likelihoods(docs: DataFrame, text_col: str, weights: np.ndarray) -> DataFrame:
     """``docs`` in a struct ``row``, with ``letters`` and ``grams`` (trigrams) found, and ``says``: log-likelihood by row of ``weights``."""
     rows = docs.select(F.struct("*").alias("row"), F.col(text_col).alias("text"))
-    kind = rows.schema["row"].dataType.simpleString()
+    kind = rows.schema["row"].dataType
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -120,7 +120,7 @@ def text_likelihoods(docs: DataFrame, text_col: str, weights: np.ndarray) -> Dat
             counts = [pa.array(np.concatenate(x) if x else [], pa.int64()) for x in (letters, grams)]
             yield pa.record_batch([batch.column(0), *counts, pa.array(list(found), pa.list_(pa.float64()))], names=["row", "letters", "grams", "says"])
 
-    return rows.mapInArrow(judge, f"row {kind}, letters bigint, grams bigint, says array<double>")
+    return rows.mapInArrow(judge, schema_with("row int, letters bigint, grams bigint, says array<double>", row=kind))
 
 
 def _normal(logs: Column) -> Column:
@@ -158,9 +158,10 @@ def identify(
     # The last class is for texts in none of the languages.
     each = range(len(weights))
     evidence = {"declared": declared, "suffix": suffix, "host": host}
-    marked = docs.select("*", F.struct(*[(none if e is None else e.cast("string")).alias(n) for n, e in evidence.items()]).alias("_evidence"))
+    extra = unused_name(docs, "_evidence")
+    marked = docs.select("*", F.struct(*[(none if e is None else e.cast("string")).alias(n) for n, e in evidence.items()]).alias(extra))
     judged = stored(text_likelihoods(marked, text_col, weights), "text-likelihoods").select(
-        F.col("row").dropFields("_evidence").alias("row"), "letters", "grams", "says", "row._evidence.*")
+        F.col("row").dropFields(extra).alias("row"), "letters", "grams", "says", f"row.{extra}.*")
     soft = judged.select(*evidence, _normal(F.col("says")).alias("p")).where("grams > 0")
     sums = [F.sum(F.get("p", F.lit(i))).alias(f"n{i}") for i in each]
     totals = soft.agg(*[F.coalesce(s, F.lit(0.0)).alias(f"n{i}") for i, s in enumerate(sums)]).first()
@@ -197,3 +198,19 @@ def identify(
     return fused.select("row", told.alias("told"), _normal(logs).alias("posterior")).select("row", "told", best.alias("best")).select(
         "row", F.when(F.col("told"), F.col("best.language")).alias("language"), F.when(F.col("told"), F.col("best.p")).alias("confidence"),
         (F.col("told") & (F.col("best.p") >= min_confidence)).alias("kept"))
+
+
+def declared_in(html: Column) -> Column:
+    """The language that a page declares for itself, without its region; null if it doesn't."""
+    found = F.regexp_extract(html, r"""(?is)<html[^>]*?\slang\s*=\s*["']?([a-z]{2,3})\b""", 1)
+    return F.lower(F.nullif(found, F.lit("")))
+
+
+def visible_text(html: Column) -> Column:
+    """What a page says, without scripts, styles, comments and tags."""
+    return F.regexp_replace(html, r"(?is)<(script|style)\b.*?</\1\s*>|<!--.*?-->|<[^>]*>", " ")
+
+
+def suffix_of(host: Column) -> Column:
+    """The last label of a host name; null for a host without one."""
+    return F.nullif(F.regexp_extract(host, r"\.([^.]+)$", 1), F.lit(""))

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from finmart.llm.exchange import cut_by_hash, grouped, joined_answers, parts_for, texts_of, with_answers
-from finmart.llm.tables import stored
+from finmart.llm.tables import schema_with, stored
 from finmart.llm.text import Block, block_of, mix64
 from finmart.llm.winnowing import gram_hashes, window_minima
 
@@ -254,7 +254,7 @@ def without_repeats(
     shared = stored(_shared_anchors(blocked, parts, length, k), "anchors")
     rows = stored(_rows_to_compare(blocked, shared, parts, length, k), "anchor-rows")
     answers = stored(_compared(rows, parts, length, k), "repeats").unionByName(rows.where("part < 0").select("part", "block", F.col("rows").alias("answer")))
-    kind = blocked.schema["carried"].dataType.elementType.simpleString()
+    kind = blocked.schema["carried"].dataType.elementType
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -289,5 +289,5 @@ def without_repeats(
                     names=["_id", "_carried", "n_bytes", "n_removed", "n_spans", "kept"])
 
     cleaned = with_answers(blocked, answers).select("ids", "carried", "sizes", "text", "answers").mapInArrow(
-        remove, f"_id bigint, _carried {kind}, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary")
+        remove, schema_with("_id bigint, _carried int, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary", _carried=kind))
     return cleaned.select(F.col("_id").alias(id_col), "n_bytes", "n_removed", "n_spans", "kept", *[F.col("_carried")[c].alias(c) for c in keep])

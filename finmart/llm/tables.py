@@ -5,7 +5,9 @@ from __future__ import annotations
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from finmart.sources.storage import scratch_dir
 
@@ -34,3 +36,21 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     with brief_shuffles(spark):
         df.write.option("compression", "zstd").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def all_columns(df: DataFrame) -> list[Column]:
+    """Every column of ``df``, whatever characters its name has."""
+    return [F.col(f"`{c.replace('`', '``')}`") for c in df.columns]
+
+
+def schema_with(columns: str, **types: T.DataType) -> T.StructType:
+    """The schema in ``columns``, where those in ``types`` have the type given there, whatever the names inside it."""
+    return T.StructType([T.StructField(f.name, types.get(f.name, f.dataType)) for f in T.StructType.fromDDL(columns)])
+
+
+def unused_name(df: DataFrame, name: str) -> str:
+    """``name``, made longer until no column of ``df`` has it."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
