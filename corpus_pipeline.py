@@ -12,42 +12,57 @@ from pyspark.sql import functions as F
 
 from finmart.llm import bpe, language, mixing, repeats, simhash
 from finmart.llm.jobs import table, tokenizer_file
-from finmart.llm.tables import stored
+from finmart.llm.tables import all_columns, stored
 
 LAST_ID = (1 << 63) - 1
 
 
 def in_a_known_language(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Documents whose language can be told."""
+    """Documents whose language can be told.
+
+    Null, empty and blank texts have none and go; repeated rows are judged alike.
+    """
     judged = language.identify(docs, declared=F.col("lang"), host=F.col("source"))
-    return judged.where("kept").select("row.*").select(*docs.columns)
+    return judged.where("kept").select("row.*")
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """The first document, by id, of each group of near-duplicates."""
-    key = F.struct(F.coalesce("doc_id", F.lit(LAST_ID)).alias("id"), F.xxhash64(*docs.columns).alias("content"))
-    groups = simhash.near_duplicates(docs.select(key.alias("_key"), "text"), id_col="_key")
-    first = groups.select(F.col("component_id").alias("_first")).distinct()
-    keyed = docs.withColumn("_key", key)
-    return keyed.join(first, F.col("_key") == F.col("_first"), "left_semi").dropDuplicates(["_key"]).select(*docs.columns)
+    """The first document, by id, of each group of near-duplicates.
+
+    All null and blank texts are one group.  Repeated rows count once; documents
+    without an id come after all others, in an order that their content decides.
+    """
+    row = F.struct(*all_columns(docs))
+    key = F.struct(F.coalesce("doc_id", F.lit(LAST_ID)).alias("id"), F.xxhash64(row).alias("content"))
+    packed = docs.select(row.alias("row"), key.alias("key"), "text")
+    first = simhash.near_duplicates(packed.select("key", "text"), id_col="key").select(F.col("component_id").alias("first")).distinct()
+    return packed.join(first, F.col("key") == F.col("first"), "left_semi").dropDuplicates(["key"]).select("row.*")
 
 
 def without_shared_passages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Documents without passages that an earlier one has; those that lose all their text go."""
-    others = tuple(c for c in docs.columns if c not in ("doc_id", "text", "n_chars"))
-    marked = docs.withColumn("_has_text", F.col("text").isNotNull())
-    cleaned = repeats.without_repeats(marked, keep=(*others, "_has_text"), whole_characters=True).where("n_removed = 0 or n_removed < n_bytes")
-    text = F.when(F.col("_has_text"), F.col("kept").cast("string"))
-    return cleaned.withColumns({"text": text, "n_chars": F.char_length(text).cast("long")}).select(*docs.columns)
+    """Documents without passages that an earlier one has; those that lose all their text go.
+
+    Null and empty texts have nothing to lose and stay.  Rows of the same id take
+    nothing from each other; those without an id come last.
+    """
+    packed = docs.select("doc_id", "text", F.struct(F.struct(*all_columns(docs.drop("text"))).alias("columns"), F.isnotnull("text").alias("has_text")).alias("row"))
+    cleaned = repeats.without_repeats(packed, keep=("row",), whole_characters=True).where("n_removed = 0 or n_removed < n_bytes")
+    text = F.when(F.col("row.has_text"), F.col("kept").cast("string"))
+    new = {"text": text, "n_chars": F.char_length(text).cast("long")}
+    return cleaned.select(*[new[c].alias(c) if c in new else F.col("row.columns")[c].alias(c) for c in docs.columns])
 
 
 def mixed(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Documents as often as the mix of sources takes them."""
+    """Documents as often as the mix of sources takes them.
+
+    A missing source is a source of its own; texts without words add nothing to it but
+    are drawn like the others.
+    """
     return mixing.mix_sources(docs)
 
 
 def as_tokens(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Token ids of every document in the mix, and the text that they stand for."""
+    """Token ids of every document in the mix, and the text that they stand for; none for null and empty texts."""
     return bpe.encode_and_decode(docs, tokenizer_file("word_bpe_49k.json")).select(
         "doc_id", F.size("ids").alias("n_tokens"), "ids", "decoded")
 
