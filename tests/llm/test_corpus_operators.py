@@ -141,6 +141,7 @@ def test_scores_equal_the_formula(docs, rows, empty, monkeypatch):
     tokens = {i: [*WORD.findall(lower(t)), None] for i, t, *_ in rows}
     words = Counter(w for i, t in tokens.items() if i not in held for w in t)
     pairs = Counter(p for i, t in tokens.items() if i not in held for p in zip([None, *t], t))
+    triples = Counter(p for i, t in tokens.items() if i not in held for p in zip([None, *t], t, t[1:]))
     n, v = sum(words.values()), len(words)
     once, twice = (sum(c == k for c in words.values()) for k in (1, 2))
     discount = min(0.95, max(0.05, once / max(1, once + 2 * twice)))
@@ -149,7 +150,10 @@ def test_scores_equal_the_formula(docs, rows, empty, monkeypatch):
     assert len(found) == len(rows)
     for r in found:
         t = tokens[r.doc_id]
-        assert r.score == pytest.approx(sum(math.log10((pairs[a, b] + 100 * root(b)) / (words[a] + 100)) for a, b in zip([None, *t], t)))
+        after_one = [(pairs[a, b] + 100 * root(b)) / (words[a] + 100) for a, b in zip([None, *t], t)]
+        # Pairs seen once have no state, and no state has an arc that ends in one.
+        after_two = [((pairs[x[1:]] > 1) * triples[x] + 100 * p) / (pairs[x[:2]] + 100) if pairs[x[:2]] > 1 else p for x, p in zip(zip([None, *t], t, t[1:]), after_one[1:])]
+        assert r.score == pytest.approx(sum(map(math.log10, [after_one[0], *after_two])))
         assert r.base_score == pytest.approx(sum(math.log10((words[w] + 1) / (n + v + 1)) for w in t))
         assert (r.n_tokens, r.n_known, r.train_tokens) == (len(t), sum(w in words for w in t), n)
     assert scoring.score(empty, F.lit(False)).count() == 0
