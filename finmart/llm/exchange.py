@@ -10,7 +10,7 @@ in one place.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -65,11 +65,32 @@ def cut_by_hash(hashes: np.ndarray, parts: int) -> list[tuple[int, int, int]]:
     return [(p, a, b) for p, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b]
 
 
+def packed(counts: np.ndarray) -> bytes:
+    """Counts in a byte each, followed by those that need more."""
+    large = counts >= 255
+    return len(counts).to_bytes(4, "little") + np.where(large, 255, counts).astype(np.uint8).tobytes() + counts[large].astype("<u8").tobytes()
+
+
+def unpacked(messages: Iterable[bytes]) -> np.ndarray:
+    """The counts in several :func:`packed` messages, one after the other."""
+    found = [np.empty(0, dtype=np.int64)]
+    for message in messages:
+        n = int.from_bytes(message[:4], "little")
+        counts = np.frombuffer(message, dtype=np.uint8, count=n, offset=4).astype(np.int64)
+        counts[counts == 255] = np.frombuffer(message, dtype="<u8", offset=4 + n)
+        found.append(counts)
+    return np.concatenate(found)
+
+
 def with_answers(blocked: DataFrame, answers: DataFrame) -> DataFrame:
     """Blocks with ``answers``: theirs of all parts, as a list of ``part, answer``."""
     listed = answers.groupBy(F.col("block").alias("_block")).agg(F.collect_list(F.struct("part", "answer")).alias("answers"))
     return blocked.join(listed, F.col("block") == F.col("_block"), "left").drop("_block")
 
 
+def in_order(answers: list[dict] | None) -> list[bytes]:
+    return [a["answer"] for a in sorted(answers or [], key=lambda a: a["part"])]
+
+
 def joined_answers(answers: list[dict] | None) -> bytes:
-    return b"".join(a["answer"] for a in sorted(answers or [], key=lambda a: a["part"]))
+    return b"".join(in_order(answers))

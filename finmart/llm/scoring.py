@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from finmart.llm.exchange import cut_by_hash, grouped, joined_answers, parts_for, texts_of, with_answers
+from finmart.llm.exchange import cut_by_hash, grouped, in_order, packed, parts_for, texts_of, unpacked, with_answers
 from finmart.llm.tables import stored
 from finmart.llm.text import BYTE_VALUES, IS_SPACE, LOWER, block_of, mix64, segment_hashes, word_spans
 
@@ -99,7 +99,7 @@ def words_and_pairs(row: dict) -> tuple[np.ndarray, np.ndarray]:
 def frequent_triples(row: dict) -> tuple[np.ndarray, np.ndarray]:
     """The same for runs of three, given the counts of words and pairs."""
     tokens = tokens_in(texts_of(row["sizes"], row["text"]))
-    triples = triples_in(tokens, np.frombuffer(joined_answers(row["answers"]), dtype=COUNT_TYPE))
+    triples = triples_in(tokens, unpacked(in_order(row["answers"])))
     return triples.keys, np.bincount(triples.at, trained_tokens(row, tokens)[triples.ends], len(triples.keys))
 
 
@@ -115,11 +115,11 @@ def corpus_counts(blocked: DataFrame, parts: int, wanted: Callable[[dict], tuple
             for row in batch.to_pylist():
                 keys, counts = wanted(row)
                 spans = cut_by_hash(keys, parts)
-                counts = counts.astype("<u4")
+                counts = counts.astype(np.int64)
                 yield pa.record_batch(
                     [pa.array([p for p, _, _ in spans], pa.int32()), pa.array([row["block"]] * len(spans), pa.int64()),
                      pa.array([keys[a:b].tobytes() for _, a, b in spans], pa.binary()),
-                     pa.array([counts[a:b].tobytes() for _, a, b in spans], pa.binary())], names=["part", "block", "keys", "counts"])
+                     pa.array([packed(counts[a:b]) for _, a, b in spans], pa.binary())], names=["part", "block", "keys", "counts"])
 
     def total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, asked, keys, counts = 0, [], [], []
@@ -127,18 +127,18 @@ def corpus_counts(blocked: DataFrame, parts: int, wanted: Callable[[dict], tuple
             part = batch.column(0)[0].as_py()
             asked += batch.column(1).to_pylist()
             keys += [np.frombuffer(k, dtype=KEY_TYPE) for k in batch.column(2).to_pylist()]
-            counts += [np.frombuffer(c, dtype="<u4") for c in batch.column(3).to_pylist()]
+            counts += batch.column(3).to_pylist()
         if not asked:
             return
         distinct, at = np.unique(np.concatenate(keys), return_inverse=True)
-        sums = np.bincount(at, np.concatenate(counts)).astype(COUNT_TYPE)
+        sums = np.bincount(at, unpacked(counts)).astype(COUNT_TYPE)
         known = sums[(distinct & np.uint64(1) == 0) & (sums > 0)]
         facts = np.array([known.sum(), len(known), (known == 1).sum(), (known == 2).sum()], dtype=COUNT_TYPE)
         schema = ["part", "block", "answer"]
         yield pa.record_batch([pa.array([part], pa.int32()), pa.array([-1]), pa.array([facts.tobytes()], pa.binary())], names=schema)
         ends = np.cumsum([len(k) for k in keys]).tolist()
         for block, k, end in zip(asked, keys, ends):
-            answer = sums[at[end - len(k):end]].tobytes()
+            answer = packed(sums[at[end - len(k):end]])
             yield pa.record_batch([pa.array([part], pa.int32()), pa.array([block]), pa.array([answer], pa.binary())], names=schema)
 
     requests = blocked.mapInArrow(ask, "part int, block bigint, keys binary, counts binary")
@@ -201,9 +201,9 @@ def score(
             for row in batch.to_pylist():
                 tokens = tokens_in(texts_of(row["sizes"], row["text"]))
                 of_words, of_triples = ([a for a in row["answers"] if (a["part"] < parts) == short] for short in (True, False))
-                found = np.frombuffer(joined_answers(of_words), dtype=COUNT_TYPE).astype(np.float64)
+                found = unpacked(in_order(of_words)).astype(np.float64)
                 triples, following = triples_in(tokens, found), np.zeros(len(tokens.words))
-                following[triples.ends] = np.frombuffer(joined_answers(of_triples), dtype=COUNT_TYPE)[triples.at]
+                following[triples.ends] = unpacked(in_order(of_triples))[triples.at]
                 seen = found[tokens.words]
                 per_text = lambda values: np.add.reduceat(values, tokens.first)
                 base = np.log10((seen + 1) / (model.tokens + model.words + 1))
