@@ -8,6 +8,8 @@ went with them, or when the whole text is very short or repeats itself.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -47,9 +49,7 @@ def keeps_line(line: Column, long_line: int) -> Column:
     punctuated = line.rlike(SENTENCE_END) | (n >= long_line)
     bars = F.regexp_count(line, F.lit(r"[|»›•>]"))
     navigation = (bars >= 2) & (bars * 8 > n)
-    boilerplate = F.lit(False)
-    for phrase in BOILERPLATE:
-        boilerplate |= F.contains(F.lower(line), F.lit(phrase))
+    boilerplate = let(F.lower(line), lambda low: reduce(or_, [F.contains(low, F.lit(phrase)) for phrase in BOILERPLATE]))
     return (n == 0) | (punctuated & ~navigation & ~(boilerplate & (n < 4 * long_line)))
 
 
