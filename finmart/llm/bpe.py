@@ -85,8 +85,9 @@ class TreeEncoder:
 class TextEncoder:
     """Encodes blocks of texts; stretches met before are looked up."""
 
-    #: Stretches remembered; beyond it, new ones are encoded each time.
-    REMEMBERED = 2_000_000
+    #: Ids remembered; beyond it, new stretches are encoded each time, as are those of more bytes than ``BRIEF``.
+    REMEMBERED = 4_000_000
+    BRIEF = 64
     LONG = 4096
 
     def __init__(self, path: str):
@@ -153,6 +154,8 @@ class TextEncoder:
         stops = np.append(units[1:], len(data))
         stops = np.where(space[stops - 1] & np.isin(stops - 1, ends), stops - 1, stops)
         new = np.flatnonzero(~known)
+        long = (stops - units)[first[new]] > self.BRIEF
+        new, brief = np.concatenate([new[~long], new[long]]), new[~long]
         raw = data.tobytes()
         found = self._encode_new([raw[a:b].decode() for a, b in zip(units[first[new]].tolist(), stops[first[new]].tolist())])
         lengths, offsets = np.empty(len(keys), dtype=np.int32), np.empty(len(keys), dtype=np.int64)
@@ -160,11 +163,11 @@ class TextEncoder:
         lengths[new] = np.fromiter(map(len, found), dtype=np.int32, count=len(found))
         offsets[new] = len(self.ids) + np.cumsum(lengths[new]) - lengths[new]
         store = np.concatenate([self.ids, np.fromiter((i for f in found for i in f), dtype=self.dtype)])
-        if len(self.keys) < self.REMEMBERED and len(new):
-            self.ids = store
-            self.keys = np.insert(self.keys, at[new], keys[new])
-            self.starts = np.insert(self.starts, at[new], offsets[new])
-            self.lengths = np.insert(self.lengths, at[new], lengths[new])
+        if len(self.ids) < self.REMEMBERED and len(brief):
+            self.ids = store[:len(self.ids) + lengths[brief].sum()].copy()
+            self.keys = np.insert(self.keys, at[brief], keys[brief])
+            self.starts = np.insert(self.starts, at[brief], offsets[brief])
+            self.lengths = np.insert(self.lengths, at[brief], lengths[brief])
         n = lengths[inverse].astype(np.int64)
         total = np.cumsum(n)
         ids = store[np.repeat(offsets[inverse] - total + n, n) + np.arange(total[-1] if len(total) else 0)]
