@@ -26,7 +26,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from finmart.llm.exchange import cut_by_hash, grouped, joined_answers, parts_for, texts_of, with_answers
+from finmart.llm.exchange import (
+    cut_by_hash, grouped, joined_answers, packed, parts_for, ranges_for, relayed, texts_of, unpacked, with_answers)
 from finmart.llm.tables import schema_with, stored
 from finmart.llm.text import Block, block_of, mix64
 from finmart.llm.winnowing import gram_hashes, window_minima
@@ -103,9 +104,9 @@ def _shared_anchors(blocked: DataFrame, parts: int, length: int, k: int) -> Data
     # Fewer rows than this in a block count as one.
     often = max(2, crowded >> 12)
 
-    def several_of(different: np.ndarray) -> bytes:
-        places = np.flatnonzero(different > 1)
-        return np.stack([places, different[places]]).astype("<u4").tobytes()
+    ranges = ranges_for(parts)
+    # 32 bits tell the anchors of a part apart well enough to choose what is compared in full; relays need all to find the part.
+    kind = "<u4" if ranges == parts else "<u8"
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -113,37 +114,34 @@ def _shared_anchors(blocked: DataFrame, parts: int, length: int, k: int) -> Data
                 block = block_of(texts_of(row["sizes"], row["text"]))
                 at, found, first, last = anchors_in(block, length, k)
                 hashes, which, n = np.unique(found, return_inverse=True, return_counts=True)
-                different = np.ones(len(hashes), dtype="<u4")
+                different = np.ones(len(hashes), dtype=np.int64)
                 many = np.flatnonzero((n >= often)[which])
                 if len(many):
                     one, _ = distinct_rows(which[many], surroundings(block, at[many], first[many], last[many], length, k))
-                    different = np.maximum(different, np.bincount(which[many][one], minlength=len(hashes))).astype("<u4")
-                spans = cut_by_hash(hashes, parts)
-                # 32 bits tell the anchors of a part apart well enough to choose what is compared in full.
-                short = hashes.astype("<u4")
+                    different = np.maximum(different, np.bincount(which[many][one], minlength=len(hashes)))
+                spans = cut_by_hash(hashes, ranges)
+                sent = hashes.astype(kind)
                 yield pa.record_batch(
                     [pa.array([p for p, _, _ in spans], pa.int32()), pa.array([row["block"]] * len(spans), pa.int64()),
-                     pa.array([short[a:b].tobytes() for _, a, b in spans], pa.binary()),
-                     pa.array([several_of(different[a:b]) for _, a, b in spans], pa.binary())], names=["part", "block", "hashes", "several"])
+                     pa.array([sent[a:b].tobytes() for _, a, b in spans], pa.binary()),
+                     pa.array([packed(different[a:b]) for _, a, b in spans], pa.binary())], names=["part", "block", "hashes", "different"])
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = [r for batch in batches for r in batch.to_pylist()]
         if rows:
-            hashes = [np.frombuffer(r["hashes"], dtype="<u4") for r in rows]
+            hashes = [np.frombuffer(r["hashes"], dtype=kind) for r in rows]
             _, at, n = np.unique(np.concatenate(hashes), return_inverse=True, return_counts=True)
-            different = [np.ones(len(h)) for h in hashes]
-            for r, d in zip(rows, different):
-                places, count = np.frombuffer(r["several"], dtype="<u4").reshape(2, -1)
-                d[places] = count
-            total = np.bincount(at, np.concatenate(different))
+            total = np.bincount(at, unpacked([r["different"] for r in rows]))
             shared = np.where(n > 1, np.where(total > crowded, 2, 1), 0)[at].astype(np.uint8)
             answers = np.split(shared, np.cumsum([len(h) for h in hashes])[:-1])
             for row, bits in zip(rows, answers):
                 yield pa.record_batch([pa.array([row["part"]], pa.int32()), pa.array([row["block"]]), pa.array([bits.tobytes()], pa.binary())],
                                       names=["part", "block", "answer"])
 
-    asked = blocked.select("block", "sizes", "text").mapInArrow(ask, "part int, block bigint, hashes binary, several binary")
-    return asked.repartitionById(parts, F.col("part")).mapInArrow(answer, "part int, block bigint, answer binary")
+    asked = blocked.select("block", "sizes", "text").mapInArrow(ask, "part int, block bigint, hashes binary, different binary")
+    return relayed(
+        asked, parts, lambda sent: sent.repartitionById(parts, F.col("part")).mapInArrow(answer, "part int, block bigint, answer binary"),
+        hashes="hashes", counts=("different",))
 
 
 def _rows_to_compare(blocked: DataFrame, shared: DataFrame, parts: int, length: int, k: int) -> DataFrame:
@@ -153,6 +151,11 @@ def _rows_to_compare(blocked: DataFrame, shared: DataFrame, parts: int, length:
     as part -2.  Of equal rows or strings in a block only the one of smallest
     document is compared: it settles the others.
     """
+    ranges = ranges_for(parts)
+
+    def message(part: int, hashes: np.ndarray, *columns: np.ndarray) -> tuple:
+        """Only relays need the hashes."""
+        return part, *(c.tobytes() for c in columns), hashes.tobytes() if ranges < parts else b""
 
     def rows_of(block: Block, at: np.ndarray, hashes: np.ndarray, first: np.ndarray, last: np.ndarray, ids: np.ndarray) -> list[tuple]:
         order = np.lexsort((ids, hashes))
@@ -162,10 +165,10 @@ def _rows_to_compare(blocked: DataFrame, shared: DataFrame, parts: int, length:
         # Anchor hash first, so that each part's rows are together.
         one, same = distinct_rows(hashes, rows)
         later = ids > ids[one][same]
-        spans = [(p, one[a:b]) for p, a, b in cut_by_hash(hashes[one], parts)]
-        small = lambda x: x.astype(np.uint8)
-        return [(-1, np.stack([left, same, later, first - left, last - left]).astype("<i4").tobytes(), b"", b"")] + [
-            (p, rows[i].tobytes(), ids[i].tobytes(), np.stack([small(first - left)[i], small(last - left)[i]]).tobytes()) for p, i in spans]
+        spans = [(p, one[a:b]) for p, a, b in cut_by_hash(hashes[one], ranges)]
+        reach = np.stack([first - left, last - left], axis=1).astype(np.uint8)
+        return [(-1, np.stack([left, same, later, first - left, last - left]).astype("<i4").tobytes(), b"", b"", b"")] + [
+            message(p, hashes[i], rows[i], ids[i], reach[i]) for p, i in spans]
 
     def strings_of(block: Block, first: np.ndarray, last: np.ndarray, ids: np.ndarray) -> list[tuple]:
         order = np.argsort(ids, kind="stable")
@@ -176,8 +179,9 @@ def _rows_to_compare(blocked: DataFrame, shared: DataFrame, parts: int, length:
         strings = np.lib.stride_tricks.sliding_window_view(block.data, length)[starts]
         one, same = distinct_rows(hashes, strings)
         later = ids > ids[one][same]
-        return [(-2, np.stack([starts, same, later]).astype("<i4").tobytes(), b"", b"")] + [
-            (parts + p, strings[one[a:b]].tobytes(), ids[one[a:b]].tobytes(), b"") for p, a, b in cut_by_hash(hashes[one], parts)]
+        spans = [(ranges + p, one[a:b]) for p, a, b in cut_by_hash(hashes[one], ranges)]
+        return [(-2, np.stack([starts, same, later]).astype("<i4").tobytes(), b"", b"", b"")] + [
+            message(p, hashes[i], strings[i], ids[i], ids[i][:0]) for p, i in spans]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -201,18 +205,18 @@ def _rows_to_compare(blocked: DataFrame, shared: DataFrame, parts: int, length:
                 if sent:
                     yield pa.record_batch(
                         [pa.array([s[0] for s in sent], pa.int32()), pa.array([row["block"]] * len(sent)),
-                         *[pa.array([s[j] for s in sent], pa.binary()) for j in (1, 2, 3)]], names=["part", "block", "rows", "ids", "reach"])
+                         *[pa.array([s[j] for s in sent], pa.binary()) for j in (1, 2, 3, 4)]], names=["part", "block", "rows", "ids", "reach", "hashes"])
 
     return with_answers(blocked.select("block", "ids", "sizes", "text"), shared).mapInArrow(
-        cut, "part int, block bigint, rows binary, ids binary, reach binary")
+        cut, "part int, block bigint, rows binary, ids binary, reach binary, hashes binary")
 
 
 def _compared(rows: DataFrame, parts: int, length: int, k: int) -> DataFrame:
     """``part, block, answer``: for each row sent, the starts (as bits) of strings to remove; for each string, whether to."""
 
     def of_rows(sent: list[dict], joined: np.ndarray, ids: np.ndarray) -> np.ndarray:
-        reach = np.concatenate([np.frombuffer(r["reach"], dtype=np.uint8).reshape(2, -1) for r in sent], axis=1)
-        return starts_also_in_smaller(joined.reshape(-1, 2 * length - k), ids, reach[0], reach[1], length)
+        reach = np.concatenate([np.frombuffer(r["reach"], dtype=np.uint8).reshape(-1, 2) for r in sent])
+        return starts_also_in_smaller(joined.reshape(-1, 2 * length - k), ids, reach[:, 0], reach[:, 1], length)
 
     def of_strings(sent: list[dict], joined: np.ndarray, ids: np.ndarray) -> np.ndarray:
         _, same = np.unique(joined.view(f"V{length}"), return_inverse=True)
@@ -230,7 +234,9 @@ def _compared(rows: DataFrame, parts: int, length: int, k: int) -> DataFrame:
                     yield pa.record_batch([pa.array([r["part"]], pa.int32()), pa.array([r["block"]]), pa.array([bits.tobytes()], pa.binary())],
                                           names=["part", "block", "answer"])
 
-    return rows.where("part >= 0").repartitionById(parts, F.col("part") % parts).mapInArrow(compare, "part int, block bigint, answer binary")
+    return relayed(
+        rows.where("part >= 0"), parts,
+        lambda sent: sent.repartitionById(parts, F.col("part") % parts).mapInArrow(compare, "part int, block bigint, answer binary"), hashes="hashes")
 
 
 def without_repeats(
@@ -251,6 +257,7 @@ def without_repeats(
     carried = F.struct(F.lit(0).alias("_"), *[F.col(c) for c in keep])
     blocked = grouped(docs, id_col, text_col, carried, BLOCK)
     parts = parts_for(blocked)
+    ranges = ranges_for(parts)
     shared = stored(_shared_anchors(blocked, parts, length, k), "anchors")
     rows = stored(_rows_to_compare(blocked, shared, parts, length, k), "anchor-rows")
     answers = stored(_compared(rows, parts, length, k), "repeats").unionByName(rows.where("part < 0").select("part", "block", F.col("rows").alias("answer")))
@@ -265,13 +272,13 @@ def without_repeats(
                 starts = np.zeros(len(block.data) + 1, dtype=np.int64)
                 if -1 in places:
                     left, same, later, first, last = np.frombuffer(places[-1], dtype="<i4").reshape(5, -1).astype(np.int64)
-                    found = np.frombuffer(joined_answers([a for a in given if 0 <= a["part"] < parts]), dtype=np.uint64)[same]
+                    found = np.frombuffer(joined_answers([a for a in given if 0 <= a["part"] < ranges]), dtype=np.uint64)[same]
                     for c in range(length - k + 1):
                         hit = np.where(later > 0, (first <= c) & (c <= last), (found >> np.uint64(c) & np.uint64(1)) > 0)
                         starts[left[hit] + c + 1] = 1
                 if -2 in places:
                     at, same, later = np.frombuffer(places[-2], dtype="<i4").reshape(3, -1)
-                    found = np.frombuffer(joined_answers([a for a in given if a["part"] >= parts]), dtype=np.uint8)[same]
+                    found = np.frombuffer(joined_answers([a for a in given if a["part"] >= ranges]), dtype=np.uint8)[same]
                     starts[at[(later > 0) | (found > 0)] + 1] = 1
                 covering = np.cumsum(starts)
                 gone = covering[1:] > np.concatenate([np.zeros(min(length, len(block.data)), dtype=np.int64), covering[1:-length]])

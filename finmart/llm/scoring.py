@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from finmart.llm.exchange import cut_by_hash, grouped, in_order, packed, parts_for, texts_of, unpacked, with_answers
+from finmart.llm.exchange import cut_by_hash, grouped, in_order, packed, parts_for, ranges_for, relayed, texts_of, unpacked, with_answers
 from finmart.llm.tables import stored
 from finmart.llm.text import BYTE_VALUES, IS_SPACE, LOWER, block_of, mix64, segment_hashes, word_spans
 
@@ -110,11 +110,13 @@ def corpus_counts(blocked: DataFrame, parts: int, wanted: Callable[[dict], tuple
     -1 has a part's totals instead: tokens, distinct words, and words that occur
     once and twice.
     """
+    ranges = ranges_for(parts)
+
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
                 keys, counts = wanted(row)
-                spans = cut_by_hash(keys, parts)
+                spans = cut_by_hash(keys, ranges)
                 counts = counts.astype(np.int64)
                 yield pa.record_batch(
                     [pa.array([p for p, _, _ in spans], pa.int32()), pa.array([row["block"]] * len(spans), pa.int64()),
@@ -142,7 +144,9 @@ def corpus_counts(blocked: DataFrame, parts: int, wanted: Callable[[dict], tuple
             yield pa.record_batch([pa.array([part], pa.int32()), pa.array([block]), pa.array([answer], pa.binary())], names=schema)
 
     requests = blocked.mapInArrow(ask, "part int, block bigint, keys binary, counts binary")
-    return requests.repartitionById(parts, F.col("part")).mapInArrow(total, "part int, block bigint, answer binary")
+    return relayed(
+        requests, parts, lambda sent: sent.repartitionById(parts, F.col("part")).mapInArrow(total, "part int, block bigint, answer binary"),
+        hashes="keys", counts=("counts", "answer"))
 
 
 class Automaton(NamedTuple):

@@ -135,7 +135,10 @@ def test_near_duplicate_groups(docs, rows, empty):
     assert simhash.near_duplicates(empty).count() == 0
 
 
-def test_scores_equal_the_formula(docs, rows, empty, monkeypatch):
+@pytest.mark.parametrize("fan", [exchange.FAN, 3])
+def test_scores_equal_the_formula(docs, rows, empty, monkeypatch, fan):
+    monkeypatch.setattr(exchange, "FAN", fan)
+    monkeypatch.setattr(scoring, "BLOCK", 3000)
     monkeypatch.setattr(exchange, "PART_BYTES", 4000)
     held = {i for i, *_ in rows if i % 7 == 2}
     tokens = {i: [*WORD.findall(lower(t)), None] for i, t, *_ in rows}
@@ -159,8 +162,28 @@ def test_scores_equal_the_formula(docs, rows, empty, monkeypatch):
     assert scoring.score(empty, F.lit(False)).count() == 0
 
 
-@pytest.mark.parametrize("crowded", [repeats.CROWDED, 2])
-def test_repeats_go_from_later_documents(spark, docs, rows, empty, monkeypatch, crowded):
+def test_messages_grow_with_the_text_and_answers_return(spark, monkeypatch):
+    monkeypatch.setattr(exchange, "FAN", 4)
+    rng, forwarded = np.random.default_rng(2), []
+
+    def echo(sent):
+        forwarded.append(sent.count())
+        return sent.selectExpr("part", "block", "hashes AS answer")
+
+    for blocks in (40, 80):
+        sent = []
+        for block in range(blocks):
+            hashes = np.sort(rng.integers(0, 2**64, 200, dtype=np.uint64))
+            sent += [(p, block, bytearray(hashes[a:b].tobytes())) for p, a, b in exchange.cut_by_hash(hashes, exchange.ranges_for(blocks))]
+        messages = spark.createDataFrame(sent, "part int, block long, hashes binary")
+        answers = exchange.relayed(messages, blocks, echo, hashes="hashes").collect()
+        assert sorted((r.part, r.block, bytes(r.answer)) for r in answers) == sorted((p, b, bytes(h)) for p, b, h in sent)
+    assert forwarded[1] < 2.2 * forwarded[0]
+
+
+@pytest.mark.parametrize("crowded, fan", [(repeats.CROWDED, exchange.FAN), (2, exchange.FAN), (2, 3)])
+def test_repeats_go_from_later_documents(spark, docs, rows, empty, monkeypatch, crowded, fan):
+    monkeypatch.setattr(exchange, "FAN", fan)
     monkeypatch.setattr(repeats, "CROWDED", crowded)
     monkeypatch.setattr(exchange, "PART_BYTES", 3000)
     monkeypatch.setattr(repeats, "BLOCK", 2000)
@@ -201,6 +224,16 @@ def test_encoding_equals_the_library(docs, rows, name):
             assert tree.encode(text) == library.encode(text, add_special_tokens=False).ids
 
 
+def test_encoder_remembers_short_stretches_only():
+    encoder = bpe.TextEncoder(tokenizer_path("word_bpe_49k.json"))
+    # Made-up text without spaces, different in each document.
+    unsplit = ["".join(chr(0x4E00 + (i * 37 + j * j) % 5000) for j in range(400)) for i in range(50)]
+    for text in unsplit:
+        found = encoder.encode([text.encode(), b"two words"])
+        assert found[0].tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
+    assert len(encoder.keys) == 2 and len(encoder.ids) < 10
+
+
 def test_code_is_the_best_of_its_length():
     rng = np.random.default_rng(0)
     for n in (1, 2, 300, 5000):
