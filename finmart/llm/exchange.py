@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from finmart.llm.tables import schema_with, stored
+from finmart.llm.tables import LARGE_ROWS, schema_with, stored
 from finmart.llm.text import as_bytes, blocks
 
 PART_BYTES = 16 << 20
@@ -53,7 +53,7 @@ def grouped(docs: DataFrame, id_col: str, text_col: str, carried: Column, block_
                 number += 1
 
     return stored(chosen.mapInArrow(
-        group, schema_with("block bigint, ids array<bigint>, carried int, sizes array<bigint>, text binary", carried=kind)), "text-blocks")
+        group, schema_with("block bigint, ids array<bigint>, carried int, sizes array<bigint>, text binary", carried=kind)), "text-blocks", LARGE_ROWS)
 
 
 def texts_of(sizes: list[int], text: bytes) -> list[bytes]:

@@ -11,6 +11,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -352,3 +353,12 @@ def test_surroundings_of_a_crowded_anchor_spread_over_parts(spark, monkeypatch):
     sent = repeats._rows_to_compare(blocked, repeats._shared_anchors(blocked, parts, 50, 26), parts, 50, 26).where("part >= 0")
     sizes = [r.n for r in sent.groupBy("part").agg(F.sum(F.length("ids") / 8).alias("n")).collect()]
     assert len(sizes) > parts / 2 and max(sizes) < 4 * sum(sizes) / len(sizes)
+
+
+def test_text_blocks_are_stored_a_few_to_a_row_group(spark):
+    """Readers hold a row group's rows at once, so many large blocks in one would fill an executor."""
+    docs = spark.range(60, numPartitions=1).select(F.col("id").alias("doc_id"), F.repeat(F.lit("word "), 40).alias("text"))
+    blocked = exchange.grouped(docs, "doc_id", "text", F.lit(0), 200)
+    files = [pq.ParquetFile(f.removeprefix("file:")).metadata for f in blocked.inputFiles()]
+    groups = [m.row_group(i).num_rows for m in files for i in range(m.num_row_groups)]
+    assert sum(groups) == 60 and max(groups) <= 4
