@@ -547,7 +547,10 @@ def reconcile_layer_contents(spark: SparkSession, base_dir: str, root: str | Non
     early = {c.name: getattr(raw, c.name).where(F.col("extracted_at") < ts_literal(cut)) for c in EXTRACT_CONTRACTS}
     before = FinanceModel(early | {"fx_rates": raw.fx_rates})
     stored = {name: store.write_then_read("silver", name, df) for name, df in before.silver_all.items()}
-    return RC.layer_differences(stored, warehouse(spark, base_dir).silver_all)
+    # Both layers are read twice; tables take a fraction of the space of checkpointed rows.
+    whole = TableStore(spark, scratch_dir(spark, "whole-silver"))
+    current = {name: whole.write_then_read("silver", name, df) for name, df in FinanceModel(raw).silver_all.items()}
+    return RC.layer_differences(stored, current)
 
 
 def warehouse_counts(spark: SparkSession, base_dir: str) -> DataFrame:

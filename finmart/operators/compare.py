@@ -1,9 +1,10 @@
 """Finding the rows that differ between two versions of a table without joining all of them.
 
-Rows are sorted into the nodes of a tree by a hash of their key.  A node's digest
-is the sum of its rows' content hashes, so it depends neither on their order nor
-on how they are stored.  Where both versions have the same digest, nothing
-below that node is looked at again; only rows under differing leaves are joined.
+Rows are sorted into nodes by a hash of their key.  A node's digest is the sum of
+its rows' content hashes, so it depends neither on their order nor on how they are
+stored.  Where both versions have the same digest, the node's rows are not looked at
+again; only rows of differing nodes are joined.  There are few enough nodes to send
+the differing ones to every task, so rows are shuffled once, for that join.
 """
 
 from __future__ import annotations
@@ -12,9 +13,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-#: Bits of the key's hash that tell the nodes of each level apart.
-LEVELS = (12, 24)
+#: Bits of the key's hash that tell the nodes apart.
+NODE_BITS = 16
 
 
 def content_hash(columns: Sequence[str], seed: int) -> Column:
@@ -33,18 +35,22 @@ def row_differences(old: DataFrame, new: DataFrame, keys: Sequence[str], compare
     ``keys`` are unique in each version; NULL equals NULL.  A row is 'missing' from the old
     version, 'surplus' in it, or 'changed'; the changed columns are in code-point order.
     """
+    def short(df: DataFrame, column: str) -> Column:
+        """The value, or for text its hash, which is all that the join has to carry."""
+        text = isinstance(df.schema[column].dataType, T.StringType)
+        return (F.when(F.col(column).isNotNull(), F.xxhash64(column)) if text else F.col(column)).alias(column)
+
     def hashed(df: DataFrame) -> DataFrame:
         return df.select(
-            F.struct(*keys).alias("key"), F.struct(*compared).alias("content"), content_hash(keys, 0).alias("place"),
+            F.struct(*keys).alias("key"), F.struct(*[short(df, c) for c in compared]).alias("content"), content_hash(keys, 0).alias("place"),
             *[content_hash([*keys, *compared], seed).cast("decimal(38,0)").alias(f"h{seed}") for seed in (1, 2)])
 
     versions = [hashed(old), hashed(new)]
-    for bits in LEVELS:
-        node = F.shiftrightunsigned("place", 64 - bits)
-        signed = [v.select(node.alias("node"), *[(F.col(h) * sign).alias(h) for h in ("h1", "h2")]) for v, sign in zip(versions, (-1, 1))]
-        differing = signed[0].unionByName(signed[1]).groupBy("node").agg(F.sum("h1").alias("h1"), F.sum("h2").alias("h2")).where(
-            "h1 <> 0 or h2 <> 0").select(F.col("node").alias("_node"))
-        versions = [v.join(differing, node == F.col("_node"), "left_semi") for v in versions]
+    node = F.shiftrightunsigned("place", 64 - NODE_BITS)
+    signed = [v.select(node.alias("node"), *[(F.col(h) * sign).alias(h) for h in ("h1", "h2")]) for v, sign in zip(versions, (-1, 1))]
+    differing = signed[0].unionByName(signed[1]).groupBy("node").agg(F.sum("h1").alias("h1"), F.sum("h2").alias("h2")).where(
+        "h1 <> 0 or h2 <> 0").select(F.col("node").alias("_node"))
+    versions = [v.join(F.broadcast(differing), node == F.col("_node"), "left_semi") for v in versions]
     before, after = (v.select(F.col("key").alias(f"{name}_key"), F.col("content").alias(name)) for v, name in zip(versions, ("old", "new")))
     joined = before.join(after, F.col("old_key") == F.col("new_key"), "full_outer")
     changed = F.filter(F.array(*[

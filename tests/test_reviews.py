@@ -125,6 +125,18 @@ def test_row_differences_find_one_changed_value(spark):
     assert found == {11: ("surplus", []), 42: ("changed", ["a"]), 10: ("changed", ["b", "c"]), None: ("missing", [])}
 
 
+def test_row_differences_shuffle_rows_once(spark):
+    rows = spark.range(100).selectExpr("id", "string(id) AS a")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if all tables were large
+    try:
+        plan = compare.row_differences(rows, rows.where("id > 5"), ["id"], ["a"])._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert [line for line in plan.splitlines() if "LeftSemi" in line and "BroadcastHashJoin" not in line] == []
+    assert plan.count("LeftSemi") == 2
+
+
 def stretches(sums, first=0):
     """Every pair of months compared, part by part."""
     size = len(sums)
