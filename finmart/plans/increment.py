@@ -20,12 +20,15 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from datetime import datetime
+from functools import reduce
+from operator import and_
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from finmart.functions.text import fold
+from finmart.operators.compare import content_hash
 from finmart.operators.constraints import union_all
 from finmart.operators.latest import latest_per_key
 from finmart.plans.model import DIMENSIONS, FACTS, FinanceModel
@@ -100,25 +103,33 @@ def newer_rows(extract: DataFrame, stored: DataFrame | None, contract: Contract)
     return newest.join(times, (F.col(contract.key) == F.col("_id")) & (F.col("extracted_at") <= F.col("_stored_at")), "left_anti")
 
 
-def compare_facts(name: str, before: DataFrame | None, after: DataFrame, ids: list[str], touched: DataFrame | None) -> DataFrame:
+def compare_facts(name: str, before: DataFrame | None, after: DataFrame, ids: list[str]) -> DataFrame:
     """One row: size of a fact before and after a load, and how many rows were added, changed and removed.
 
-    Only documents in ``touched`` can differ; without it, all rows are compared.
+    Rows are matched by ``ids``, NULL equal to NULL, and compared by hashes of their content.
     """
-    before = after.limit(0) if before is None else before
-    content = F.struct(*[c for c in after.columns[1:] if c not in INCIDENTAL])
+    def size(fact: DataFrame, label: str) -> DataFrame:
+        return fact.agg(F.count(F.lit(1)).alias(label))
+
+    if before is None:
+        nothing = F.lit(0).cast("bigint")
+        return size(after, "rows_after").select(
+            F.lit(name).alias("table_name"), nothing.alias("rows_before"), "rows_after", F.col("rows_after").alias("added"),
+            nothing.alias("changed"), nothing.alias("removed"))
+    content = [c for c in after.columns[1:] if c not in INCIDENTAL]
 
     def side(fact: DataFrame, label: str) -> DataFrame:
-        rows = fact if touched is None else fact.join(touched, ids, "left_semi")
-        return rows.select(*ids, content.alias(label))
+        digest = F.struct(*[content_hash(content, seed).alias(f"h{seed}") for seed in (1, 2)])
+        return fact.select(*[F.col(c).alias(f"{label}_{c}") for c in ids], digest.alias(label))
 
-    both = side(before, "_old").join(side(after, "_new"), ids, "full_outer")
+    same = reduce(and_, [F.col(f"_old_{c}").eqNullSafe(F.col(f"_new_{c}")) for c in ids])
+    both = side(before, "_old").join(side(after, "_new"), same, "full_outer")
     old, new = F.col("_old"), F.col("_new")
     differences = both.agg(
         F.count_if(old.isNull()).alias("added"),
-        F.count_if(old.isNotNull() & new.isNotNull() & ~old.eqNullSafe(new)).alias("changed"),
+        F.count_if(old.isNotNull() & new.isNotNull() & (old != new)).alias("changed"),
         F.count_if(new.isNull()).alias("removed"))
-    sizes = before.agg(F.count(F.lit(1)).alias("rows_before")).crossJoin(after.agg(F.count(F.lit(1)).alias("rows_after")))
+    sizes = size(before, "rows_before").crossJoin(size(after, "rows_after"))
     return sizes.crossJoin(differences).select(F.lit(name).alias("table_name"), "*")  # one row each
 
 
@@ -145,8 +156,12 @@ def load_extracts(spark: SparkSession, root: str, extracts: Mapping[str, DataFra
             rows = extracts[name].select(*contract.columns)
             rows = store.write_then_read("current", name, (rows if before is None else before.unionByName(rows)).distinct())
             return rows, rows
-        newer = store.write_then_read("changes", name, newer_rows(extracts[name], before, contract))
-        rows = newer if before is None else before.join(newer, contract.key, "left_anti").select(*before.columns).unionByName(newer)
+        newer = newer_rows(extracts[name], before, contract)
+        if before is None:
+            rows = store.write_then_read("current", name, newer)
+            return rows, rows
+        newer = store.write_then_read("changes", name, newer)
+        rows = before.join(newer, contract.key, "left_anti").select(*before.columns).unionByName(newer)
         return newer, store.write_then_read("current", name, rows)
 
     merged = run_concurrently({c.name: lambda c=c: merge(c) for c in EXTRACT_CONTRACTS}, threads)
@@ -167,7 +182,7 @@ def load_extracts(spark: SparkSession, root: str, extracts: Mapping[str, DataFra
     def update(table_name: str, name: str) -> DataFrame:
         before = stored("dw", name)
         if name not in DOCUMENTS_OF:
-            return compare_facts(table_name, before, whole.fact(name), BUDGET_GRAIN, None)
+            return compare_facts(table_name, before, whole.fact(name), BUDGET_GRAIN)
         id_col = BY_NAME[DOCUMENTS_OF[name]].key
         touched, fact = changed[DOCUMENTS_OF[name]].select(id_col), changes.fact(name)
         if before is not None:
@@ -175,7 +190,7 @@ def load_extracts(spark: SparkSession, root: str, extracts: Mapping[str, DataFra
             highest = before.agg(F.coalesce(F.max(key), F.lit(0)).alias("_highest"))  # one row
             fact = fact.crossJoin(highest).withColumn(key, F.col(key) + F.col("_highest")).drop("_highest")
             fact = before.join(touched, id_col, "left_anti").select(*before.columns).unionByName(fact)
-        return compare_facts(table_name, before, store.write_then_read("dw", name, fact), [id_col], touched)
+        return compare_facts(table_name, before, store.write_then_read("dw", name, fact), [id_col])
 
     reports = run_concurrently({name: lambda t=t, name=name: update(t, name) for t, name in FACTS.items()}, threads)
     report = store.write_then_read("reports", "load_changes", union_all(reports.values()).coalesce(1))

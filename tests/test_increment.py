@@ -90,3 +90,8 @@ def test_a_failed_load_leaves_the_warehouse(spark, tmp_path):
     with pytest.raises(ConstraintViolation):
         load_extracts(spark, root, raw(spark, ledger_entries=[renamed]), T2)
     assert StoredWarehouse(spark, root).fact("fact_ledger").count() == len(LEDGER)
+
+
+def test_a_first_load_stores_documents_once(spark, tmp_path):
+    load_extracts(spark, str(tmp_path), raw(spark), T1)
+    assert list(tmp_path.glob("build-*/current/payables")) and not list(tmp_path.glob("build-*/changes"))
