@@ -2,6 +2,7 @@
 
 from datetime import date, datetime
 from decimal import Decimal
+from threading import Barrier
 
 import pytest
 from pyspark.sql import functions as F
@@ -71,3 +72,19 @@ def test_staging_reports_long_values_beside_the_table(spark, sf001, monkeypatch)
     report = TableStore(spark, folder).read_table("reports", "text_lengths_payables")
     want = jobs.check_text_lengths(spark, sf001).where("table_name = 'payables'")
     assert report.count() > 0 and sorted(report.collect()) == sorted(want.collect())
+
+
+def test_datasets_are_loaded_side_by_side(spark):
+    """A text file keeps one task busy, so one dataset's load must not wait for another's."""
+    both = Barrier(2, timeout=60)
+
+    class Meeting(TableStore):
+        def write_table(self, df, layer, name, partition_by=()):
+            if layer == "staging":
+                both.wait()
+            super().write_table(df, layer, name, partition_by)
+
+    found = load_deliveries(Meeting(spark, scratch_dir(spark, "loaded")), {
+        "payables": [(2024, written(spark.createDataFrame([], PAYABLES.schema), spark))],
+        "receivables": [(2024, written(spark.createDataFrame([], RECEIVABLES.schema), spark))]})
+    assert {r.table_name for r in found.collect()} == {"payables", "receivables"}
