@@ -54,17 +54,17 @@ def sigma_outliers(df: DataFrame, cols: Sequence[str], k: float = 3.0) -> DataFr
     """Rows where any column lies strictly outside its mean +- k sample deviations.
 
     Mean and deviation are taken once over the whole table (non-NULL values);
-    the one-row statistics are broadcast to the scan.  A NULL value is never
+    the scan compares with the two limits of each column.  A NULL value is never
     outside; with fewer than two values the deviation is NULL and nothing is
     flagged.
     """
-    stats = df.agg(
-        *[F.avg(F.col(c).cast("double")).alias(f"_mean_{c}") for c in cols],
-        *[F.stddev_samp(F.col(c).cast("double")).alias(f"_sd_{c}") for c in cols],
-    )
+    limits = []
+    for c in cols:
+        mean, deviation = F.avg(F.col(c).cast("double")), F.stddev_samp(F.col(c).cast("double"))
+        limits += [(mean - F.lit(k) * deviation).alias(f"low_{c}"), (mean + F.lit(k) * deviation).alias(f"high_{c}")]
+    limit = df.agg(F.struct(*limits).alias("limits")).scalar()
     cond = F.lit(False)
     for c in cols:
-        v, m, s = F.col(c).cast("double"), F.col(f"_mean_{c}"), F.col(f"_sd_{c}")
-        outside = (v < m - F.lit(k) * s) | (v > m + F.lit(k) * s)
-        cond = cond | F.coalesce(outside, F.lit(False))
-    return df.crossJoin(F.broadcast(stats)).where(cond).select(*df.columns)
+        v = F.col(c).cast("double")
+        cond = cond | F.coalesce((v < limit[f"low_{c}"]) | (v > limit[f"high_{c}"]), F.lit(False))
+    return df.where(cond)

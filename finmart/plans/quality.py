@@ -91,18 +91,30 @@ def dq_required_nulls(staged: Mapping[str, DataFrame]) -> DataFrame:
     """
     per_table = []
     for table in dict.fromkeys(t for _, t, _ in REQUIRED_COLUMNS):
-        checks = [(label, c) for label, t, c in REQUIRED_COLUMNS if t == table]
-        per_table.append(check_not_null(staged[table], [c for _, c in checks], table)
-                         .join(staged[table].sparkSession.createDataFrame(
-                             [(c, label) for label, c in checks], "column_name string, col string"),
-                             "column_name"))
-    return union_all(per_table).select("col", "null_count")
+        labelled = {label: F.col(c).alias(label) for label, t, c in REQUIRED_COLUMNS if t == table}
+        per_table.append(check_not_null(staged[table].select(*labelled.values()), list(labelled), table))
+    return union_all(per_table).select(F.col("column_name").alias("col"), "null_count")
 
 
 def dq_duplicates(staged_or_raw: DataFrame, keys: list[str], text_keys: list[str]) -> DataFrame:
     return duplicates(staged_or_raw, keys, text_keys)
 
 
+def possible_duplicates(stored: DataFrame, keys: list[Column], most: int = 1_000_000) -> DataFrame:
+    """Rows of a stored table that may share their ``keys`` with another row, and all that do.
+
+    Keys are counted by their hashes, which takes far less than grouping whole
+    keys; the table is read twice.  With more than ``most`` repeated hashes, too
+    many to send to every task, all rows are returned.
+    """
+    key_hash = F.xxhash64(*keys)
+    shared_dir(stored.sparkSession)
+    repeated = check_unique(stored.select(key_hash.alias("_key_hash")), ["_key_hash"]).select("_key_hash").checkpoint()
+    if repeated.count() > most:
+        return stored
+    return stored.join(F.broadcast(repeated), key_hash == F.col("_key_hash"), "left_semi")
+
+
 def dq_due_before_invoice(staged_payables: DataFrame) -> DataFrame:
     return date_order_violations(staged_payables, "invoice_date", "due_date")
 
@@ -248,7 +260,7 @@ def check_foreign_keys(facts: Mapping[str, DataFrame], dims: Mapping[str, DataFr
     """Fact rows referring to a missing dimension member, for all 25 references.
 
     Each fact is scanned once: every dimension's keys are left-joined with a
-    hit flag, and the misses are unpivoted.  Columns: table_name,
+    hit flag, and the misses of the rows that have any are unpivoted.  Columns: table_name,
     column_name, dimension, grain_value, key_value.  A NULL key passes.
     """
     out = []
@@ -256,14 +268,15 @@ def check_foreign_keys(facts: Mapping[str, DataFrame], dims: Mapping[str, DataFr
         if t not in facts:
             continue
         df = facts[t].select(fact_grain(t).alias("grain_value"), *dict.fromkeys(c for c, _, _ in refs))
-        misses = []
+        misses, missed = [], F.lit(False)
         for i, (col, dim, key) in enumerate(refs):
             hits = dims[dim].select(F.col(key).alias(f"_k{i}"), F.lit(True).alias(f"_hit{i}")).distinct()
             df = df.join(hits, F.col(col) == F.col(f"_k{i}"), "left").drop(f"_k{i}")
-            misses.append(F.when(F.col(col).isNotNull() & F.col(f"_hit{i}").isNull(),
-                                 F.struct(F.lit(col).alias("column_name"), F.lit(dim).alias("dimension"),
-                                          F.col(col).cast("bigint").alias("key_value"))))
-        orphans = df.select("grain_value", F.explode(F.filter(F.array(*misses), lambda x: x.isNotNull())).alias("o"))
+            miss = F.col(col).isNotNull() & F.col(f"_hit{i}").isNull()
+            missed = missed | miss
+            misses.append(F.when(miss, F.struct(F.lit(col).alias("column_name"), F.lit(dim).alias("dimension"),
+                                                F.col(col).cast("bigint").alias("key_value"))))
+        orphans = df.where(missed).select("grain_value", F.explode(F.filter(F.array(*misses), lambda x: x.isNotNull())).alias("o"))
         out.append(orphans.select(F.lit(t).alias("table_name"), "o.column_name", "o.dimension", "grain_value",
                                   "o.key_value"))
     return union_all(out)

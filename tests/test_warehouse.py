@@ -21,6 +21,7 @@ from finmart.plans.quality import (
     check_fact_unique,
     check_foreign_keys,
     fact_dropped_rows,
+    possible_duplicates,
 )
 from finmart.plans.validation import judged
 from finmart.plans.warehouse import build_warehouse, stored_tables
@@ -253,6 +254,15 @@ def test_fact_checks_find_planted_faults(spark):
     assert {(r.grain_value, r.column_name) for r in orphans} == {("AP2", "vendor_key"), ("AP4", "vendor_key")}
 
 
+def test_possible_duplicates_keep_every_repeated_key(spark):
+    # made-up keys: 'a' comes in two spellings, and one key has no name
+    rows = spark.createDataFrame([("a", 1), ("A ", 1), ("a", 2), (None, 3), (None, 3), ("b", None)], "name string, n int")
+    keys = [F.lower(F.rtrim("name")), F.col("n")]
+    assert sorted(map(str, possible_duplicates(rows, keys).collect())) == sorted(
+        map(str, rows.where("n = 3 or (n = 1 and name is not null)").collect()))
+    assert possible_duplicates(rows, keys, most=1).count() == 6
+
+
 def test_outlook_shrugs_off_one_wrong_actual(spark):
     # made-up budgets: ten departments spend about nine tenths of theirs
     def budget(wrong):
