@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from finmart.functions.money import DIFFERENCE, total
 from finmart.operators.constraints import union_all
 from finmart.plans import kpis as K
-from finmart.plans.warehouse import StoredWarehouse
+from finmart.plans.warehouse import StoredWarehouse, run_concurrently
 from finmart.sources.storage import shared_dir
 
 DEFAULT_VIEWS = {
@@ -54,7 +54,8 @@ def finance_dashboard(stored: StoredWarehouse, views: Mapping[str, K.FilterConte
     Each fact is scanned once and summed per day; all views are computed from
     these sums, whose size depends on the days covered, not on the documents.
     """
-    ar, ap, budget, ledger, claims = (daily_totals(stored.fact(name), *needed) for name, needed in NEEDED.items())
+    totals = run_concurrently({name: lambda n=name: daily_totals(stored.fact(n), *NEEDED[n]) for name in NEEDED})
+    ar, ap, budget, ledger, claims = (totals[name] for name in NEEDED)
     calendar, departments = stored.dim("dim_date"), stored.dim("dim_department")
     quarter = {"fiscal_year": "fiscal_year", "period": "fiscal_quarter"}
     out = []

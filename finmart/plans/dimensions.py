@@ -52,23 +52,25 @@ def _finish(members: DataFrame, natural_key: list[str], key: str, source: str |
     return keyed.select(key, *columns, src.alias("source_file"), ts_literal(load_ts).alias("load_date"))
 
 
-def _members(values: DataFrame, cols: list[str], member, spelling, name: str) -> DataFrame:
-    # Two steps: distinct (member, spelling) pairs by hash aggregation over all
-    # rows (partial aggregation, so a frequent name costs one row per task),
-    # then the smallest spelling per member over those few pairs.
-    spellings = values.select(*cols, member.alias("_member"), spelling.alias("_spelling")).distinct()
-    return spellings.groupBy(*cols, "_member").agg(F.min("_spelling").alias(name)).select(*cols, name)
+def _members(values: DataFrame, cols: list[str], col: str, member, spelling, name: str) -> DataFrame:
+    # Two steps: distinct raw values by hash aggregation over all rows (partial
+    # aggregation, so a frequent name costs one row per task), then the smallest
+    # spelling per member over those few values.  The smallest text takes a sort,
+    # and Spark would drop a plain distinct() before it and sort all rows; asking
+    # for the count keeps the first step.
+    found = values.groupBy(*cols, col).agg(F.count(F.lit(1)).alias("_rows")).where("_rows > 0")
+    return found.groupBy(*cols, member.alias("_member")).agg(F.min(spelling).alias(name)).select(*cols, name)
 
 
 def trimmed_members(values: DataFrame, col: str, name: str) -> DataFrame:
     """Distinct non-NULL values trimmed and grouped ignoring case: (name,)."""
     rows = values.where(F.col(col).isNotNull())
-    return _members(rows, [], fold_trimmed(col), strip_spaces(col), name)
+    return _members(rows, [], col, fold_trimmed(col), strip_spaces(col), name)
 
 
 def untrimmed_members(values: DataFrame, cols: list[str], col: str, name: str) -> DataFrame:
     """Distinct values per ``cols`` group, equal ignoring case and trailing spaces."""
-    return _members(values, cols, fold(col), strip_trailing(col), name)
+    return _members(values, cols, col, fold(col), strip_trailing(col), name)
 
 
 def dim_vendor(silver_payables: DataFrame, load_ts: datetime) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from finmart import jobs
 from finmart.plans import kpis as K
+from finmart.plans.dimensions import trimmed_members
 from finmart.plans.model import DIMENSIONS, FinanceModel
 from finmart.plans.models import cash_forecast, expense_anomalies
 from finmart.plans.outlook import year_end_outlook
@@ -263,6 +264,13 @@ def test_possible_duplicates_keep_every_repeated_key(spark):
     assert possible_duplicates(rows, keys, most=1).count() == 6
 
 
+def test_members_are_counted_before_spellings_are_sorted(spark):
+    names = spark.createDataFrame([("Acme",), ("ACME ",), (" acme",), ("Dune",), (None,)], "vendor string")
+    members = trimmed_members(names, "vendor", "vendor_name")
+    assert {r.vendor_name for r in members.collect()} == {"ACME", "Dune"}
+    assert members._jdf.queryExecution().optimizedPlan().toString().count("Aggregate [") == 2
+
+
 def test_outlook_shrugs_off_one_wrong_actual(spark):
     # made-up budgets: ten departments spend about nine tenths of theirs
     def budget(wrong):
